@@ -13,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carelytics.functions.time import DEFAULT_AS_OF
-from carelytics.plans import administrator, caregiver, clinician, document_alerts, document_audit
-from carelytics.plans import document_devices, document_vitals, resident
+from carelytics.operators import integrity
+from carelytics.plans import activity, administrator, bulk, caregiver, charts, clinician, document_alerts
+from carelytics.plans import document_audit, document_devices, document_vitals, resident, sketches
+from carelytics.schemas import COLLECTIONS
 from carelytics.session import configure
 from carelytics.sources.documents import documents, read_collection
 from carelytics.sources.tables import CareData
@@ -213,3 +215,156 @@ def read_alerts_collection(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_audit_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
     return read_collection(d.audit_logs, "audit_logs")[0]
+
+
+# --- whole-population runs ---------------------------------------------------
+
+
+def recent_vitals_all_residents(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = _data(spark, data_dir)
+    return bulk.recent_vitals_all_residents(d.healthrecord, d.wearabledevice, n=20)
+
+
+def threshold_breaches_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = _data(spark, data_dir)
+    return bulk.threshold_breaches_all(d.healththreshold, d.patient, d.healthrecord, d.wearabledevice)
+
+
+def caregiver_daily_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = _data(spark, data_dir)
+    return bulk.caregiver_daily_alert_summary(d.alert)
+
+
+def unread_alert_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = _data(spark, data_dir)
+    return bulk.unread_alert_backlog(d.alert, d.healthrecord, d.wearabledevice, d.patient)
+
+
+def avg_steps_all_caregivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = _data(spark, data_dir)
+    return bulk.avg_steps_all_caregivers(
+        d.healthrecord, d.wearabledevice, d.patient, d.patientcaregiverjunction, as_of=reporting_instant(spark), days=7
+    )
+
+
+def daily_vitals_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = _data(spark, data_dir)
+    return bulk.daily_vitals_summary(d.healthrecord, d.wearabledevice)
+
+
+def malformed_blood_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = _data(spark, data_dir)
+    return bulk.malformed_blood_pressure(d.healthrecord)
+
+
+# --- integrity ----------------------------------------------------------------
+
+
+def null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.null_violations(_data(spark, data_dir).relational())
+
+
+def type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.type_violations(_data(spark, data_dir).relational())
+
+
+def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.duplicate_keys(_data(spark, data_dir).relational())
+
+
+def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.orphan_rows(_data(spark, data_dir).relational())
+
+
+def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.integrity_report(_data(spark, data_dir).relational())
+
+
+# --- operations -----------------------------------------------------------------
+
+
+def rolling_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = _data(spark, data_dir)
+    return activity.rolling_alert_counts(documents(d.alerts, "alerts", only=["patient_id", "timestamp"]))
+
+
+def device_silence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = _data(spark, data_dir)
+    return activity.device_silence_gaps(d.healthrecord, threshold_hours=2)
+
+
+def stale_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = _data(spark, data_dir)
+    return activity.stale_devices(d.wearabledevice, d.patient, as_of=reporting_instant(spark), hours=24)
+
+
+def patients_missing_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = _data(spark, data_dir)
+    return activity.patients_missing_thresholds(d.patient, d.healththreshold)
+
+
+def alert_resolution_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = _data(spark, data_dir)
+    return activity.alert_resolution_times(_docs(d, "alerts"))
+
+
+def audit_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = _data(spark, data_dir)
+    return activity.audit_user_sessions(_docs(d, "audit_logs"), idle_minutes=30)
+
+
+def patient_access_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = _data(spark, data_dir)
+    return activity.patient_access_by_user(_docs(d, "audit_logs"))
+
+
+def late_upload_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = _data(spark, data_dir)
+    return activity.late_upload_report(
+        {name: documents(d.table(name), name, only=["timestamp"]) for name in COLLECTIONS}
+    )
+
+
+def care_team_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = _data(spark, data_dir)
+    return activity.care_team_components(d.patient, d.patientcaregiverjunction)
+
+
+# --- charts and sketches -----------------------------------------------------------
+
+
+def pivot_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = _data(spark, data_dir)
+    return charts.heart_rate_heatmap(d.healthrecord, d.wearabledevice)
+
+
+def hierarchy_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = _data(spark, data_dir)
+    return charts.alert_treemap(_docs(d, "alerts"))
+
+
+def category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = _data(spark, data_dir)
+    return charts.alert_type_shares(d.alert)
+
+
+def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = _data(spark, data_dir)
+    return charts.document_store_overview({name: d.table(name) for name in COLLECTIONS})
+
+
+def approx_daily_unique_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = _data(spark, data_dir)
+    return sketches.approx_daily_unique_users(documents(d.audit_logs, "audit_logs", only=["timestamp", "user_id"]))
+
+
+def approx_heart_rate_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = _data(spark, data_dir)
+    return sketches.approx_heart_rate_percentiles(
+        documents(d.sensor_readings, "sensor_readings", only=["patient_id", "heart_rate"])
+    )
+
+
+def approx_top_alerted_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = _data(spark, data_dir)
+    return sketches.approx_top_alerted_patients(documents(d.alerts, "alerts", only=["patient_id"]), n=10)

@@ -9,6 +9,7 @@ partitions and coalesce small shuffle partitions.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,17 +34,23 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    A cluster names it in ``spark.checkpoint.dir``; that setting wins. The
-    fallback is only for sessions that leave it unset, such as tests.
+    A cluster names it in ``spark.checkpoint.dir``; that setting wins. Only
+    when it is unset is ``fallback`` used, and without a fallback a local
+    session (tests, a laptop) gets a fresh temporary folder. A cluster session
+    without the setting is an error: a machine-local folder would not
+    survive the loss of an executor.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
-    if fallback is None:
-        raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
-    spark.sparkContext.setCheckpointDir(fallback)
-    spark.conf.set("spark.checkpoint.dir", fallback)
-    return fallback.rstrip("/")
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not configured:
+        configured = fallback
+        if configured is None:
+            if not sc.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a shared folder")
+            configured = tempfile.mkdtemp(prefix="carelytics-checkpoints-")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(configured)
+    return configured.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str, fallback: str | None = None) -> str:

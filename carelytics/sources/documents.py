@@ -24,9 +24,13 @@ from carelytics.schemas import DOCUMENT_FIELDS, PRESENCE_FLAGS, RAW_DOCUMENT_SCH
 _CORRUPT = "_corrupt_record"
 
 
-def _json_schema(collection: str) -> StructType:
+def _fields(collection: str, only: list[str] | None) -> list[tuple[str, object]]:
+    return [(n, t) for n, t in DOCUMENT_FIELDS[collection] if only is None or n in only]
+
+
+def _json_schema(collection: str, only: list[str] | None = None) -> StructType:
     fields = []
-    for name, dtype in DOCUMENT_FIELDS[collection]:
+    for name, dtype in _fields(collection, only):
         if isinstance(dtype, TimestampType):
             dtype = StructType([StructField("$date", StringType(), True)])
         fields.append(StructField(name, dtype, True))
@@ -41,17 +45,20 @@ def _field(parsed: Column, name: str, dtype) -> Column:
     return value
 
 
-def parse_documents(raw: DataFrame, collection: str, *, keep_doc: bool = False) -> DataFrame:
+def parse_documents(
+    raw: DataFrame, collection: str, *, keep_doc: bool = False, only: list[str] | None = None
+) -> DataFrame:
     """Parse raw ``(oid, doc)`` rows into the typed collection schema.
 
     Copies are kept (see the module notes). The result has the typed columns
     of ``document_schema(collection)`` plus ``_valid``: false when the text is
-    not a JSON object. ``keep_doc`` also keeps the raw text as ``doc``.
+    not a JSON object. ``keep_doc`` also keeps the raw text as ``doc``;
+    ``only`` restricts parsing to the named fields (and their flags).
     """
     parsed = F.from_json(
-        F.col("doc"), _json_schema(collection), {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}
+        F.col("doc"), _json_schema(collection, only), {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}
     )
-    flags = PRESENCE_FLAGS[collection]
+    flags = [k for k in PRESENCE_FLAGS[collection] if only is None or k in only]
     staged = raw.select(
         F.col("oid"),
         F.col("doc"),
@@ -67,7 +74,7 @@ def parse_documents(raw: DataFrame, collection: str, *, keep_doc: bool = False)
             F.json_object_keys("doc").isNotNull()
         )
     columns = [F.col("oid").alias("_id")]
-    columns += [_field(F.col("_p"), n, t).alias(n) for n, t in DOCUMENT_FIELDS[collection]]
+    columns += [_field(F.col("_p"), n, t).alias(n) for n, t in _fields(collection, only)]
     columns += [
         F.coalesce(F.array_contains(F.col("_keys"), key), F.lit(False)).alias(f"has_{key}") for key in flags
     ]
@@ -77,9 +84,9 @@ def parse_documents(raw: DataFrame, collection: str, *, keep_doc: bool = False)
     return staged.select(*columns)
 
 
-def documents(raw: DataFrame, collection: str) -> DataFrame:
+def documents(raw: DataFrame, collection: str, only: list[str] | None = None) -> DataFrame:
     """Valid parsed documents, copies still present; drop them by ``_id`` after filtering."""
-    return parse_documents(raw, collection).where(F.col("_valid")).drop("_valid")
+    return parse_documents(raw, collection, only=only).where(F.col("_valid")).drop("_valid")
 
 
 def read_collection(raw: DataFrame, collection: str) -> tuple[DataFrame, DataFrame]:
