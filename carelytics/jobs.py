@@ -11,14 +11,17 @@ saved dashboard's default parameters. The reporting instant is the
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carelytics.functions.time import DEFAULT_AS_OF
 from carelytics.operators import integrity
+from carelytics.operators import loading as loading_ops
 from carelytics.plans import activity, administrator, bulk, caregiver, charts, clinician, document_alerts
-from carelytics.plans import document_audit, document_devices, document_vitals, resident, sketches
+from carelytics.plans import document_audit, document_devices, document_vitals, loading, resident, sketches
 from carelytics.schemas import COLLECTIONS
-from carelytics.session import configure
-from carelytics.sources.documents import documents, read_collection
+from carelytics.session import configure, scratch_path
+from carelytics.sources import copy_dump, export, sinks
+from carelytics.sources.documents import READ_SENSOR_READINGS_SQL, documents, read_collection
 from carelytics.sources.tables import CareData
 
 
@@ -368,3 +371,139 @@ def approx_heart_rate_percentiles(spark: SparkSession, data_dir: str) -> DataFra
 def approx_top_alerted_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
     return sketches.approx_top_alerted_patients(documents(d.alerts, "alerts", only=["patient_id"]), n=10)
+
+
+# --- loading and storage ------------------------------------------------------------
+
+
+def write_readings_by_date(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the readings partitioned by date and return the table read back."""
+    d = _data(spark, data_dir)
+    path = out_dir or scratch_path(spark, "readings-by-date")
+    sinks.write_readings_by_date(d.healthrecord, path)
+    return sinks.read_readings_by_date(spark, path)
+
+
+def assign_record_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record ids for the readings arriving as sensor documents, continuing after the last stored id."""
+    d = _data(spark, data_dir)
+    last = d.healthrecord.agg(F.max("recordid")).first()[0] or 0
+    arriving = documents(d.sensor_readings, "sensor_readings", only=["timestamp"]).select("_id", "timestamp")
+    arriving = arriving.dropDuplicates(["_id"])
+    numbered = loading_ops.assign_ids(
+        spark, arriving, last, [F.col("timestamp").asc_nulls_first(), F.col("_id").asc()]
+    )
+    return numbered.select("_id", "recordid")
+
+
+def care_data_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate the eight tables, write clean and quarantined rows, and summarise per table."""
+    d = _data(spark, data_dir)
+    return loading.care_data_load(spark, d.relational(), out_dir or scratch_path(spark, "care-load"))
+
+
+SAVED_ANALYSES = (
+    "patient_recent_vitals",
+    "patient_alert_history",
+    "patient_battery_bands",
+    "caregiver_unread_alerts",
+    "caregiver_patient_avg_steps",
+    "caregiver_today_alert_summary",
+    "staff_threshold_breaches",
+    "staff_threshold_settings",
+    "high_risk_patients",
+    "device_inventory",
+    "fleet_battery_bands",
+    "alert_type_counts",
+    "patient_age_summary",
+    "caregiver_workload",
+    "hourly_heart_rate",
+    "low_spo2_counts",
+    "systolic_histogram",
+    "latest_device_status",
+    "status_battery_bands",
+    "low_battery_counts",
+    "recent_alert_summary",
+    "alert_severity_counts",
+    "top_alerted_patients",
+    "audit_action_summary",
+    "audit_action_counts",
+    "daily_audit_activity",
+)
+
+
+def refresh_saved_query_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the 26 saved dashboard analyses with their defaults and store each result, all or nothing."""
+    configure(spark)
+    jobs = globals()
+    analyses = {name: (lambda job=jobs[name]: job(spark, data_dir)) for name in SAVED_ANALYSES}
+    return loading.refresh_saved_results(spark, analyses, out_dir or scratch_path(spark, "saved-results"))
+
+
+def load_copy_dump(spark: SparkSession, dump_path: str, out_dir: str) -> dict[str, DataFrame]:
+    """Parse every COPY block of a dump, write each typed table under ``out_dir`` and return them read back."""
+    configure(spark)
+    result = {}
+    for table, df in copy_dump.load_copy_dump(spark, dump_path).items():
+        path = f"{out_dir.rstrip('/')}/{table}"
+        sinks.write_table(df, path)
+        result[table] = spark.read.parquet(path)
+    return result
+
+
+def load_document_export(spark: SparkSession, export_path: str, out_dir: str) -> dict[str, DataFrame]:
+    """Unpack export files into one typed table per collection (plus rejected documents), read back."""
+    configure(spark)
+    result = {}
+    for name, (docs, rejected) in export.load_document_export(spark, export_path).items():
+        base = f"{out_dir.rstrip('/')}/{name}"
+        sinks.write_table(docs, base)
+        sinks.write_table(rejected, f"{base}_rejected")
+        result[name] = spark.read.parquet(base)
+    return result
+
+
+ASSIGN_RECORD_IDS_SQL = f"""
+SELECT _id, (SELECT coalesce(max(recordid), 0) FROM healthrecord)
+            + row_number() OVER (ORDER BY "timestamp" NULLS FIRST, _id) AS recordid
+FROM ({READ_SENSOR_READINGS_SQL})
+"""
+
+
+def _saved_sql() -> str:
+    statements = {
+        "patient_recent_vitals": resident.PATIENT_RECENT_VITALS_SQL,
+        "patient_alert_history": resident.PATIENT_ALERT_HISTORY_SQL,
+        "patient_battery_bands": resident.PATIENT_BATTERY_BANDS_SQL,
+        "caregiver_unread_alerts": caregiver.CAREGIVER_UNREAD_ALERTS_SQL,
+        "caregiver_patient_avg_steps": caregiver.CAREGIVER_PATIENT_AVG_STEPS_SQL,
+        "caregiver_today_alert_summary": caregiver.CAREGIVER_TODAY_ALERT_SUMMARY_SQL,
+        "staff_threshold_breaches": clinician.STAFF_THRESHOLD_BREACHES_SQL,
+        "staff_threshold_settings": clinician.STAFF_THRESHOLD_SETTINGS_SQL,
+        "high_risk_patients": clinician.HIGH_RISK_PATIENTS_SQL,
+        "device_inventory": administrator.DEVICE_INVENTORY_SQL,
+        "fleet_battery_bands": administrator.FLEET_BATTERY_BANDS_SQL,
+        "alert_type_counts": administrator.ALERT_TYPE_COUNTS_SQL,
+        "patient_age_summary": administrator.PATIENT_AGE_SUMMARY_SQL,
+        "caregiver_workload": administrator.CAREGIVER_WORKLOAD_SQL,
+        "hourly_heart_rate": document_vitals.HOURLY_HEART_RATE_SQL,
+        "low_spo2_counts": document_vitals.LOW_SPO2_COUNTS_SQL,
+        "systolic_histogram": document_vitals.SYSTOLIC_HISTOGRAM_SQL,
+        "latest_device_status": document_devices.LATEST_DEVICE_STATUS_SQL,
+        "status_battery_bands": document_devices.STATUS_BATTERY_BANDS_SQL,
+        "low_battery_counts": document_devices.LOW_BATTERY_COUNTS_SQL,
+        "recent_alert_summary": document_alerts.RECENT_ALERT_SUMMARY_SQL,
+        "alert_severity_counts": document_alerts.ALERT_SEVERITY_COUNTS_SQL,
+        "top_alerted_patients": document_alerts.TOP_ALERTED_PATIENTS_SQL,
+        "audit_action_summary": document_audit.AUDIT_ACTION_SUMMARY_SQL,
+        "audit_action_counts": document_audit.AUDIT_ACTION_COUNTS_SQL,
+        "daily_audit_activity": document_audit.DAILY_AUDIT_ACTIVITY_SQL,
+    }
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS query_name, count(*)::BIGINT AS row_count FROM ({sql.strip()})"
+        for name, sql in statements.items()
+    )
+
+
+# Row counts of the 26 saved analyses, as the refresh job reports them.
+REFRESH_SAVED_QUERY_RESULTS_SQL = _saved_sql()
