@@ -17,7 +17,7 @@ from carelytics.functions.time import DEFAULT_AS_OF
 from carelytics.operators import integrity
 from carelytics.operators import loading as loading_ops
 from carelytics.plans import activity, administrator, bulk, caregiver, charts, clinician, document_alerts
-from carelytics.plans import document_audit, document_devices, document_vitals, loading, resident, sketches
+from carelytics.plans import document_audit, document_devices, document_vitals, loading, models, resident, sketches
 from carelytics.schemas import COLLECTIONS
 from carelytics.session import configure, scratch_path
 from carelytics.sources import copy_dump, export, sinks
@@ -507,3 +507,25 @@ def _saved_sql() -> str:
 
 # Row counts of the 26 saved analyses, as the refresh job reports them.
 REFRESH_SAVED_QUERY_RESULTS_SQL = _saved_sql()
+
+
+# --- learned scores -------------------------------------------------------------------
+
+
+def alert_risk_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Train the next-day alert model on days before May 2026, store it, and score every resident-day."""
+    d = _data(spark, data_dir)
+    return models.alert_risk_model(
+        d.healthrecord,
+        d.wearabledevice,
+        documents(d.alerts, "alerts", only=["patient_id", "timestamp"]),
+        model_path or scratch_path(spark, "alert-risk-model"),
+    )
+
+
+def vital_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each sensor reading against its resident's own baseline."""
+    d = _data(spark, data_dir)
+    return models.vital_anomaly_scores(
+        documents(d.sensor_readings, "sensor_readings", only=["patient_id", "timestamp", "heart_rate", "spo2", "blood_pressure"])
+    )
