@@ -46,12 +46,14 @@ def infer_timestamps(df: DataFrame) -> DataFrame:
         return df
     checks = []
     for c in texts:
-        value = F.col(c)
+        value = F.col(f"`{c}`")
         bad = value.isNotNull() & (~value.rlike(ISO_DATE_PATTERN) | value.try_cast("timestamp").isNull())
         checks += [F.count_if(bad).alias(f"b_{c}"), F.count(value).alias(f"n_{c}")]
     stats = df.agg(*checks).first()
     convert = {c for c in texts if stats[f"b_{c}"] == 0 and stats[f"n_{c}"] > 0}
-    return df.select(*[F.col(c).try_cast("timestamp").alias(c) if c in convert else F.col(c) for c in df.columns])
+    return df.select(
+        *[F.col(f"`{c}`").try_cast("timestamp").alias(c) if c in convert else F.col(f"`{c}`") for c in df.columns]
+    )
 
 
 def pivot_mean(
