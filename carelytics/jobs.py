@@ -389,7 +389,7 @@ def assign_record_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
     last = d.healthrecord.agg(F.max("recordid")).first()[0] or 0
     arriving = documents(d.sensor_readings, "sensor_readings", only=["timestamp"]).select("_id", "timestamp")
-    arriving = arriving.dropDuplicates(["_id"])
+    arriving = arriving.distinct()
     numbered = loading_ops.assign_ids(
         spark, arriving, last, [F.col("timestamp").asc_nulls_first(), F.col("_id").asc()]
     )

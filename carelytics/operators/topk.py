@@ -30,4 +30,4 @@ def top_n_distinct(
     """
     window = Window.partitionBy(*group).orderBy(*order)
     ranked = df.withColumn(rank_name, F.dense_rank().over(window)).where(F.col(rank_name) <= F.lit(n))
-    return ranked.dropDuplicates([*group, key])
+    return ranked.distinct()

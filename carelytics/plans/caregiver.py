@@ -20,7 +20,7 @@ def alerts_to_residents(alert: DataFrame, healthrecord: DataFrame, wearabledevic
     """
     traced = alert.join(healthrecord.select("recordid", "deviceid"), "recordid", "inner")
     traced = traced.join(device_owner(wearabledevice).select("deviceid", "patient_id"), "deviceid", "inner")
-    return traced.where(F.col("patient_id").isNotNull()).dropDuplicates(["alertid"])
+    return traced.where(F.col("patient_id").isNotNull()).distinct()
 
 
 def caregiver_unread_alerts(
@@ -41,7 +41,7 @@ def caregiver_unread_alerts(
     traced = mine.join(readings, "recordid", "inner").join(
         device_owner(wearabledevice).select("deviceid", "patient_id"), "deviceid", "inner"
     )
-    named = traced.join(resident_names(patient), "patient_id", "inner").dropDuplicates(["alertid"])
+    named = traced.join(resident_names(patient), "patient_id", "inner").distinct()
     return named.select(
         "alertid", "patient_name", "alerttype", "timestamp", "location", "alertstatus"
     ).orderBy(F.col("timestamp").desc_nulls_first(), F.col("alertid").desc())
@@ -95,7 +95,7 @@ def steps_by_name(
         "recordid", "deviceid", "stepcount"
     )
     recent = recent.join(device_owner(wearabledevice).select("deviceid", "patient_id"), "deviceid", "inner")
-    recent = recent.dropDuplicates(["recordid"])
+    recent = recent.distinct()
     named = recent.join(resident_names(patient), "patient_id", "inner")
     linked = named.join(links, "patient_id", "inner")
     return linked.groupBy(*group, "patient_name").agg(mean_one_decimal(F.col("stepcount")).alias("avg_steps"))

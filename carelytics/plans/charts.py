@@ -21,7 +21,7 @@ def heart_rate_heatmap(healthrecord: DataFrame, wearabledevice: DataFrame) -> Da
     rows = readings(
         healthrecord.select("recordid", "deviceid", "timestamp", "heartrate"), wearabledevice
     ).where(F.col("devicetype").isNotNull() & F.col("timestamp").isNotNull())
-    rows = rows.dropDuplicates(["recordid"]).select(
+    rows = rows.distinct().select(
         "devicetype", F.hour("timestamp").alias("hour"), "heartrate"
     )
     matrix = reshape.pivot_mean(rows, "devicetype", "hour", "heartrate", HOURS_OF_DAY)
@@ -40,7 +40,7 @@ HEART_RATE_HEATMAP_SQL = (
 
 def alert_treemap(alerts: DataFrame) -> DataFrame:
     """Alert documents at each level of alert type > severity > status, all history."""
-    docs = alerts.select("_id", "alert_type", "severity", "status").dropDuplicates(["_id"])
+    docs = alerts.select("_id", "alert_type", "severity", "status").distinct()
     return reshape.hierarchy_totals(docs, ["alert_type", "severity", "status"])
 
 

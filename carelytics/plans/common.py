@@ -21,8 +21,14 @@ def readings(healthrecord: DataFrame, wearabledevice: DataFrame) -> DataFrame:
     """Readings joined to their device; readings of unknown devices drop out.
 
     Copies of a reading (same recordid) are identical and survive the join
-    alike; callers remove them by recordid after their own filters, so the
-    de-duplicating shuffle only carries the rows and columns they need.
+    alike; callers remove them after their own filters and projections, so
+    the de-duplicating shuffle only carries the rows and columns they need.
+
+    Because copies agree in every column, removing them is a ``distinct()``
+    over the projected columns: a hash aggregation keyed on the whole row.
+    De-duplicating on the id alone would keep ``first()`` of every other
+    column, which Spark can only evaluate for text columns with a slower
+    sort-based aggregation.
     """
     return healthrecord.join(device_owner(wearabledevice), "deviceid", "inner")
 

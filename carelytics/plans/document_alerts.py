@@ -15,7 +15,7 @@ def recent_alert_summary(alerts: DataFrame, as_of=None, days: int = 7) -> DataFr
         "_id", "alert_type", "timestamp"
     )
     return (
-        recent.dropDuplicates(["_id"])
+        recent.distinct()
         .groupBy("alert_type")
         .agg(F.count(F.lit(1)).alias("count"), F.max("timestamp").alias("latest_timestamp"))
         .orderBy(F.col("count").desc(), F.col("alert_type").asc_nulls_last())
@@ -37,7 +37,7 @@ def alert_severity_counts(alerts: DataFrame, as_of=None, days: int = 30) -> Data
     """
     recent = alerts.where(F.col("timestamp") >= instant_cutoff(as_of, days=days)).select("_id", "severity")
     return (
-        recent.dropDuplicates(["_id"])
+        recent.distinct()
         .groupBy("severity")
         .agg(F.count(F.lit(1)).alias("count"))
         .orderBy(F.col("count").desc(), F.col("severity").asc_nulls_last())
@@ -60,7 +60,7 @@ def top_alerted_patients(alerts: DataFrame, as_of=None, days: int = 30, n: int =
     """
     recent = alerts.where(F.col("timestamp") >= instant_cutoff(as_of, days=days)).select("_id", "patient_id")
     return (
-        recent.dropDuplicates(["_id"])
+        recent.distinct()
         .groupBy("patient_id")
         .agg(F.count(F.lit(1)).alias("alert_count"))
         .orderBy(F.col("alert_count").desc(), F.col("patient_id").asc_nulls_first())

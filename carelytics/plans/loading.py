@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -50,7 +51,9 @@ def flag_rows(tables: dict[str, DataFrame], table: str) -> DataFrame:
     return flagged.select(*columns, "copies", "rules")
 
 
-def care_data_load(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
+def care_data_load(
+    spark: SparkSession, tables: dict[str, DataFrame], out_dir: str, parallel_jobs: int = 4
+) -> DataFrame:
     """Validate every table, write clean rows and quarantined rows (with the rules they broke).
 
     Writes ``<out_dir>/clean/<table>`` and ``<out_dir>/quarantine/<table>``,
@@ -58,8 +61,8 @@ def care_data_load(spark: SparkSession, tables: dict[str, DataFrame], out_dir: s
     not faults. Returns one row per table: rows_in (repeats included),
     rows_clean and rows_quarantined (distinct rows).
     """
-    summary = []
-    for table in tables:
+
+    def load(table: str) -> tuple[str, int, int, int]:
         flagged = flag_rows(tables, table).persist()
         good = flagged.where(F.size("rules") == 0).drop("copies", "rules")
         bad = flagged.where(F.size("rules") > 0).drop("copies")
@@ -71,7 +74,11 @@ def care_data_load(spark: SparkSession, tables: dict[str, DataFrame], out_dir: s
             F.count_if(F.size("rules") > 0).alias("rows_quarantined"),
         ).first()
         flagged.unpersist()
-        summary.append((table, counts["rows_in"], counts["rows_clean"], counts["rows_quarantined"]))
+        return table, counts["rows_in"], counts["rows_clean"], counts["rows_quarantined"]
+
+    # Tables are validated independently, so their jobs run side by side.
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        summary = list(pool.map(load, tables))
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)
 
 
@@ -82,6 +89,7 @@ def refresh_saved_results(
     spark: SparkSession,
     analyses: dict[str, Callable[[], DataFrame]],
     out_dir: str,
+    parallel_jobs: int = 4,
 ) -> DataFrame:
     """Run every saved analysis and store each result as its own table, all or nothing.
 
@@ -93,11 +101,16 @@ def refresh_saved_results(
     """
     run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     run_dir = os.path.join(out_dir, f"run={run_id}")
-    counts = []
-    for name, build in analyses.items():
+
+    def store(name: str) -> tuple[str, int]:
         path = os.path.join(run_dir, name)
-        build().write.mode("overwrite").parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
+        analyses[name]().write.mode("overwrite").parquet(path)
+        return name, spark.read.parquet(path).count()
+
+    # The analyses are independent Spark jobs; submitting several at once
+    # keeps the executors busy while small jobs wait on their last tasks.
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        counts = list(pool.map(store, analyses))
     result = spark.createDataFrame(counts, "query_name string, row_count bigint")
     log = spark.createDataFrame([(run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], "run_id string, finished_at timestamp_ntz")
     log.write.mode("append").parquet(os.path.join(out_dir, RUN_LOG))

@@ -93,12 +93,15 @@ def alert_risk_model(
     and the scores come from the stored model.
     """
     summary = daily_vitals_summary(healthrecord, wearabledevice)
-    labelled = _features(next_day_alert_labels(summary, alerts))
+    labelled = _features(next_day_alert_labels(summary, alerts)).persist()
     cutoff = F.lit(str(train_before)).cast("date")
     rates, overall = resident_alert_rate(labelled.where(F.col("day") < cutoff))
     labelled = labelled.join(rates, "patient_id", "left").withColumn(
         "f_resident_rate", F.coalesce(F.col("f_resident_rate"), F.lit(overall))
     )
+    # One row per resident-day: far smaller than the readings it summarises,
+    # and read by every fitting pass, so it is kept rather than recomputed.
+    labelled = labelled.persist()
     fitted = risk_pipeline().fit(labelled.where(F.col("day") < cutoff))
     fitted.write().overwrite().save(model_path)
     stored = PipelineModel.load(model_path)
@@ -135,7 +138,7 @@ def vital_anomaly_scores(sensor_readings: DataFrame, min_history: int = 5) -> Da
     docs = (
         sensor_readings.where(F.col("patient_id").isNotNull())
         .select("_id", "patient_id", "timestamp", "heart_rate", "spo2", systolic(F.col("blood_pressure")).alias("systolic"))
-        .dropDuplicates(["_id"])
+        .distinct()
     )
     stats = []
     for v in VITAL_SIGNS:

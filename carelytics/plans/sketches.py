@@ -26,7 +26,7 @@ def approx_daily_unique_users(audit_logs: DataFrame) -> DataFrame:
     docs = (
         audit_logs.where(F.col("timestamp").isNotNull())
         .select("_id", "timestamp", "user_id")
-        .dropDuplicates(["_id"])
+        .distinct()
     )
     return docs.groupBy(F.to_date("timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("total_actions"),
@@ -50,7 +50,7 @@ def approx_heart_rate_percentiles(sensor_readings: DataFrame) -> DataFrame:
     docs = (
         sensor_readings.where(F.col("patient_id").isNotNull() & F.col("heart_rate").isNotNull())
         .select("_id", "patient_id", "heart_rate")
-        .dropDuplicates(["_id"])
+        .distinct()
     )
     q = F.percentile_approx("heart_rate", [0.5, 0.9, 0.99], PERCENTILE_ACCURACY)
     return (
@@ -74,7 +74,7 @@ def approx_top_alerted_patients(alerts: DataFrame, n: int = 10) -> DataFrame:
     result lies within any error bound a counting sketch would allow.
     Ties at the cut go to the smaller patient_id.
     """
-    docs = alerts.where(F.col("patient_id").isNotNull()).select("_id", "patient_id").dropDuplicates(["_id"])
+    docs = alerts.where(F.col("patient_id").isNotNull()).select("_id", "patient_id").distinct()
     return (
         docs.groupBy("patient_id")
         .agg(F.count(F.lit(1)).alias("approx_count"))

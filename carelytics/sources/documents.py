@@ -96,11 +96,11 @@ def read_collection(raw: DataFrame, collection: str) -> tuple[DataFrame, DataFra
     distinct document whose text is not a JSON object.
     """
     parsed = parse_documents(raw, collection, keep_doc=True)
-    good = parsed.where(F.col("_valid")).drop("_valid", "doc").dropDuplicates(["_id"])
+    good = parsed.where(F.col("_valid")).drop("_valid", "doc").distinct()
     bad = (
         parsed.where(~F.col("_valid"))
         .select(F.col("_id").alias("oid"), "doc")
-        .dropDuplicates(["oid"])
+        .distinct()
     )
     return good.select(*document_schema(collection).fieldNames()), bad
 

@@ -36,7 +36,7 @@ def write_readings_by_date(healthrecord: DataFrame, path: str) -> None:
     date over several writers and merge light ones, instead of sending a
     whole day to one task.
     """
-    distinct = healthrecord.dropDuplicates(["recordid"]).withColumn(
+    distinct = healthrecord.distinct().withColumn(
         "reading_date", F.col("timestamp").cast("date")
     )
     arranged = distinct.hint("rebalance", "reading_date").sortWithinPartitions("deviceid", "timestamp")
