@@ -34,8 +34,9 @@ def reporting_instant(spark: SparkSession) -> str:
     return spark.conf.get("carelytics.as_of", None) or DEFAULT_AS_OF
 
 
-def _docs(d: CareData, name: str) -> DataFrame:
-    return documents(d.table(name), name)
+def _docs(d: CareData, name: str, *fields: str) -> DataFrame:
+    """Parsed documents of a collection; only ``fields`` are extracted from the JSON text."""
+    return documents(d.table(name), name, only=list(fields) or None)
 
 
 # --- resident -------------------------------------------------------------
@@ -48,7 +49,13 @@ def patient_recent_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patient_alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
-    return resident.patient_alert_history(d.alert, d.healthrecord, d.wearabledevice, d.caregiver, patient_id=1)
+    return resident.patient_alert_history(
+        d.alert,
+        d.healthrecord,
+        d.wearabledevice,
+        d.caregiver,
+        patient_id=1,
+    )
 
 
 def patient_battery_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +68,13 @@ def patient_battery_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def caregiver_unread_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
-    return caregiver.caregiver_unread_alerts(d.alert, d.healthrecord, d.wearabledevice, d.patient, caregiver_id=1)
+    return caregiver.caregiver_unread_alerts(
+        d.alert,
+        d.healthrecord,
+        d.wearabledevice,
+        d.patient,
+        caregiver_id=1,
+    )
 
 
 def caregiver_patient_avg_steps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +113,13 @@ def staff_threshold_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 def high_risk_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
     return clinician.high_risk_patients(
-        d.alert, d.healthrecord, d.wearabledevice, d.patient, as_of=reporting_instant(spark), alert_threshold=5, days=30
+        d.alert,
+        d.healthrecord,
+        d.wearabledevice,
+        d.patient,
+        as_of=reporting_instant(spark),
+        alert_threshold=5,
+        days=30,
     )
 
 
@@ -138,63 +157,104 @@ def caregiver_workload(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_heart_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
     return document_vitals.hourly_heart_rate(
-        _docs(d, "sensor_readings"), patient_id=1, as_of=reporting_instant(spark), hours=24
+        _docs(d, "sensor_readings", "patient_id", "timestamp", "heart_rate"),
+        patient_id=1,
+        as_of=reporting_instant(spark),
+        hours=24,
     )
 
 
 def low_spo2_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
-    return document_vitals.low_spo2_counts(_docs(d, "sensor_readings"), as_of=reporting_instant(spark), days=7)
+    return document_vitals.low_spo2_counts(
+        _docs(d, "sensor_readings", "patient_id", "timestamp", "spo2"),
+        as_of=reporting_instant(spark),
+        days=7,
+    )
 
 
 def systolic_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
-    return document_vitals.systolic_histogram(_docs(d, "sensor_readings"), as_of=reporting_instant(spark), days=30)
+    return document_vitals.systolic_histogram(
+        _docs(d, "sensor_readings", "timestamp", "blood_pressure"),
+        as_of=reporting_instant(spark),
+        days=30,
+    )
 
 
 def latest_device_status(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
-    return document_devices.latest_device_status(_docs(d, "device_status"))
+    return document_devices.latest_device_status(
+        _docs(d, "device_status", "sensor_id", "patient_id", "timestamp", "battery_level", "is_active")
+    )
 
 
 def status_battery_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
-    return document_devices.status_battery_bands(_docs(d, "device_status"))
+    return document_devices.status_battery_bands(_docs(d, "device_status", "battery_level"))
 
 
 def low_battery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
-    return document_devices.low_battery_counts(_docs(d, "device_status"), battery_threshold=20)
+    return document_devices.low_battery_counts(
+        _docs(d, "device_status", "sensor_id", "battery_level", "is_active"),
+        battery_threshold=20,
+    )
 
 
 def recent_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
-    return document_alerts.recent_alert_summary(_docs(d, "alerts"), as_of=reporting_instant(spark), days=7)
+    return document_alerts.recent_alert_summary(
+        _docs(d, "alerts", "alert_type", "timestamp"),
+        as_of=reporting_instant(spark),
+        days=7,
+    )
 
 
 def alert_severity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
-    return document_alerts.alert_severity_counts(_docs(d, "alerts"), as_of=reporting_instant(spark), days=30)
+    return document_alerts.alert_severity_counts(
+        _docs(d, "alerts", "severity", "timestamp"),
+        as_of=reporting_instant(spark),
+        days=30,
+    )
 
 
 def top_alerted_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
-    return document_alerts.top_alerted_patients(_docs(d, "alerts"), as_of=reporting_instant(spark), days=30, n=10)
+    return document_alerts.top_alerted_patients(
+        _docs(d, "alerts", "patient_id", "timestamp"),
+        as_of=reporting_instant(spark),
+        days=30,
+        n=10,
+    )
 
 
 def audit_action_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
-    return document_audit.audit_action_summary(_docs(d, "audit_logs"), as_of=reporting_instant(spark), hours=24)
+    return document_audit.audit_action_summary(
+        _docs(d, "audit_logs", "action", "timestamp", "user_id"),
+        as_of=reporting_instant(spark),
+        hours=24,
+    )
 
 
 def audit_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
-    return document_audit.audit_action_counts(_docs(d, "audit_logs"), as_of=reporting_instant(spark), days=7)
+    return document_audit.audit_action_counts(
+        _docs(d, "audit_logs", "action", "timestamp", "user_id"),
+        as_of=reporting_instant(spark),
+        days=7,
+    )
 
 
 def daily_audit_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
-    return document_audit.daily_audit_activity(_docs(d, "audit_logs"), as_of=reporting_instant(spark), days=7)
+    return document_audit.daily_audit_activity(
+        _docs(d, "audit_logs", "action", "timestamp", "user_id"),
+        as_of=reporting_instant(spark),
+        days=7,
+    )
 
 
 # --- readers ----------------------------------------------------------------
@@ -246,7 +306,12 @@ def unread_alert_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def avg_steps_all_caregivers(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
     return bulk.avg_steps_all_caregivers(
-        d.healthrecord, d.wearabledevice, d.patient, d.patientcaregiverjunction, as_of=reporting_instant(spark), days=7
+        d.healthrecord,
+        d.wearabledevice,
+        d.patient,
+        d.patientcaregiverjunction,
+        as_of=reporting_instant(spark),
+        days=7,
     )
 
 
@@ -308,17 +373,24 @@ def patients_missing_thresholds(spark: SparkSession, data_dir: str) -> DataFrame
 
 def alert_resolution_times(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
-    return activity.alert_resolution_times(_docs(d, "alerts"))
+    return activity.alert_resolution_times(
+        _docs(d, "alerts", "caregiver_id", "alert_type", "status", "timestamp", "resolved_at")
+    )
 
 
 def audit_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
-    return activity.audit_user_sessions(_docs(d, "audit_logs"), idle_minutes=30)
+    return activity.audit_user_sessions(
+        _docs(d, "audit_logs", "user_id", "timestamp", "action"),
+        idle_minutes=30,
+    )
 
 
 def patient_access_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
-    return activity.patient_access_by_user(_docs(d, "audit_logs"))
+    return activity.patient_access_by_user(
+        _docs(d, "audit_logs", "user_id", "patient_id", "timestamp", "action"),
+    )
 
 
 def late_upload_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,7 +415,7 @@ def pivot_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hierarchy_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
-    return charts.alert_treemap(_docs(d, "alerts"))
+    return charts.alert_treemap(_docs(d, "alerts", "alert_type", "severity", "status"))
 
 
 def category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -358,7 +430,9 @@ def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_daily_unique_users(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
-    return sketches.approx_daily_unique_users(documents(d.audit_logs, "audit_logs", only=["timestamp", "user_id"]))
+    return sketches.approx_daily_unique_users(
+        documents(d.audit_logs, "audit_logs", only=["timestamp", "user_id"]),
+    )
 
 
 def approx_heart_rate_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -527,5 +601,9 @@ def vital_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each sensor reading against its resident's own baseline."""
     d = _data(spark, data_dir)
     return models.vital_anomaly_scores(
-        documents(d.sensor_readings, "sensor_readings", only=["patient_id", "timestamp", "heart_rate", "spo2", "blood_pressure"])
+        documents(
+            d.sensor_readings,
+            "sensor_readings",
+            only=["patient_id", "timestamp", "heart_rate", "spo2", "blood_pressure"],
+        )
     )

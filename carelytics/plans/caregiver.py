@@ -90,12 +90,19 @@ def steps_by_name(
     days: int,
     group: list[str],
 ) -> DataFrame:
-    """Shared body of the step averages: recent readings x resident x link rows."""
+    """Shared body of the step averages: recent readings x resident x link rows.
+
+    The devices of linked residents are found first, so for one caregiver
+    only their residents' readings are read past the join (broadcast when the
+    device list is small); the link rows multiply the readings last.
+    """
     recent = healthrecord.where(F.col("timestamp") >= midnight_cutoff(as_of, days)).select(
         "recordid", "deviceid", "stepcount"
     )
-    recent = recent.join(device_owner(wearabledevice).select("deviceid", "patient_id"), "deviceid", "inner")
-    recent = recent.distinct()
+    devices = device_owner(wearabledevice).select("deviceid", "patient_id").join(
+        links.select("patient_id").where(F.col("patient_id").isNotNull()), "patient_id", "left_semi"
+    )
+    recent = join_bounded(recent, devices, "deviceid").distinct()
     named = recent.join(resident_names(patient), "patient_id", "inner")
     linked = named.join(links, "patient_id", "inner")
     return linked.groupBy(*group, "patient_name").agg(mean_one_decimal(F.col("stepcount")).alias("avg_steps"))
