@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -103,13 +103,17 @@ def hierarchy_totals(df: DataFrame, path: list[str], value=None) -> DataFrame:
 def category_shares(df: DataFrame, names: str, value=None) -> DataFrame:
     """Each label's total and its share of the grand total, as a pie chart needs them.
 
-    The grand total is summed over the already aggregated labels, so the
-    final step sees one row per label. An empty input gives no rows.
+    The grand total is summed over the already aggregated labels into a
+    single row, which is broadcast (its size is fixed) and joined on a
+    constant key, so labels stay spread over the cluster however many there
+    are. An empty input gives no rows.
     """
     measure = F.count(F.lit(1)) if value is None else F.sum(value)
-    totals = df.groupBy(names).agg(measure.alias("total"))
-    grand = F.sum("total").over(Window.partitionBy())
-    return totals.select(names, "total", F.try_divide(F.col("total").cast("double"), grand).alias("share"))
+    totals = df.groupBy(names).agg(measure.alias("total")).withColumn("_all", F.lit(1))
+    grand = totals.groupBy("_all").agg(F.sum("total").alias("_grand"))
+    return totals.join(F.broadcast(grand), "_all").select(
+        names, "total", F.try_divide(F.col("total").cast("double"), F.col("_grand")).alias("share")
+    )
 
 
 def dataset_overview(name: str, tables: dict[str, DataFrame]) -> DataFrame:

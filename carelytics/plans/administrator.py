@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carelytics.functions.expressions import battery_band, mean_one_decimal
 from carelytics.functions.time import midnight_cutoff
+from carelytics.plans.common import text_order
 from carelytics.plans.resident import BATTERY_BAND_SQL_EXPR
 
 
@@ -27,13 +28,13 @@ ORDER BY d.deviceid
 """
 
 
-def fleet_battery_bands(wearabledevice: DataFrame) -> DataFrame:
-    """All active devices, assigned or not, per battery band, in binary label order."""
+def fleet_battery_bands(wearabledevice: DataFrame, collation: str | None = None) -> DataFrame:
+    """All active devices, assigned or not, per battery band, in label order (binary unless ``collation``)."""
     return (
         wearabledevice.where(F.col("isactive"))
         .groupBy(battery_band(F.col("batterylevel")).alias("battery_range"))
         .agg(F.count(F.lit(1)).alias("device_count"))
-        .orderBy("battery_range")
+        .orderBy(text_order("battery_range", collation))
     )
 
 

@@ -39,3 +39,8 @@ def resident_names(patient: DataFrame) -> DataFrame:
 
 def desc_nulls_first(*names: str):
     return [F.col(n).desc_nulls_first() for n in names]
+
+
+def text_order(name: str, collation: str | None = None):
+    """Sort key of a text column: binary order, or the given collation."""
+    return F.col(name) if collation is None else F.collate(F.col(name), collation)

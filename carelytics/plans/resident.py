@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from carelytics.functions.expressions import battery_band
 from carelytics.operators.joins import join_bounded
 from carelytics.operators.topk import top_n_distinct
+from carelytics.plans.common import text_order
 
 VITALS_COLUMNS = ("recordid", "timestamp", "heartrate", "bloodpressure", "spo2", "stepcount", "devicetype")
 
@@ -84,13 +85,16 @@ ORDER BY a."timestamp" DESC NULLS FIRST, a.alertid DESC
 """
 
 
-def patient_battery_bands(wearabledevice: DataFrame, patient_id: int = 1) -> DataFrame:
-    """The resident's active devices per battery band, in binary label order; empty bands omitted."""
+def patient_battery_bands(wearabledevice: DataFrame, patient_id: int = 1, collation: str | None = None) -> DataFrame:
+    """The resident's active devices per battery band, in label order; empty bands omitted.
+
+    Labels sort in binary order unless a ``collation`` is given.
+    """
     return (
         wearabledevice.where(F.col("isactive") & (F.col("assignedpatientid") == F.lit(patient_id)))
         .groupBy(battery_band(F.col("batterylevel")).alias("battery_range"))
         .agg(F.count(F.lit(1)).alias("device_count"))
-        .orderBy("battery_range")
+        .orderBy(text_order("battery_range", collation))
     )
 
 

@@ -3,7 +3,11 @@
 All day and hour boundaries of the document analyses are UTC, so the session
 time zone is pinned to UTC. Adaptive execution is switched on so Spark can
 choose broadcast or sort-merge joins from runtime sizes, split skewed join
-partitions and coalesce small shuffle partitions.
+partitions and coalesce small shuffle partitions. Runtime Bloom filters may be
+built from a filtered side of up to 64 MiB (for instance a month of alerts),
+so the readings on the other side of the join are pruned during the scan,
+before they are shuffled. A malformed value in a JSON document nulls only
+that field (partial results), not the whole document.
 """
 
 from __future__ import annotations
@@ -20,6 +24,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.json.enablePartialResults": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "64MB",
 }
 
 

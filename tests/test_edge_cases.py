@@ -382,3 +382,22 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     ).collect()
     assert same_rows(base, shuffled)[0]
     assert [r["timestamp"] for r in base] == sorted((r["timestamp"] for r in base), reverse=True)
+
+
+def test_collation_only_changes_order(spark):
+    devices = table(
+        spark, "wearabledevice", [{"deviceid": i, "batterylevel": b, "isactive": True} for i, b in enumerate(LEVELS)]
+    )
+    binary = [tuple(r) for r in administrator.fleet_battery_bands(devices).collect()]
+    collated = [tuple(r) for r in administrator.fleet_battery_bands(devices, collation="UNICODE").collect()]
+    assert sorted(binary) == sorted(collated)
+    assert binary[-1][0] == "<20%" and collated[0][0] == "<20%"
+
+
+def test_strict_pressure_parsing_fails_the_histogram(spark):
+    when = dt.datetime(2026, 5, 19)
+    items = [doc(oid(1), timestamp=when, blood_pressure="abc/80"), doc(oid(2), timestamp=when, blood_pressure="120/80")]
+    docs = _sensor(spark, items)
+    assert sum(r["count"] for r in document_vitals.systolic_histogram(docs, as_of=AS_OF_UTC).collect()) == 2
+    with pytest.raises(PySparkException):
+        document_vitals.systolic_histogram(docs, as_of=AS_OF_UTC, strict=True).collect()
