@@ -18,6 +18,7 @@ from carelytics.operators import integrity
 from carelytics.operators import loading as loading_ops
 from carelytics.plans import activity, administrator, bulk, caregiver, charts, clinician, document_alerts
 from carelytics.plans import document_audit, document_devices, document_vitals, loading, models, resident, sketches
+from carelytics.plans import trends
 from carelytics.schemas import COLLECTIONS
 from carelytics.session import configure, scratch_path
 from carelytics.sources import copy_dump, export, sinks
@@ -607,3 +608,24 @@ def vital_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
             only=["patient_id", "timestamp", "heart_rate", "spo2", "blood_pressure"],
         )
     )
+
+
+# --- trends and coverage ---------------------------------------------------------------
+
+
+def threshold_breach_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily threshold breaches per resident and metric."""
+    d = _data(spark, data_dir)
+    return trends.threshold_breach_trends(d.healththreshold, d.patient, d.healthrecord, d.wearabledevice)
+
+
+def battery_drain_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Battery trend of every sensor, in percent per hour."""
+    d = _data(spark, data_dir)
+    return trends.battery_drain_rates(_docs(d, "device_status", "sensor_id", "timestamp", "battery_level", "is_active"))
+
+
+def caregiver_shift_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Caregivers and residents covered per shift and department."""
+    d = _data(spark, data_dir)
+    return trends.caregiver_shift_coverage(d.caregiver, d.patientcaregiverjunction)

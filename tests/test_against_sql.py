@@ -14,7 +14,7 @@ import pytest
 from carelytics import jobs
 from carelytics.operators import integrity
 from carelytics.plans import activity, administrator, bulk, caregiver, charts, clinician, document_alerts
-from carelytics.plans import document_audit, document_devices, document_vitals, resident, sketches
+from carelytics.plans import document_audit, document_devices, document_vitals, resident, sketches, trends
 from carelytics.sources import documents, sinks
 from tests.conftest import duck_over
 from tests.helpers import same_rows
@@ -76,6 +76,9 @@ CASES = {
     "approx_top_alerted_patients": (jobs.approx_top_alerted_patients, sketches.APPROX_TOP_ALERTED_PATIENTS_SQL),
     "write_readings_by_date": (jobs.write_readings_by_date, sinks.READINGS_BY_DATE_SQL),
     "assign_record_ids": (jobs.assign_record_ids, jobs.ASSIGN_RECORD_IDS_SQL),
+    "threshold_breach_trends": (jobs.threshold_breach_trends, trends.THRESHOLD_BREACH_TRENDS_SQL),
+    "battery_drain_rates": (jobs.battery_drain_rates, trends.BATTERY_DRAIN_RATES_SQL),
+    "caregiver_shift_coverage": (jobs.caregiver_shift_coverage, trends.CAREGIVER_SHIFT_COVERAGE_SQL),
 }
 
 # Larger jobs checked on the small scale only.
