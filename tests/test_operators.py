@@ -355,3 +355,44 @@ def test_late_upload_delay_from_oid(spark, collection_name):
     assert sum(r["documents"] for r in report) == 2
     assert sum(r["late_documents"] for r in report) == 1
     assert max(r["max_delay_seconds"] for r in report) == 5000
+
+
+def test_dataset_overview_counts_rows_and_file_sizes(spark, data_root):
+    from carelytics import jobs
+    from carelytics.schemas import COLLECTIONS
+
+    path = os.path.join(data_root, "sf0.001")
+    row = jobs.dataset_overview(spark, path).first()
+    files = [os.path.join(path, f"{name}.parquet") for name in COLLECTIONS]
+    assert row["dataset_name"] == "care_documents" and row["collection_count"] == 4
+    assert row["total_rows"] == sum(spark.read.parquet(f).count() for f in files)
+    assert row["size_mib"] == round(sum(os.path.getsize(f) for f in files) / 1048576, 1)
+
+
+def test_care_teams_match_union_find_on_the_tables(spark, data_root):
+    from carelytics import jobs
+
+    path = os.path.join(data_root, "odd")
+    got = {r["patientid"]: (r["team_id"], r["team_size"]) for r in jobs.care_team_components(spark, path).collect()}
+    links = pd.read_parquet(os.path.join(path, "patientcaregiverjunction.parquet"))
+    patients = pd.read_parquet(os.path.join(path, "patient.parquet"))
+    nodes = set(patients.patientid.dropna().astype(int)) | set(links.patientid.dropna().astype(int))
+    parent = {p: p for p in nodes}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    linked = links.dropna(subset=["patientid", "caregiverid"])
+    for _, group in linked.groupby("caregiverid"):
+        members = [int(p) for p in group.patientid]
+        for other in members[1:]:
+            a, b = find(members[0]), find(other)
+            parent[max(a, b)] = min(a, b)
+    teams = {}
+    for p in nodes:
+        teams.setdefault(find(p), []).append(p)
+    expected = {p: (min(t), len(t)) for t in teams.values() for p in t}
+    assert got == expected
