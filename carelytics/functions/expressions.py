@@ -88,6 +88,3 @@ def distinct_present_count(value: Column, present: Column) -> Column:
     """
     return F.count_distinct(F.when(present, F.struct(value.alias("v"))))
 
-
-def patient_name(name: Column) -> Column:
-    return name.alias("patient_name")

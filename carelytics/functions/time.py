@@ -56,8 +56,6 @@ def instant_cutoff(as_of, *, days: int = 0, hours: int = 0) -> Column:
 
 
 def reporting_date(as_of) -> Column:
+    """The calendar date of the reporting instant, as a ``date`` literal."""
     return F.lit(parse_as_of(as_of).date().isoformat()).cast("date")
 
-
-def as_wall_clock(as_of) -> Column:
-    return wall_clock(parse_as_of(as_of))

@@ -27,11 +27,13 @@ from carelytics.sources.tables import CareData
 
 
 def _data(spark: SparkSession, data_dir: str) -> CareData:
+    """Apply the session settings and open the tables below ``data_dir``."""
     configure(spark)
     return CareData(spark, data_dir)
 
 
 def reporting_instant(spark: SparkSession) -> str:
+    """The reporting instant: the ``carelytics.as_of`` session setting, else the default."""
     return spark.conf.get("carelytics.as_of", None) or DEFAULT_AS_OF
 
 
@@ -44,11 +46,13 @@ def _docs(d: CareData, name: str, *fields: str) -> DataFrame:
 
 
 def patient_recent_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resident 1's newest twenty readings over all their devices."""
     d = _data(spark, data_dir)
     return resident.patient_recent_vitals(d.healthrecord, d.wearabledevice, patient_id=1, n=20)
 
 
 def patient_alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All alerts on resident 1's readings, newest first, with the recipient's name."""
     d = _data(spark, data_dir)
     return resident.patient_alert_history(
         d.alert,
@@ -60,6 +64,7 @@ def patient_alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def patient_battery_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resident 1's active devices per battery band."""
     d = _data(spark, data_dir)
     return resident.patient_battery_bands(d.wearabledevice, patient_id=1)
 
@@ -68,6 +73,7 @@ def patient_battery_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def caregiver_unread_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unread alerts sent to caregiver 1 that trace to a resident, newest first."""
     d = _data(spark, data_dir)
     return caregiver.caregiver_unread_alerts(
         d.alert,
@@ -79,6 +85,7 @@ def caregiver_unread_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def caregiver_patient_avg_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly mean steps per reading of caregiver 1's residents, by name."""
     d = _data(spark, data_dir)
     return caregiver.caregiver_patient_avg_steps(
         d.healthrecord,
@@ -92,6 +99,7 @@ def caregiver_patient_avg_steps(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def caregiver_today_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Caregiver 1's alerts on the reporting date: total, responded, unread."""
     d = _data(spark, data_dir)
     return caregiver.caregiver_today_alert_summary(d.alert, caregiver_id=1, as_of=reporting_instant(spark))
 
@@ -100,6 +108,7 @@ def caregiver_today_alert_summary(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def staff_threshold_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings that break clinician 1's thresholds, over all history."""
     d = _data(spark, data_dir)
     return clinician.staff_threshold_breaches(
         d.healththreshold, d.patient, d.healthrecord, d.wearabledevice, staff_id=1
@@ -107,11 +116,13 @@ def staff_threshold_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staff_threshold_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clinician 1's thresholds with resident names."""
     d = _data(spark, data_dir)
     return clinician.staff_threshold_settings(d.healththreshold, d.patient, staff_id=1)
 
 
 def high_risk_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resident names with more than five alerts in the last thirty days."""
     d = _data(spark, data_dir)
     return clinician.high_risk_patients(
         d.alert,
@@ -128,26 +139,31 @@ def high_risk_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every device with its state and resident name."""
     d = _data(spark, data_dir)
     return administrator.device_inventory(d.wearabledevice, d.patient)
 
 
 def fleet_battery_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All active devices per battery band."""
     d = _data(spark, data_dir)
     return administrator.fleet_battery_bands(d.wearabledevice)
 
 
 def alert_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts per type over the last seven days."""
     d = _data(spark, data_dir)
     return administrator.alert_type_counts(d.alert, as_of=reporting_instant(spark), days=7)
 
 
 def patient_age_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headcount, mean age and residents aged eighty or more."""
     d = _data(spark, data_dir)
     return administrator.patient_age_summary(d.patient, elderly_age=80)
 
 
 def caregiver_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assignment rows per caregiver name, including caregivers with none."""
     d = _data(spark, data_dir)
     return administrator.caregiver_workload(d.caregiver, d.patientcaregiverjunction)
 
@@ -156,6 +172,7 @@ def caregiver_workload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_heart_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resident 1's hourly mean heart rate and reading count over the last day."""
     d = _data(spark, data_dir)
     return document_vitals.hourly_heart_rate(
         _docs(d, "sensor_readings", "patient_id", "timestamp", "heart_rate"),
@@ -166,6 +183,7 @@ def hourly_heart_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def low_spo2_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings with SpO2 under 92 per resident over the last week."""
     d = _data(spark, data_dir)
     return document_vitals.low_spo2_counts(
         _docs(d, "sensor_readings", "patient_id", "timestamp", "spo2"),
@@ -175,6 +193,7 @@ def low_spo2_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def systolic_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings per systolic bucket over the last thirty days."""
     d = _data(spark, data_dir)
     return document_vitals.systolic_histogram(
         _docs(d, "sensor_readings", "timestamp", "blood_pressure"),
@@ -184,6 +203,7 @@ def systolic_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_device_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest whole status report per sensor."""
     d = _data(spark, data_dir)
     return document_devices.latest_device_status(
         _docs(d, "device_status", "sensor_id", "patient_id", "timestamp", "battery_level", "is_active")
@@ -191,11 +211,13 @@ def latest_device_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_battery_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status reports per battery band over all history."""
     d = _data(spark, data_dir)
     return document_devices.status_battery_bands(_docs(d, "device_status", "battery_level"))
 
 
 def low_battery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active low-battery status reports per sensor over all history."""
     d = _data(spark, data_dir)
     return document_devices.low_battery_counts(
         _docs(d, "device_status", "sensor_id", "battery_level", "is_active"),
@@ -204,6 +226,7 @@ def low_battery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and latest time per alert type over the last week."""
     d = _data(spark, data_dir)
     return document_alerts.recent_alert_summary(
         _docs(d, "alerts", "alert_type", "timestamp"),
@@ -213,6 +236,7 @@ def recent_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_severity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert documents per severity over the last thirty days."""
     d = _data(spark, data_dir)
     return document_alerts.alert_severity_counts(
         _docs(d, "alerts", "severity", "timestamp"),
@@ -222,6 +246,7 @@ def alert_severity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_alerted_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten residents with the most alert documents in the last thirty days."""
     d = _data(spark, data_dir)
     return document_alerts.top_alerted_patients(
         _docs(d, "alerts", "patient_id", "timestamp"),
@@ -232,6 +257,7 @@ def top_alerted_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_action_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and distinct users per audited action over the last day."""
     d = _data(spark, data_dir)
     return document_audit.audit_action_summary(
         _docs(d, "audit_logs", "action", "timestamp", "user_id"),
@@ -241,6 +267,7 @@ def audit_action_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per audited action over the last week."""
     d = _data(spark, data_dir)
     return document_audit.audit_action_counts(
         _docs(d, "audit_logs", "action", "timestamp", "user_id"),
@@ -250,6 +277,7 @@ def audit_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_audit_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and distinct users per UTC day over the last week."""
     d = _data(spark, data_dir)
     return document_audit.daily_audit_activity(
         _docs(d, "audit_logs", "action", "timestamp", "user_id"),
@@ -262,21 +290,25 @@ def daily_audit_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sensor_readings documents as typed columns with key-presence flags."""
     d = _data(spark, data_dir)
     return read_collection(d.sensor_readings, "sensor_readings")[0]
 
 
 def read_device_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The device_status documents as typed columns."""
     d = _data(spark, data_dir)
     return read_collection(d.device_status, "device_status")[0]
 
 
 def read_alerts_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts documents as typed columns."""
     d = _data(spark, data_dir)
     return read_collection(d.alerts, "alerts")[0]
 
 
 def read_audit_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit_logs documents as typed columns with the user_id presence flag."""
     d = _data(spark, data_dir)
     return read_collection(d.audit_logs, "audit_logs")[0]
 
@@ -285,26 +317,31 @@ def read_audit_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_vitals_all_residents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every resident's newest twenty readings, ranked."""
     d = _data(spark, data_dir)
     return bulk.recent_vitals_all_residents(d.healthrecord, d.wearabledevice, n=20)
 
 
 def threshold_breaches_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Threshold breaches of every clinician's thresholds."""
     d = _data(spark, data_dir)
     return bulk.threshold_breaches_all(d.healththreshold, d.patient, d.healthrecord, d.wearabledevice)
 
 
 def caregiver_daily_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert totals, responded and unread counts per caregiver and day."""
     d = _data(spark, data_dir)
     return bulk.caregiver_daily_alert_summary(d.alert)
 
 
 def unread_alert_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unread alerts, residents concerned and oldest unread per caregiver."""
     d = _data(spark, data_dir)
     return bulk.unread_alert_backlog(d.alert, d.healthrecord, d.wearabledevice, d.patient)
 
 
 def avg_steps_all_caregivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly mean steps of assigned residents, by name, for every caregiver."""
     d = _data(spark, data_dir)
     return bulk.avg_steps_all_caregivers(
         d.healthrecord,
@@ -317,11 +354,13 @@ def avg_steps_all_caregivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_vitals_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per resident and day: readings, heart-rate range and mean, lowest SpO2, highest systolic."""
     d = _data(spark, data_dir)
     return bulk.daily_vitals_summary(d.healthrecord, d.wearabledevice)
 
 
 def malformed_blood_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings whose blood pressure text has no whole-number systolic value."""
     d = _data(spark, data_dir)
     return bulk.malformed_blood_pressure(d.healthrecord)
 
@@ -330,22 +369,27 @@ def malformed_blood_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows lacking a required value, over the eight relational tables."""
     return integrity.null_violations(_data(spark, data_dir).relational())
 
 
 def type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text values longer than their source column allows."""
     return integrity.type_violations(_data(spark, data_dir).relational())
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Primary-key values held by more than one row."""
     return integrity.duplicate_keys(_data(spark, data_dir).relational())
 
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Child rows whose reference matches no parent."""
     return integrity.orphan_rows(_data(spark, data_dir).relational())
 
 
 def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations per table, rule and column."""
     return integrity.integrity_report(_data(spark, data_dir).relational())
 
 
@@ -353,26 +397,31 @@ def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per resident and day: alert documents that day and in the trailing week."""
     d = _data(spark, data_dir)
     return activity.rolling_alert_counts(documents(d.alerts, "alerts", only=["patient_id", "timestamp"]))
 
 
 def device_silence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of more than two hours without a reading, per device."""
     d = _data(spark, data_dir)
     return activity.device_silence_gaps(d.healthrecord, threshold_hours=2)
 
 
 def stale_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active devices not synchronised in the last day."""
     d = _data(spark, data_dir)
     return activity.stale_devices(d.wearabledevice, d.patient, as_of=reporting_instant(spark), hours=24)
 
 
 def patients_missing_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Residents without a heart-rate, systolic or SpO2 threshold."""
     d = _data(spark, data_dir)
     return activity.patients_missing_thresholds(d.patient, d.healththreshold)
 
 
 def alert_resolution_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolved alerts and time to resolve per caregiver and alert type."""
     d = _data(spark, data_dir)
     return activity.alert_resolution_times(
         _docs(d, "alerts", "caregiver_id", "alert_type", "status", "timestamp", "resolved_at")
@@ -380,6 +429,7 @@ def alert_resolution_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's audited actions split into sessions at thirty idle minutes."""
     d = _data(spark, data_dir)
     return activity.audit_user_sessions(
         _docs(d, "audit_logs", "user_id", "timestamp", "action"),
@@ -388,6 +438,7 @@ def audit_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def patient_access_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each user touched each resident's records."""
     d = _data(spark, data_dir)
     return activity.patient_access_by_user(
         _docs(d, "audit_logs", "user_id", "patient_id", "timestamp", "action"),
@@ -395,6 +446,7 @@ def patient_access_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_upload_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents uploaded more than an hour after their timestamp, per collection and day."""
     d = _data(spark, data_dir)
     return activity.late_upload_report(
         {name: documents(d.table(name), name, only=["timestamp"]) for name in COLLECTIONS}
@@ -402,6 +454,7 @@ def late_upload_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def care_team_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Care clusters: residents linked through shared caregivers."""
     d = _data(spark, data_dir)
     return activity.care_team_components(d.patient, d.patientcaregiverjunction)
 
@@ -410,26 +463,31 @@ def care_team_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pivot_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heatmap of mean heart rate per device type and hour of day."""
     d = _data(spark, data_dir)
     return charts.heart_rate_heatmap(d.healthrecord, d.wearabledevice)
 
 
 def hierarchy_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Treemap totals of alert documents by type, severity and status."""
     d = _data(spark, data_dir)
     return charts.alert_treemap(_docs(d, "alerts", "alert_type", "severity", "status"))
 
 
 def category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pie data: each alert type's count and share."""
     d = _data(spark, data_dir)
     return charts.alert_type_shares(d.alert)
 
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collection count, stored rows and size of the document store."""
     d = _data(spark, data_dir)
     return charts.document_store_overview({name: d.table(name) for name in COLLECTIONS})
 
 
 def approx_daily_unique_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users per UTC day over all audit history."""
     d = _data(spark, data_dir)
     return sketches.approx_daily_unique_users(
         documents(d.audit_logs, "audit_logs", only=["timestamp", "user_id"]),
@@ -437,6 +495,7 @@ def approx_daily_unique_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heart_rate_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile heart rate per resident."""
     d = _data(spark, data_dir)
     return sketches.approx_heart_rate_percentiles(
         documents(d.sensor_readings, "sensor_readings", only=["patient_id", "heart_rate"])
@@ -444,6 +503,7 @@ def approx_heart_rate_percentiles(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def approx_top_alerted_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The residents with the most alert documents over all history."""
     d = _data(spark, data_dir)
     return sketches.approx_top_alerted_patients(documents(d.alerts, "alerts", only=["patient_id"]), n=10)
 
@@ -546,6 +606,7 @@ FROM ({READ_SENSOR_READINGS_SQL})
 
 
 def _saved_sql() -> str:
+    """Row counts of the 26 saved analyses as DuckDB SQL, one union."""
     statements = {
         "patient_recent_vitals": resident.PATIENT_RECENT_VITALS_SQL,
         "patient_alert_history": resident.PATIENT_ALERT_HISTORY_SQL,

@@ -44,6 +44,7 @@ def null_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def null_violations_sql() -> str:
+    """DuckDB statement of ``null_violations`` over the tables as views."""
     parts = []
     for table in REQUIRED_COLUMNS:
         pk = PRIMARY_KEYS[table]
@@ -81,6 +82,7 @@ def type_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def type_violations_sql() -> str:
+    """DuckDB statement of ``type_violations`` over the tables as views."""
     parts = []
     for table, limits in LENGTH_LIMITS.items():
         pk = PRIMARY_KEYS[table]
@@ -120,6 +122,7 @@ def duplicate_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def duplicate_keys_sql() -> str:
+    """DuckDB statement of ``duplicate_keys`` over the tables as views."""
     parts = []
     for table, pk in PRIMARY_KEYS.items():
         parts.append(
@@ -158,6 +161,7 @@ def orphan_rows(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def orphan_rows_sql() -> str:
+    """DuckDB statement of ``orphan_rows`` over the tables as views."""
     parts = []
     for fk in FOREIGN_KEYS:
         pk = PRIMARY_KEYS[fk.child]

@@ -34,12 +34,10 @@ def readings(healthrecord: DataFrame, wearabledevice: DataFrame) -> DataFrame:
 
 
 def resident_names(patient: DataFrame) -> DataFrame:
+    """Resident ids and names as ``patient_id, patient_name``."""
     return patient.select(F.col("patientid").alias("patient_id"), F.col("name").alias("patient_name"))
 
 
-def desc_nulls_first(*names: str):
-    return [F.col(n).desc_nulls_first() for n in names]
-
 
 def text_order(name: str, collation: str | None = None):
     """Sort key of a text column: binary order, or the given collation."""

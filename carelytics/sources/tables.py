@@ -50,6 +50,7 @@ class CareData:
         self.data_dir = data_dir
 
     def table(self, name: str) -> DataFrame:
+        """One table by name: relational tables typed, collections as ``(oid, doc)``."""
         if name in RELATIONAL_SCHEMAS:
             return read_table(self.spark, self.data_dir, name)
         return read_raw_collection(self.spark, self.data_dir, name)
@@ -60,4 +61,5 @@ class CareData:
         raise AttributeError(name)
 
     def relational(self) -> dict[str, DataFrame]:
+        """The eight relational tables by name."""
         return {name: self.table(name) for name in RELATIONAL_TABLES}

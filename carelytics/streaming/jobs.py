@@ -38,6 +38,7 @@ STREAMING_SETTINGS = {
 
 
 def configure_streaming(spark: SparkSession) -> SparkSession:
+    """Apply the session settings plus the RocksDB state store for streaming state."""
     configure(spark)
     for key, value in STREAMING_SETTINGS.items():
         spark.conf.set(key, value)
