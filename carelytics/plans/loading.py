@@ -96,8 +96,9 @@ def refresh_saved_results(
     Results go to a new run folder ``<out_dir>/run=<id>/<name>``. Only when all
     of them are written is the run appended to ``<out_dir>/_runs``; readers
     take the newest logged run, so a failing analysis leaves the previous
-    results in place and no partial set is ever visible. Returns
-    ``query_name, row_count`` of the new run.
+    results in place. The failed run's own folder is removed, so no partial
+    result table is left behind. Returns ``query_name, row_count`` of the new
+    run.
     """
     run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     run_dir = os.path.join(out_dir, f"run={run_id}")
@@ -109,14 +110,25 @@ def refresh_saved_results(
 
     # The analyses are independent Spark jobs; submitting several at once
     # keeps the executors busy while small jobs wait on their last tasks.
-    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
-        counts = list(pool.map(store, analyses))
+    try:
+        with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+            counts = list(pool.map(store, analyses))
+    except Exception:
+        remove_folder(spark, run_dir)
+        raise
     result = spark.createDataFrame(counts, "query_name string, row_count bigint")
     log = spark.createDataFrame([(run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], "run_id string, finished_at timestamp_ntz")
     log.write.mode("append").parquet(os.path.join(out_dir, RUN_LOG))
     return result
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job created, through the Hadoop file system of its path."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def latest_saved_result(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """The stored result of an analysis from the newest completed run."""
     run = spark.read.parquet(os.path.join(out_dir, RUN_LOG)).orderBy(F.col("finished_at").desc(), F.col("run_id").desc()).first()

@@ -396,3 +396,21 @@ def test_care_teams_match_union_find_on_the_tables(spark, data_root):
         teams.setdefault(find(p), []).append(p)
     expected = {p: (min(t), len(t)) for t in teams.values() for p in t}
     assert got == expected
+
+
+def test_refresh_is_all_or_nothing(spark):
+    from carelytics.plans.loading import latest_saved_result, refresh_saved_results
+
+    out = tempfile.mkdtemp(prefix="refresh-test-")
+    good = {"a": lambda: spark.range(3), "b": lambda: spark.range(5)}
+    first = {r["query_name"]: r["row_count"] for r in refresh_saved_results(spark, good, out).collect()}
+    assert first == {"a": 3, "b": 5}
+
+    def broken():
+        return spark.range(2).select(F.raise_error(F.lit("made up failure")).alias("x"))
+
+    with pytest.raises(Exception):
+        refresh_saved_results(spark, {"a": lambda: spark.range(9), "b": broken}, out)
+    assert latest_saved_result(spark, out, "a").count() == 3
+    runs = [p for p in os.listdir(out) if p.startswith("run=")]
+    assert len(runs) == 1
