@@ -110,6 +110,17 @@ def load_raw_collection(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_DOCUMENT_SCHEMA).parquet(path)
 
 
+def load_json_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read documents exported one JSON document per line as ``(oid, doc)`` rows.
+
+    The text is kept as it is, so key presence and explicit nulls survive
+    until the collection schema is applied; the oid is taken from
+    ``_id.$oid``. Blank lines are skipped. Line files split across tasks.
+    """
+    lines = spark.read.text(path).where(F.trim(F.col("value")) != F.lit(""))
+    return lines.select(F.get_json_object("value", "$._id.$oid").alias("oid"), F.col("value").alias("doc"))
+
+
 # DuckDB SQL stating what the readers return, over the stored (oid, doc)
 # tables: a value counts only when its JSON type matches the field's type.
 def _duckdb_field(name: str, dtype) -> str:

@@ -414,3 +414,16 @@ def test_refresh_is_all_or_nothing(spark):
     assert latest_saved_result(spark, out, "a").count() == 3
     runs = [p for p in os.listdir(out) if p.startswith("run=")]
     assert len(runs) == 1
+
+
+def test_json_lines_reader_keeps_presence(spark):
+    from carelytics.sources.documents import load_json_lines, read_collection
+
+    items = [doc(oid(1), user_id=None, action="登录"), doc(oid(2), action=" 登录系统"), doc(oid(1), user_id=None, action="登录")]
+    folder = tempfile.mkdtemp(prefix="jsonl-test-")
+    with open(os.path.join(folder, "audit.jsonl"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(d for _, d in items) + "\n\n")
+    loaded = read_collection(load_json_lines(spark, folder), "audit_logs")[0]
+    expected = read_collection(collection(spark, items), "audit_logs")[0]
+    assert sorted(map(tuple, loaded.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+    assert {r["_id"]: r["has_user_id"] for r in loaded.collect()} == {oid(1): True, oid(2): False}
