@@ -106,3 +106,42 @@ def test_matches_sql_small(spark, data_root, name):
     path = os.path.join(data_root, "sf0.001")
     ok, diff = same_rows(job(spark, path).collect(), duck_over(path).execute(sql).fetchall())
     assert ok, diff
+
+
+# Analyses whose result order is part of the answer; their SQL orders the same way.
+ORDERED = [
+    "patient_recent_vitals",
+    "patient_alert_history",
+    "patient_battery_bands",
+    "caregiver_unread_alerts",
+    "caregiver_patient_avg_steps",
+    "staff_threshold_breaches",
+    "staff_threshold_settings",
+    "high_risk_patients",
+    "device_inventory",
+    "fleet_battery_bands",
+    "alert_type_counts",
+    "caregiver_workload",
+    "hourly_heart_rate",
+    "low_spo2_counts",
+    "systolic_histogram",
+    "status_battery_bands",
+    "low_battery_counts",
+    "recent_alert_summary",
+    "alert_severity_counts",
+    "top_alerted_patients",
+    "audit_action_summary",
+    "audit_action_counts",
+    "daily_audit_activity",
+]
+
+
+@pytest.mark.parametrize("name", ORDERED)
+def test_row_order_matches_sql(spark, data_root, name):
+    from tests.helpers import rows_of
+
+    job, sql = CASES[name]
+    path = os.path.join(data_root, "odd")
+    actual = rows_of(job(spark, path).collect())
+    expected = rows_of(duck_over(path).execute(sql).fetchall())
+    assert actual == expected
