@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The reporting instant the saved dashboard analyses use unless told otherwise.
@@ -59,3 +59,21 @@ def reporting_date(as_of) -> Column:
     """The calendar date of the reporting instant, as a ``date`` literal."""
     return F.lit(parse_as_of(as_of).date().isoformat()).cast("date")
 
+
+
+# Date columns that tables written by this library are partitioned by.
+DATE_PARTITION_COLUMNS = ("reading_date", "doc_date")
+
+
+def on_or_after(df: DataFrame, cutoff: Column, column: str = "timestamp") -> Column:
+    """``column >= cutoff``, repeated on the table's date partition column when it has one.
+
+    A bound on the timestamp alone prunes no date folders; the extra bound on
+    the partition date (the same calendar date, so no row changes sides)
+    lets Spark skip every folder before the look-back.
+    """
+    condition = F.col(column) >= cutoff
+    for date_column in DATE_PARTITION_COLUMNS:
+        if date_column in df.columns:
+            condition = condition & (F.col(date_column) >= F.to_date(cutoff))
+    return condition

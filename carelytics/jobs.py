@@ -690,3 +690,22 @@ def caregiver_shift_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Caregivers and residents covered per shift and department."""
     d = _data(spark, data_dir)
     return trends.caregiver_shift_coverage(d.caregiver, d.patientcaregiverjunction)
+
+
+def store_documents_by_date(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
+    """Parse each collection once and store it typed, by UTC date, under ``out_dir/<collection>``.
+
+    The analyses accept these tables in place of the raw collections; their
+    look-backs then read only the date folders they need. Unparseable
+    documents go to ``out_dir/<collection>_rejected``. Returns the stored
+    tables read back.
+    """
+    d = _data(spark, data_dir)
+    stored = {}
+    for name in COLLECTIONS:
+        docs, rejected = read_collection(d.table(name), name)
+        base = f"{out_dir.rstrip('/')}/{name}"
+        sinks.write_collection_by_date(docs, base)
+        sinks.write_table(rejected, f"{base}_rejected")
+        stored[name] = spark.read.parquet(base)
+    return stored

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelytics.functions.expressions import battery_band, mean_one_decimal
-from carelytics.functions.time import midnight_cutoff
+from carelytics.functions.time import midnight_cutoff, on_or_after
 from carelytics.plans.common import text_order
 from carelytics.plans.resident import BATTERY_BAND_SQL_EXPR
 
@@ -47,7 +47,7 @@ FROM wearabledevice WHERE isactive GROUP BY 1 ORDER BY 1
 def alert_type_counts(alert: DataFrame, as_of=None, days: int = 7) -> DataFrame:
     """Alerts per type since midnight ``days`` days back, most first; a null type is its own group."""
     return (
-        alert.where(F.col("timestamp") >= midnight_cutoff(as_of, days))
+        alert.where(on_or_after(alert, midnight_cutoff(as_of, days)))
         .groupBy("alerttype")
         .agg(F.count(F.lit(1)).alias("alert_count"))
         .orderBy(F.col("alert_count").desc(), F.col("alerttype").asc_nulls_last())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelytics.functions.expressions import STATUS_RESPONDED, STATUS_UNREAD, mean_one_decimal
-from carelytics.functions.time import midnight_cutoff, reporting_date
+from carelytics.functions.time import midnight_cutoff, on_or_after, reporting_date
 from carelytics.operators.joins import join_bounded
 from carelytics.plans.common import device_owner, resident_names
 
@@ -96,7 +96,7 @@ def steps_by_name(
     only their residents' readings are read past the join (broadcast when the
     device list is small); the link rows multiply the readings last.
     """
-    recent = healthrecord.where(F.col("timestamp") >= midnight_cutoff(as_of, days)).select(
+    recent = healthrecord.where(on_or_after(healthrecord, midnight_cutoff(as_of, days))).select(
         "recordid", "deviceid", "stepcount"
     )
     devices = device_owner(wearabledevice).select("deviceid", "patient_id").join(

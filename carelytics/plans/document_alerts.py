@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelytics.functions.time import instant_cutoff
+from carelytics.functions.time import instant_cutoff, on_or_after
 from carelytics.sources.documents import READ_ALERTS_COLLECTION_SQL
 
 
 def recent_alert_summary(alerts: DataFrame, as_of=None, days: int = 7) -> DataFrame:
     """Count and latest time per alert type in the look-back, most first; null type is its own group."""
-    recent = alerts.where(F.col("timestamp") >= instant_cutoff(as_of, days=days)).select(
+    recent = alerts.where(on_or_after(alerts, instant_cutoff(as_of, days=days))).select(
         "_id", "alert_type", "timestamp"
     )
     return (
@@ -35,7 +35,7 @@ def alert_severity_counts(alerts: DataFrame, as_of=None, days: int = 30) -> Data
 
     'high' and 'High' differ; an absent and an explicit null severity form one null group.
     """
-    recent = alerts.where(F.col("timestamp") >= instant_cutoff(as_of, days=days)).select("_id", "severity")
+    recent = alerts.where(on_or_after(alerts, instant_cutoff(as_of, days=days))).select("_id", "severity")
     return (
         recent.distinct()
         .groupBy("severity")
@@ -58,7 +58,7 @@ def top_alerted_patients(alerts: DataFrame, as_of=None, days: int = 30, n: int =
     Ties are broken by patient_id ascending with null first, so the cut at
     the n-th place is deterministic.
     """
-    recent = alerts.where(F.col("timestamp") >= instant_cutoff(as_of, days=days)).select("_id", "patient_id")
+    recent = alerts.where(on_or_after(alerts, instant_cutoff(as_of, days=days))).select("_id", "patient_id")
     return (
         recent.distinct()
         .groupBy("patient_id")

@@ -43,6 +43,17 @@ def write_readings_by_date(healthrecord: DataFrame, path: str) -> None:
     arranged.write.mode("overwrite").partitionBy("reading_date").parquet(path)
 
 
+def write_collection_by_date(documents: DataFrame, path: str) -> None:
+    """Save parsed documents (one row per ``_id``) in one folder per UTC date of their timestamp.
+
+    The partition column is ``doc_date``. Parsing the JSON text once and
+    querying this table lets the look-back analyses skip every date folder
+    before their cutoff instead of parsing the whole collection each time.
+    """
+    dated = documents.withColumn("doc_date", F.to_date("timestamp"))
+    dated.hint("rebalance", "doc_date").write.mode("overwrite").partitionBy("doc_date").parquet(path)
+
+
 def read_readings_by_date(spark: SparkSession, path: str) -> DataFrame:
     """Read a table written by ``write_readings_by_date``; a filter on reading_date prunes folders."""
     return spark.read.option("basePath", path).parquet(path)

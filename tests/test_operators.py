@@ -427,3 +427,24 @@ def test_json_lines_reader_keeps_presence(spark):
     expected = read_collection(collection(spark, items), "audit_logs")[0]
     assert sorted(map(tuple, loaded.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
     assert {r["_id"]: r["has_user_id"] for r in loaded.collect()} == {oid(1): True, oid(2): False}
+
+
+def test_look_backs_prune_date_folders_of_stored_documents(spark, data_root):
+    from carelytics import jobs
+    from carelytics.plans import document_alerts, document_vitals
+    from carelytics.sources.documents import documents
+    from carelytics.sources.tables import CareData
+    from tests.helpers import same_rows
+
+    path = os.path.join(data_root, "sf0.01")
+    stored = jobs.store_documents_by_date(spark, path, tempfile.mkdtemp(prefix="docs-by-date-"))
+    raw = CareData(spark, path)
+    as_of = "2026-05-20T12:00:00Z"
+    on_store = document_alerts.recent_alert_summary(stored["alerts"], as_of=as_of)
+    on_raw = document_alerts.recent_alert_summary(documents(raw.alerts, "alerts"), as_of=as_of)
+    assert same_rows(on_store.collect(), on_raw.collect())[0]
+    plan = on_store._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(doc_date" in plan and "doc_date#" in plan
+    hist_store = document_vitals.systolic_histogram(stored["sensor_readings"], as_of=as_of)
+    hist_raw = document_vitals.systolic_histogram(documents(raw.sensor_readings, "sensor_readings"), as_of=as_of)
+    assert hist_store.collect() == hist_raw.collect()
