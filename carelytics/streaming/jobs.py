@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from carelytics.operators.loading import latest_per_key
 from carelytics.plans.clinician import breaches, checked_value
 from carelytics.plans.common import device_owner
 from carelytics.plans.document_devices import LATEST_STATUS_COLUMNS
@@ -146,11 +147,8 @@ def hourly_heart_rate(raw: DataFrame, out_path: str, checkpoint: str) -> Streami
 def latest_device_status(raw: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
     """Newest status report per sensor; reports arriving out of order are placed by their timestamp."""
     docs = parse_documents(raw, "device_status").where(F.col("_valid"))
-    report = F.struct(*[F.col(c) for c in LATEST_STATUS_COLUMNS])
-    result = docs.groupBy(F.col("sensor_id").alias("_key")).agg(
-        F.max_by(report, F.struct("timestamp", "_id")).alias("r")
-    )
-    return _complete(result.select("r.*"), out_path, checkpoint, "latest_device_status")
+    result = latest_per_key(docs, "sensor_id", ["timestamp", "_id"], list(LATEST_STATUS_COLUMNS))
+    return _complete(result, out_path, checkpoint, "latest_device_status")
 
 
 def alert_type_counts(raw: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
