@@ -70,9 +70,8 @@ def parse_documents(
     else:
         # The key list is only needed to tell a bad value from bad JSON, and
         # only rows that failed some field reach it.
-        valid = F.when(F.col("_p").getField(_CORRUPT).isNull(), F.lit(True)).otherwise(
-            F.json_object_keys("doc").isNotNull()
-        )
+        clean = F.col("_p").isNotNull() & F.col("_p").getField(_CORRUPT).isNull()
+        valid = F.when(clean, F.lit(True)).otherwise(F.json_object_keys("doc").isNotNull())
     columns = [F.col("oid").alias("_id")]
     columns += [_field(F.col("_p"), n, t).alias(n) for n, t in _fields(collection, only)]
     columns += [

@@ -401,3 +401,14 @@ def test_strict_pressure_parsing_fails_the_histogram(spark):
     assert sum(r["count"] for r in document_vitals.systolic_histogram(docs, as_of=AS_OF_UTC).collect()) == 2
     with pytest.raises(PySparkException):
         document_vitals.systolic_histogram(docs, as_of=AS_OF_UTC, strict=True).collect()
+
+
+def test_non_object_documents_are_rejected(spark):
+    from carelytics.sources.documents import read_collection
+
+    # Made-up broken documents.
+    items = [(oid(1), ""), (oid(2), "null"), (oid(3), "[1, 2]"), (oid(4), '"text"'), doc(oid(5), sensor_id="A")]
+    for name in ("device_status", "sensor_readings"):
+        good, bad = read_collection(collection(spark, items), name)
+        assert [r["_id"] for r in good.collect()] == [oid(5)]
+        assert sorted(r["oid"] for r in bad.collect()) == [oid(1), oid(2), oid(3), oid(4)]
