@@ -683,7 +683,9 @@ def threshold_breach_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 def battery_drain_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Battery trend of every sensor, in percent per hour."""
     d = _data(spark, data_dir)
-    return trends.battery_drain_rates(_docs(d, "device_status", "sensor_id", "timestamp", "battery_level", "is_active"))
+    return trends.battery_drain_rates(
+        _docs(d, "device_status", "sensor_id", "timestamp", "battery_level", "is_active")
+    )
 
 
 def caregiver_shift_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

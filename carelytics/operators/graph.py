@@ -44,7 +44,10 @@ def bipartite_components(
         by_left = links.join(by_right, right).groupBy(left).agg(F.min("_via").alias("_via"))
         updated = (
             labels.join(by_left, left, "left")
-            .select(left, F.least(F.col("component"), F.coalesce(F.col("_via"), F.col("component"))).alias("component"))
+            .select(
+                left,
+                F.least(F.col("component"), F.coalesce(F.col("_via"), F.col("component"))).alias("component"),
+            )
             .checkpoint()
         )
         changed = updated.alias("n").join(labels.alias("o"), left).where(

@@ -122,10 +122,15 @@ def dataset_overview(name: str, tables: dict[str, DataFrame]) -> DataFrame:
     Sizes come from the files behind each table (``_metadata``), each file
     counted once. Tables must be file-based reads.
     """
-    counts = reduce(
-        lambda a, b: a.unionByName(b),
-        [t.select(F.lit(k).alias("_table"), F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size")) for k, t in tables.items()],
-    )
+    files = [
+        t.select(
+            F.lit(k).alias("_table"),
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_size").alias("size"),
+        )
+        for k, t in tables.items()
+    ]
+    counts = reduce(lambda a, b: a.unionByName(b), files)
     per_file = counts.groupBy("_table", "path").agg(F.count(F.lit(1)).alias("rows"), F.max("size").alias("size"))
     return per_file.agg(
         F.lit(name).alias("dataset_name"),

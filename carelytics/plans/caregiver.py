@@ -37,7 +37,9 @@ def caregiver_unread_alerts(
     mine = alert.where(
         (F.col("recipientcaregiverid") == F.lit(caregiver_id)) & (F.col("alertstatus") == F.lit(STATUS_UNREAD))
     ).select("alertid", "recordid", "alerttype", "timestamp", "location", "alertstatus")
-    readings = join_bounded(healthrecord.select("recordid", "deviceid"), mine.select("recordid"), "recordid", "left_semi")
+    readings = join_bounded(
+        healthrecord.select("recordid", "deviceid"), mine.select("recordid"), "recordid", "left_semi"
+    )
     traced = mine.join(readings, "recordid", "inner").join(
         device_owner(wearabledevice).select("deviceid", "patient_id"), "deviceid", "inner"
     )

@@ -44,7 +44,9 @@ def flag_rows(tables: dict[str, DataFrame], table: str) -> DataFrame:
         if fk.child != table or fk.parent not in tables:
             continue
         flag = f"_has_{fk.column}"
-        parents = tables[fk.parent].select(F.col(fk.parent_key).alias(fk.column)).distinct().withColumn(flag, F.lit(True))
+        parents = (
+            tables[fk.parent].select(F.col(fk.parent_key).alias(fk.column)).distinct().withColumn(flag, F.lit(True))
+        )
         distinct = distinct.join(parents, fk.column, "left")
         checks.append(F.when(F.col(fk.column).isNotNull() & F.col(flag).isNull(), F.lit(f"orphan:{fk.column}")))
     flagged = distinct.withColumn("rules", F.array_compact(F.array(*checks)))
@@ -117,7 +119,8 @@ def refresh_saved_results(
         remove_folder(spark, run_dir)
         raise
     result = spark.createDataFrame(counts, "query_name string, row_count bigint")
-    log = spark.createDataFrame([(run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], "run_id string, finished_at timestamp_ntz")
+    finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    log = spark.createDataFrame([(run_id, finished)], "run_id string, finished_at timestamp_ntz")
     log.write.mode("append").parquet(os.path.join(out_dir, RUN_LOG))
     return result
 
@@ -131,5 +134,6 @@ def remove_folder(spark: SparkSession, path: str) -> None:
 
 def latest_saved_result(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """The stored result of an analysis from the newest completed run."""
-    run = spark.read.parquet(os.path.join(out_dir, RUN_LOG)).orderBy(F.col("finished_at").desc(), F.col("run_id").desc()).first()
+    runs = spark.read.parquet(os.path.join(out_dir, RUN_LOG))
+    run = runs.orderBy(F.col("finished_at").desc(), F.col("run_id").desc()).first()
     return spark.read.parquet(os.path.join(out_dir, f"run={run['run_id']}", name))

@@ -119,7 +119,8 @@ def area_under_roc(scored: DataFrame, label: str = "label", score: str = "risk_s
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
     evaluator = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label, metricName="areaUnderROC")
-    return evaluator.evaluate(scored.select(F.col(score).cast("double").alias(score), F.col(label).cast("double").alias(label)))
+    columns = [F.col(score).cast("double").alias(score), F.col(label).cast("double").alias(label)]
+    return evaluator.evaluate(scored.select(*columns))
 
 
 VITAL_SIGNS = ("heart_rate", "spo2", "systolic")
@@ -137,7 +138,9 @@ def vital_anomaly_scores(sensor_readings: DataFrame, min_history: int = 5) -> Da
     """
     docs = (
         sensor_readings.where(F.col("patient_id").isNotNull())
-        .select("_id", "patient_id", "timestamp", "heart_rate", "spo2", systolic(F.col("blood_pressure")).alias("systolic"))
+        .select(
+            "_id", "patient_id", "timestamp", "heart_rate", "spo2", systolic(F.col("blood_pressure")).alias("systolic")
+        )
         .distinct()
     )
     stats = []
@@ -152,4 +155,6 @@ def vital_anomaly_scores(sensor_readings: DataFrame, min_history: int = 5) -> Da
     squares = sum((F.coalesce(z * z, F.lit(0.0)) for z in zs), F.lit(0.0))
     used = sum((F.when(z.isNotNull(), F.lit(1)).otherwise(F.lit(0)) for z in zs), F.lit(0))
     score = F.when(used > 0, F.sqrt(squares / used))
-    return scored.select("_id", "patient_id", "timestamp", "heart_rate", "spo2", "systolic", score.alias("anomaly_score"))
+    return scored.select(
+        "_id", "patient_id", "timestamp", "heart_rate", "spo2", "systolic", score.alias("anomaly_score")
+    )

@@ -109,7 +109,9 @@ def parse_block(lines: DataFrame, columns: list[str], schema: StructType) -> Dat
     )
 
 
-def load_copy_dump(spark: SparkSession, path: str, schemas: dict[str, StructType] | None = None) -> dict[str, DataFrame]:
+def load_copy_dump(
+    spark: SparkSession, path: str, schemas: dict[str, StructType] | None = None
+) -> dict[str, DataFrame]:
     """Typed tables of every known table found in the dump at ``path`` (a file or a folder of parts)."""
     schemas = schemas or RELATIONAL_SCHEMAS
     return {

@@ -129,7 +129,10 @@ def _duckdb_field(name: str, dtype) -> str:
         target = "INTEGER" if type_name == "int" else "BIGINT"
         return f"CASE WHEN json_type(doc, {path}) IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(doc->>{path} AS {target}) END"
     if type_name == "double":
-        return f"CASE WHEN json_type(doc, {path}) IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN TRY_CAST(doc->>{path} AS DOUBLE) END"
+        return (
+            f"CASE WHEN json_type(doc, {path}) IN ('UBIGINT', 'BIGINT', 'DOUBLE') "
+            f"THEN TRY_CAST(doc->>{path} AS DOUBLE) END"
+        )
     if type_name == "boolean":
         return f"CASE WHEN json_type(doc, {path}) = 'BOOLEAN' THEN (doc->>{path})::BOOLEAN END"
     if type_name == "timestamp":

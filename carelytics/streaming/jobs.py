@@ -176,7 +176,8 @@ def daily_audit_activity(raw: DataFrame, out_path: str, checkpoint: str) -> Stre
 
 def low_battery_counts(raw: DataFrame, out_path: str, checkpoint: str, battery_threshold: int = 20) -> StreamingQuery:
     """Active reports with battery under the threshold per sensor."""
-    docs = _valid_unique(raw, "device_status", F.col("is_active") & (F.col("battery_level") < F.lit(battery_threshold)))
+    low = F.col("is_active") & (F.col("battery_level") < F.lit(battery_threshold))
+    docs = _valid_unique(raw, "device_status", low)
     result = docs.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("low_battery_count"))
     return _complete(result, out_path, checkpoint, "low_battery_counts")
 
