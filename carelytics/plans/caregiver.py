@@ -20,7 +20,7 @@ def alerts_to_residents(alert: DataFrame, healthrecord: DataFrame, wearabledevic
     """
     traced = alert.join(healthrecord.select("recordid", "deviceid"), "recordid", "inner")
     traced = traced.join(device_owner(wearabledevice).select("deviceid", "patient_id"), "deviceid", "inner")
-    return traced.where(F.col("patient_id").isNotNull()).distinct()
+    return traced.where(F.col("patient_id").isNotNull()).select(*alert.columns, "patient_id").distinct()
 
 
 def caregiver_unread_alerts(

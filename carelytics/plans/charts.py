@@ -21,9 +21,7 @@ def heart_rate_heatmap(healthrecord: DataFrame, wearabledevice: DataFrame) -> Da
     rows = readings(
         healthrecord.select("recordid", "deviceid", "timestamp", "heartrate"), wearabledevice
     ).where(F.col("devicetype").isNotNull() & F.col("timestamp").isNotNull())
-    rows = rows.distinct().select(
-        "devicetype", F.hour("timestamp").alias("hour"), "heartrate"
-    )
+    rows = rows.select("recordid", "devicetype", F.hour("timestamp").alias("hour"), "heartrate").distinct()
     matrix = reshape.pivot_mean(rows, "devicetype", "hour", "heartrate", HOURS_OF_DAY)
     return matrix.select("devicetype", *[F.col(f"`{c}`").cast("double").alias(str(c)) for c in matrix.columns[1:]])
 
