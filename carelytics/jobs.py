@@ -711,3 +711,9 @@ def store_documents_by_date(spark: SparkSession, data_dir: str, out_dir: str) ->
         sinks.write_table(rejected, f"{base}_rejected")
         stored[name] = spark.read.parquet(base)
     return stored
+
+
+def vital_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each resident's daily heart rate and SpO2 against the trailing week."""
+    d = _data(spark, data_dir)
+    return trends.vital_trends(d.healthrecord, d.wearabledevice)

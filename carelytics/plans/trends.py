@@ -5,15 +5,18 @@
 - battery drain rates: how fast each sensor's battery falls, to plan
   replacements before devices go silent;
 - caregiver shift coverage: how many residents each shift and department
-  looks after.
+  looks after;
+- vital trends: each resident's daily heart rate and SpO2 against the
+  trailing week.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelytics.plans.clinician import THRESHOLD_PAIRS_SQL, threshold_pairs
+from carelytics.plans.common import readings
 from carelytics.sources.documents import READ_DEVICE_STATUS_SQL
 
 
@@ -113,3 +116,61 @@ FROM caregiver c LEFT JOIN patientcaregiverjunction j
   ON j.caregiverid = c.caregiverid AND j.is_active AND j.patientid IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+
+def vital_trends(healthrecord: DataFrame, wearabledevice: DataFrame, window_days: int = 7) -> DataFrame:
+    """Per resident and day: the day's mean heart rate and lowest SpO2 against the trailing week.
+
+    ``trend_heartrate`` is the mean heart rate over all readings of the
+    ``window_days`` dates ending on the day (weighted by readings, not by
+    days) and ``heartrate_change`` the day's mean minus it; ``trend_min_spo2``
+    is the lowest SpO2 over the same dates. Readings are counted once and
+    need a timestamp and an assigned resident. The trailing window runs over
+    one summary row per resident and date, so a resident with a third of all
+    readings still has only one row per day to order.
+    """
+    rows = readings(
+        healthrecord.where(F.col("timestamp").isNotNull()).select(
+            "recordid", "deviceid", "timestamp", "heartrate", "spo2"
+        ),
+        wearabledevice,
+    ).where(F.col("patient_id").isNotNull())
+    rows = rows.select(
+        "recordid", "patient_id", F.col("timestamp").cast("date").alias("day"), "heartrate", "spo2"
+    ).distinct()
+    daily = rows.groupBy("patient_id", "day").agg(
+        F.sum("heartrate").alias("_hr_sum"),
+        F.count("heartrate").alias("_hr_n"),
+        F.min("spo2").alias("min_spo2"),
+    )
+    trailing = Window.partitionBy("patient_id").orderBy(F.unix_date("day")).rangeBetween(-(window_days - 1), 0)
+    day_mean = F.try_divide(F.col("_hr_sum"), F.col("_hr_n"))
+    trend = F.try_divide(F.sum("_hr_sum").over(trailing), F.sum("_hr_n").over(trailing))
+    return daily.select(
+        "patient_id",
+        "day",
+        day_mean.alias("avg_heartrate"),
+        trend.alias("trend_heartrate"),
+        (day_mean - trend).alias("heartrate_change"),
+        "min_spo2",
+        F.min("min_spo2").over(trailing).alias("trend_min_spo2"),
+    )
+
+
+VITAL_TRENDS_SQL = """
+WITH r AS (SELECT DISTINCT h.recordid, h."timestamp"::DATE AS day, h.heartrate, h.spo2,
+                  d.assignedpatientid AS patient_id
+           FROM healthrecord h JOIN wearabledevice d ON h.deviceid = d.deviceid
+           WHERE h."timestamp" IS NOT NULL AND d.assignedpatientid IS NOT NULL),
+daily AS (SELECT patient_id, day, sum(heartrate) AS s, count(heartrate) AS n, min(spo2) AS min_spo2
+          FROM r GROUP BY 1, 2),
+w AS (SELECT patient_id, day, s / NULLIF(n, 0) AS avg_heartrate,
+             sum(s) OVER t / NULLIF(sum(n) OVER t, 0) AS trend_heartrate, min_spo2,
+             min(min_spo2) OVER t AS trend_min_spo2
+      FROM daily
+      WINDOW t AS (PARTITION BY patient_id ORDER BY day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW))
+SELECT patient_id, day, avg_heartrate, trend_heartrate, avg_heartrate - trend_heartrate AS heartrate_change,
+       min_spo2, trend_min_spo2
+FROM w
+"""

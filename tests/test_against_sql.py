@@ -79,6 +79,7 @@ CASES = {
     "threshold_breach_trends": (jobs.threshold_breach_trends, trends.THRESHOLD_BREACH_TRENDS_SQL),
     "battery_drain_rates": (jobs.battery_drain_rates, trends.BATTERY_DRAIN_RATES_SQL),
     "caregiver_shift_coverage": (jobs.caregiver_shift_coverage, trends.CAREGIVER_SHIFT_COVERAGE_SQL),
+    "vital_trends": (jobs.vital_trends, trends.VITAL_TRENDS_SQL),
 }
 
 # Larger jobs checked on the small scale only.
