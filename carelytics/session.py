@@ -62,3 +62,22 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
 def scratch_path(spark: SparkSession, name: str, fallback: str | None = None) -> str:
     """A fresh folder below the checkpoint root, unique to this call."""
     return os.path.join(checkpoint_root(spark, fallback), f"{name}-{uuid.uuid4().hex}")
+
+
+# Shuffle partition size adaptive execution aims for when it merges partitions.
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """Start shuffles with enough partitions for ``input_bytes`` of input, and return the count.
+
+    Adaptive execution can merge small shuffle partitions but never splits a
+    large one outside joins, so the initial count has to be large enough for
+    the biggest shuffle: about one partition per ``target_bytes`` of input,
+    and never fewer than the session's cores. Partitions then fit executor
+    memory without spilling, and small shuffles are merged back at run time.
+    """
+    partitions = max(spark.sparkContext.defaultParallelism, -(-int(input_bytes) // int(target_bytes)))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(partitions))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(int(target_bytes)))
+    return partitions

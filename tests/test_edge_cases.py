@@ -412,3 +412,18 @@ def test_non_object_documents_are_rejected(spark):
         good, bad = read_collection(collection(spark, items), name)
         assert [r["_id"] for r in good.collect()] == [oid(5)]
         assert sorted(r["oid"] for r in bad.collect()) == [oid(1), oid(2), oid(3), oid(4)]
+
+
+def test_size_shuffles_scales_with_input(spark):
+    from carelytics.session import size_shuffles
+
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    try:
+        assert size_shuffles(spark, 10) == spark.sparkContext.defaultParallelism
+        assert size_shuffles(spark, 100 * 1024**4) == 819_200
+    finally:
+        if before is None:
+            spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+        else:
+            spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", before)
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
