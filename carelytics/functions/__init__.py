@@ -1,0 +1 @@
+"""Column expressions and time cutoffs shared by the analyses."""

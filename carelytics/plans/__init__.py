@@ -1,0 +1 @@
+"""The analyses, as functions from DataFrames to a DataFrame, grouped by who uses them."""
