@@ -74,3 +74,21 @@ def test_latest_status_aggregates_partially(spark, small):
 def test_sessions_sort_buckets_not_events(spark, small):
     plan = optimized_plan(jobs.audit_user_sessions(spark, small))
     assert "partial_min" in plan
+
+
+def test_bounded_join_broadcasts_only_within_the_limit(spark):
+    from pyspark.sql import functions as F
+
+    from carelytics.operators.joins import join_bounded
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(1000).withColumn("k", F.col("id") % 10)
+        small = spark.range(10).withColumnRenamed("id", "k")
+        within = join_bounded(big, small, "k", max_rows=10)
+        beyond = join_bounded(big, small, "k", max_rows=5)
+        assert "BroadcastHashJoin" in optimized_plan(within)
+        assert "BroadcastHashJoin" not in optimized_plan(beyond)
+        assert within.count() == beyond.count() == 1000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
