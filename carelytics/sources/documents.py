@@ -84,7 +84,7 @@ def parse_documents(
 
 
 def documents(raw: DataFrame, collection: str, only: list[str] | None = None) -> DataFrame:
-    """Valid parsed documents, copies still present; drop them by ``_id`` after filtering."""
+    """Valid parsed documents, copies still present; remove them after filtering and projecting."""
     return parse_documents(raw, collection, only=only).where(F.col("_valid")).drop("_valid")
 
 
