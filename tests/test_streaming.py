@@ -78,3 +78,20 @@ def test_live_latest_status_places_late_reports_by_time(spark):
     expected = latest_device_status(documents(collection(spark, newer + late + tie), "device_status"))
     got = spark.read.parquet(out).collect()
     assert same_rows(got, expected.collect())[0] and got[0]["battery_level"] == 40
+
+
+
+def test_copies_far_apart_in_upload_time_count_once(spark):
+    live.configure_streaming(spark)
+    landing, out, ckpt = (tempfile.mkdtemp(prefix=f"live-{n}-") for n in ("in", "out", "ckpt"))
+    day = 86_400
+    start = 1_772_323_200
+    first = doc(oid(1, start), alert_type="跌倒", timestamp=T0)
+    later = doc(oid(2, start + 50 * day), alert_type="跌倒", timestamp=T0)
+    batches = [[later], [first], [later, doc(oid(3, start + 51 * day), alert_type="心率", timestamp=T0)], [first]]
+    _land(spark, landing, batches[:2])
+    live.run_to_end([live.alert_type_counts(live.raw_document_stream(spark, landing, 1), out, ckpt)])
+    _land(spark, landing, batches[2:])
+    live.run_to_end([live.alert_type_counts(live.raw_document_stream(spark, landing, 1), out, ckpt)])
+    counts = {r["alert_type"]: r["count"] for r in spark.read.parquet(out).collect()}
+    assert counts == {"跌倒": 2, "心率": 1}
