@@ -50,6 +50,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.as_of:
         spark.conf.set("carelytics.as_of", args.as_of)
     result = getattr(jobs, args.job)(spark, args.data_dir)
+    if isinstance(result, dict):
+        for name, table in result.items():
+            print(f"{name}: {table.count()} rows")
+        return 0
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

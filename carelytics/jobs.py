@@ -694,7 +694,9 @@ def caregiver_shift_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.caregiver_shift_coverage(d.caregiver, d.patientcaregiverjunction)
 
 
-def store_documents_by_date(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
+def store_documents_by_date(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> dict[str, DataFrame]:
     """Parse each collection once and store it typed, by UTC date, under ``out_dir/<collection>``.
 
     The analyses accept these tables in place of the raw collections; their
@@ -703,6 +705,7 @@ def store_documents_by_date(spark: SparkSession, data_dir: str, out_dir: str) ->
     tables read back.
     """
     d = _data(spark, data_dir)
+    out_dir = out_dir or scratch_path(spark, "documents-by-date")
     stored = {}
     for name in COLLECTIONS:
         docs, rejected = read_collection(d.table(name), name)
