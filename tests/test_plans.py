@@ -92,3 +92,17 @@ def test_bounded_join_broadcasts_only_within_the_limit(spark):
         assert within.count() == beyond.count() == 1000
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_command_line_lists_and_runs_jobs(spark, data_root, capsys):
+    import tempfile
+
+    from carelytics.__main__ import job_names, main
+
+    names = job_names()
+    assert "staff_threshold_breaches" in names and "load_copy_dump" not in names
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "bands")
+    assert main(["fleet_battery_bands", os.path.join(data_root, "sf0.001"), "--output", out]) == 0
+    assert spark.read.parquet(out).count() == 5
+    assert main(["--list"]) == 0
+    assert "fleet_battery_bands" in capsys.readouterr().out
