@@ -1,8 +1,9 @@
 """Every analysis whose result SQL can state, compared with that SQL run by DuckDB.
 
 Runs on the small scale, the medium scale and the deliberately odd copy of
-the tables (nulls, repeated rows and keys). Row order is checked separately
-in the edge-case tests.
+the tables (nulls, repeated rows and keys). Rows are compared as multisets;
+for the analyses whose row order is part of the answer, the order is
+compared with the SQL's ORDER BY as well.
 """
 
 from __future__ import annotations
