@@ -1,0 +1,19 @@
+"""Intermediate tables in the session's shared checkpoint folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from carelytics.session import scratch_path
+
+
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once and read it back.
+
+    Later steps start from the files, so a lost executor costs little, and
+    Spark knows the table's true size when it chooses between broadcasting it
+    and splitting a hot key's rows.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
