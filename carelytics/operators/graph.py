@@ -1,14 +1,11 @@
-"""Connected components of a bipartite graph by iterative minimum-label propagation.
-
-Each round is two grouped minimums over the edge list: every right-hand node
-(a caregiver) takes the smallest label among its left-hand neighbours
-(residents), then every resident takes the smallest label among its
-caregivers. Labels only decrease, so the rounds stop when none changes; the
-number of rounds grows with the longest chain of shared caregivers, not with
-the data size. Grouped minimums aggregate map-side, so a caregiver linked to
-a third of all residents is reduced before it is shuffled. Labels are
-checkpointed every round to keep the plan short and to survive lost
-executors.
+"""Connected components of a graph given as a table of links.
+
+Two steps alternate until nothing changes: every node links its larger
+neighbours to the smallest node it knows, then its smaller ones. Each step
+shortens long paths by a constant factor, so the number of rounds grows with
+the logarithm of the longest chain. Neighbours are never gathered: the
+smallest one is a grouped minimum, which aggregates before the shuffle, so a
+node linked to a third of all others is no burden to one task.
 """
 
 from __future__ import annotations
@@ -16,44 +13,60 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelytics.session import checkpoint_root
+from carelytics.session import checkpoint_root, store
+
+
+def _signature(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first())
+
+
+def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
+    """``node, component`` for every node with a link to another: the smallest node it is connected with.
+
+    ``left`` and ``right`` are columns of one orderable type. Links with a
+    null side, links of a node to itself and repeated links do not matter.
+    """
+    checkpoint_root(links.sparkSession)
+    high, low = F.greatest(left, right), F.least(left, right)
+    known = links.where(F.col(left) != F.col(right)).select(high.alias("high"), low.alias("low")).distinct().checkpoint()
+    before, now = None, _signature(known)
+    while now != before:
+        both = known.unionByName(known.select(F.col("low").alias("high"), F.col("high").alias("low")))
+        # Written as a table, so that the join can split the rows of a node with very many links.
+        nearest = store(both.groupBy("high").agg(F.min("low").alias("low")), "nearest").select(
+            F.col("high").alias("centre"), F.least("high", "low").alias("nearest")
+        )
+        larger = both.join(nearest, F.col("high") == F.col("centre")).where("low > centre")
+        known = larger.select(F.col("low").alias("high"), F.col("nearest").alias("low")).distinct().checkpoint()
+        nearest = store(known.groupBy("high").agg(F.min("low").alias("nearest")), "nearest").withColumnRenamed(
+            "high", "centre"
+        )
+        smaller = known.join(nearest, F.col("high") == F.col("centre")).where("low <> nearest")
+        known = (
+            smaller.select(F.col("low").alias("high"), F.col("nearest").alias("low"))
+            .unionByName(nearest.select(F.col("centre").alias("high"), F.col("nearest").alias("low")))
+            .distinct()
+            .checkpoint()
+        )
+        before, now = now, _signature(known)
+    roots = known.select("low").distinct()
+    return known.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(
+        roots.select(F.col("low").alias("node"), F.col("low").alias("component"))
+    )
 
 
-def bipartite_components(
-    nodes: DataFrame,
-    edges: DataFrame,
-    left: str,
-    right: str,
-    max_rounds: int = 100,
-    checkpoint_dir: str | None = None,
-) -> DataFrame:
-    """Smallest ``left`` id in each node's component.
+def bipartite_components(nodes: DataFrame, edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Smallest ``left`` id each node is connected with through shared ``right`` values.
 
     ``nodes`` has the column ``left`` (every node, linked or not); ``edges``
     has ``left`` and ``right``. Returns ``left, component`` for each distinct
     node of ``nodes`` and of the edges.
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark, checkpoint_dir)
     links = edges.where(F.col(left).isNotNull() & F.col(right).isNotNull()).select(left, right).distinct()
-    links = links.checkpoint()
+    # Nodes that share a right-hand value are all linked to the smallest of them.
+    first = store(links.groupBy(right).agg(F.min(left).alias("_first")), "first-of-each")
+    found = connected_components(links.join(first, right), left, "_first")
     everyone = nodes.select(left).unionByName(links.select(left)).where(F.col(left).isNotNull()).distinct()
-    labels = everyone.select(left, F.col(left).alias("component")).checkpoint()
-    for _ in range(max_rounds):
-        by_right = links.join(labels, left).groupBy(right).agg(F.min("component").alias("_via"))
-        by_left = links.join(by_right, right).groupBy(left).agg(F.min("_via").alias("_via"))
-        updated = (
-            labels.join(by_left, left, "left")
-            .select(
-                left,
-                F.least(F.col("component"), F.coalesce(F.col("_via"), F.col("component"))).alias("component"),
-            )
-            .checkpoint()
-        )
-        changed = updated.alias("n").join(labels.alias("o"), left).where(
-            F.col("n.component") != F.col("o.component")
-        )
-        labels = updated
-        if changed.limit(1).count() == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    return everyone.join(found, F.col(left) == F.col("node"), "left").select(
+        left, F.coalesce("component", left).alias("component")
+    )

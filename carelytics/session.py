@@ -16,7 +16,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -64,6 +64,18 @@ def scratch_path(spark: SparkSession, name: str, fallback: str | None = None) ->
     return os.path.join(checkpoint_root(spark, fallback), f"{name}-{uuid.uuid4().hex}")
 
 
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once below the checkpoint root and read it back.
+
+    Later steps start from the files, so a lost executor costs little, and
+    Spark knows the table's true size when it chooses between broadcasting it
+    and splitting a hot key's rows.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Shuffle partition size adaptive execution aims for when it merges partitions.
 TARGET_PARTITION_BYTES = 128 * 1024 * 1024
 
