@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelytics.llm import packing, quality_rules, sharding, token_counts, warc
+from carelytics.llm import decontamination, neardup, packing, quality_rules, sharding, token_counts, warc
 from carelytics.session import scratch_path
 
 
@@ -55,3 +55,13 @@ def count_document_tokens(spark: SparkSession, folder: str, limit: int = 1024) -
 def pack_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 4,096 tokens."""
     return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_path("word_bpe_49k.json"))
+
+
+def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of similar documents that each document belongs to, and whether it is the one kept."""
+    return neardup.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document stands in the benchmark, and whether that contaminates it."""
+    return decontamination.find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelytics.llm.tables import store
+from carelytics.session import store
 from carelytics.llm.text import IS_WORD_BYTE, Words, gram_hashes, mix64, slices
 
 REPEAT_WINDOW = 8
