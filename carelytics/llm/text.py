@@ -26,6 +26,9 @@ _GRAM_BASE = np.uint64(0xD6E8FEB86659FD93)
 IS_WORD_BYTE = np.ones(256, dtype=bool)
 IS_WORD_BYTE[[0x20, *range(0x09, 0x0E)]] = False
 
+# ASCII letters and digits, and every character beyond ASCII.
+IS_ALPHANUMERIC = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
+
 _powers = np.ones(1, dtype=np.uint64)
 _inverse_powers = np.ones(1, dtype=np.uint64)
 
@@ -64,11 +67,12 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
 class Words:
     """Words of a column of texts: hash, first and past-the-end byte, and the row each word is in.
 
-    A word is a run of characters other than ASCII white space. With
-    ``fold_case``, A-Z count as a-z in the hashes. Null texts have no words.
+    A word is a run of the bytes that ``inside`` marks, by default all but
+    ASCII white space. With ``fold_case``, A-Z count as a-z in the hashes.
+    Null texts have no words.
     """
 
-    def __init__(self, column: pa.Array, fold_case: bool = True):
+    def __init__(self, column: pa.Array, fold_case: bool = True, inside: np.ndarray = IS_WORD_BYTE):
         column = pc.fill_null(column, "")
         lengths = pc.binary_length(column).to_numpy(zero_copy_only=False).astype(np.int64)
         self.rows = len(column)
@@ -76,9 +80,9 @@ class Words:
         self.data = data = np.frombuffer(joined[0].as_buffer() or b"", dtype=np.uint8)
         self.text_starts = np.cumsum(lengths + 1) - lengths - 1
         self.text_lengths = lengths
-        inside = np.zeros(len(data) + 2, dtype=np.int8)
-        inside[1:-1] = IS_WORD_BYTE[data]
-        edges = np.diff(inside)
+        flags = np.zeros(len(data) + 2, dtype=np.int8)
+        flags[1:-1] = inside[data]
+        edges = np.diff(flags)
         self.starts = np.flatnonzero(edges == 1)
         self.ends = np.flatnonzero(edges == -1)
         self.row = np.searchsorted(self.text_starts, self.starts, side="right") - 1
