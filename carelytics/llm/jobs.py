@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelytics.llm import decontamination, neardup, packing, quality_rules, sharding, token_counts, warc
+from carelytics.llm import decontamination, linededup, neardup, packing, quality_model, quality_rules, samples
+from carelytics.llm import sharding, token_counts, toxicity, warc
 from carelytics.session import scratch_path
 
 
@@ -65,3 +66,43 @@ def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document stands in the benchmark, and whether that contaminates it."""
     return decontamination.find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def _bucket(buckets: int) -> F.Column:
+    """Fixed split of the labelled documents by id; one bucket is held out of training."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % F.lit(buckets)
+
+
+def score_document_quality(spark: SparkSession, folder: str, per_class: int = 3000) -> DataFrame:
+    """Quality score of every document, from up to ``per_class`` labelled documents of each class."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = F.coalesce(_bucket(4) == 2, F.lit(False))
+    sample = samples.labelled_sample(docs, labels.where(~held_out), "quality", per_class)
+    scores = quality_model.score_quality(docs, quality_model.fit(docs, sample))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str, per_class: int = 1500) -> toxicity.ToxicityModel:
+    """The toxicity model of a data folder, from up to ``per_class`` labelled documents of each class."""
+    labels = read_table(spark, folder, "labels").where(_bucket(5) != 0)
+    return toxicity.fit(samples.labelled_sample(docs, labels, "toxic", per_class))
+
+
+def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document and the byte spans of its toxic words."""
+    docs = read_table(spark, folder, "documents")
+    scores = toxicity.score_toxicity(docs, toxicity_model(spark, docs, folder))
+    held_out = F.coalesce(_bucket(5) == 0, F.lit(False))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
+
+
+def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the lines that earlier ones hold, and where those came from."""
+    left = linededup.drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return left.select(
+        "doc_id",
+        "lines_dropped",
+        "copied_from",
+        F.octet_length(F.coalesce("text", F.lit(""))).cast("bigint").alias("bytes_left"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+    )
