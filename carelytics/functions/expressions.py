@@ -38,15 +38,25 @@ def battery_band(level: Column) -> Column:
     return expr.otherwise(F.lit(LOW_BATTERY_LABEL))
 
 
+# An optionally signed whole number between any Unicode white space.
+_WHOLE_NUMBER = r"(?U)^\s*([+-]?[0-9]+)\s*$"
+
+
+def has_systolic(pressure: Column) -> Column:
+    """True when the text before the first '/' is a whole number, however large."""
+    return F.split_part(pressure, F.lit("/"), F.lit(1)).rlike(_WHOLE_NUMBER)
+
+
 def systolic(pressure: Column) -> Column:
     """Systolic value of a ``systolic/diastolic`` text, or null.
 
     The text before the first '/' (all of it when there is none), with
-    surrounding spaces removed, must be an optionally signed integer of ASCII
-    digits; anything else (decimals, letters, full-width digits, empty) is null.
+    surrounding white space removed, must be an optionally signed integer of
+    ASCII digits; anything else (decimals, letters, full-width digits, empty)
+    is null, and so is a number too large for an integer.
     """
-    head = F.trim(F.split_part(pressure, F.lit("/"), F.lit(1)))
-    return F.when(head.rlike(r"^[+-]?[0-9]+$"), head.try_cast("int"))
+    head = F.split_part(pressure, F.lit("/"), F.lit(1))
+    return F.regexp_extract(head, _WHOLE_NUMBER, 1).try_cast("int")
 
 
 def systolic_strict(pressure: Column) -> Column:

@@ -28,9 +28,11 @@ def approx_daily_unique_users(audit_logs: DataFrame) -> DataFrame:
         .select("_id", "timestamp", "user_id")
         .distinct()
     )
+    # The sketch ignores empty texts, so every user gets a prefix.
+    user = F.concat(F.lit("u"), F.col("user_id"))
     return docs.groupBy(F.to_date("timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("total_actions"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", HLL_LG_CONFIG_K)).alias("approx_users"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(user, HLL_LG_CONFIG_K)).alias("approx_users"),
     )
 
 

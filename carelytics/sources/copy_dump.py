@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from carelytics.schemas import RELATIONAL_SCHEMAS
+from carelytics.session import store
 
 HEADER_PATTERN = r"^COPY\s+(?:([A-Za-z_][\w]*)\.)?([A-Za-z_][\w]*)\s*\((.*)\)\s+FROM\s+stdin;\s*$"
 END_OF_DATA = "\\."
@@ -68,9 +69,11 @@ def _typed(value: Column, dtype) -> Column:
 def copy_blocks(spark: SparkSession, path: str) -> dict[str, tuple[list[str], DataFrame]]:
     """Raw lines of each COPY block: ``{table: (columns, lines)}``.
 
-    Fails when a block has no end line or a table appears twice.
+    Fails when a block has no end line or a table appears twice. The lines are
+    stored with their positions first: how Spark splits the dump can change
+    from one pass to the next, and a line's position with it.
     """
-    lines = _positioned_lines(spark, path)
+    lines = store(_positioned_lines(spark, path), "dump-lines")
     markers = (
         lines.where(
             (F.col("line").rlike(HEADER_PATTERN) & ~F.col("line").contains("\t"))

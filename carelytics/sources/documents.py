@@ -38,10 +38,20 @@ def _json_schema(collection: str, only: list[str] | None = None) -> StructType:
     return StructType(fields)
 
 
+# How numbers, booleans, objects and arrays look once they are read as text.
+_NOT_QUOTED = r"^(-?[0-9]+([.][0-9]+)?([eE][-+]?[0-9]+)?|true|false|[{\[].*)$"
+
+
 def _field(parsed: Column, name: str, dtype) -> Column:
     value = parsed.getField(name)
     if isinstance(dtype, TimestampType):
-        return value.getField("$date").try_cast("timestamp")
+        # Without its dashes the text is a number, not an instant.
+        instant = value.getField("$date")
+        return F.when(instant.contains("-"), instant.try_cast("timestamp"))
+    if isinstance(dtype, StringType):
+        # from_json turns any value into text; only texts that could be another type need a closer look.
+        kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json("doc"), f"$.{name}", "variant"))
+        return F.when(value.rlike(f"(?s){_NOT_QUOTED}"), F.when(kind == "STRING", value)).otherwise(value)
     return value
 
 
@@ -56,7 +66,9 @@ def parse_documents(
     ``only`` restricts parsing to the named fields (and their flags).
     """
     parsed = F.from_json(
-        F.col("doc"), _json_schema(collection, only), {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}
+        F.col("doc"),
+        _json_schema(collection, only),
+        {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", "allowNonNumericNumbers": "false"},
     )
     flags = [k for k in PRESENCE_FLAGS[collection] if only is None or k in only]
     staged = raw.select(
