@@ -40,8 +40,7 @@ def label_tokens(words: Words, features: np.ndarray, toxic: np.ndarray, min_docu
     texts without a chosen one, texts of the other class counting strongly
     against it, until none explains ``min_documents`` more.
     """
-    rows = np.tile(words.row, len(features)).astype(np.int64)
-    pairs = np.unique(rows * FEATURES + features.ravel())
+    pairs = np.concatenate([np.unique(words.row * FEATURES + kind) for kind in features])
     row, feature = pairs // FEATURES, pairs % FEATURES
     against = 20 * np.bincount(feature[~toxic[row]], minlength=FEATURES)
     row, feature = row[toxic[row]], feature[toxic[row]]
@@ -136,20 +135,23 @@ def fit(table: pa.Table, rounds: int = 40, rate: float = 0.5, penalty: float = 1
     follows = np.flatnonzero(words.row[1:] == words.row[:-1]) + 1
     state = labels.astype(np.int64)
     seen_moves = np.bincount(2 * state[follows - 1] + state[follows], minlength=4).reshape(2, 2)
-    flat, toxic = features.ravel(), max(1, int(labels.sum()))
+    toxic = max(1, int(labels.sum()))
     weight_sum, bias_sum, move_sum = np.full(FEATURES, 1e-8), 1e-8, np.full((2, 2), 1e-8)
     for _ in range(rounds):
         own, before, following = model.odds(words, features)
         chance = 1 / (1 + 1 / np.maximum(before * following, 1e-300))
         error = (labels - chance) / toxic
-        slope = np.bincount(flat, np.tile(error, len(features)), FEATURES) - penalty * model.weights
+        slope = sum(np.bincount(kind, error, FEATURES) for kind in features) - penalty * model.weights
         weight_sum += slope**2
         model.weights += (rate * slope / np.sqrt(weight_sum)).astype(np.float32)
         bias_sum += error.sum() ** 2
         model.bias += rate * error.sum() / np.sqrt(bias_sum)
         ahead = own[follows] * following[follows]
-        joint = np.exp(model.moves)[:, :, None] * np.stack([np.ones(len(follows)), before[follows - 1]])[:, None] * np.stack([np.ones(len(follows)), ahead])
-        move_slope = (seen_moves - (joint / joint.sum(axis=(0, 1))).sum(axis=2)) / toxic
+        (cc, ct), (tc, tt) = np.exp(model.moves)
+        behind = before[follows - 1]
+        total = cc + ct * ahead + behind * (tc + tt * ahead)
+        expected = [[(cc / total).sum(), (ct * ahead / total).sum()], [(tc * behind / total).sum(), (tt * behind * ahead / total).sum()]]
+        move_slope = (seen_moves - np.array(expected)) / toxic
         move_sum += move_slope**2
         model.moves = model.moves + 0.2 * rate * move_slope / np.sqrt(move_sum)
     return model
