@@ -54,6 +54,11 @@ def _spans(words: Column, size: int) -> Column:
     return _runs(words, size, lambda i: F.struct(i.alias("start"), F.array_join(F.slice(words, i + 1, size), " ").alias("span")))
 
 
+def _whole_marks(words: Column, size: int) -> Column:
+    """Hash of every run of ``size`` words, as of a benchmark item of that many."""
+    return _runs(words, size, lambda i: F.xxhash64(F.lit(size), F.array_join(F.slice(words, i + 1, size), " ")))
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -95,8 +100,7 @@ def find_contamination(
     parsed = with_fingerprints(parsed, "own")
     own_marks = F.col("own")
     for n in short:
-        shorter = _runs(F.col("words"), n, lambda i, n=n: F.xxhash64(F.lit(n), F.array_join(F.slice("words", i + 1, n), " ")))
-        own_marks = F.concat(own_marks, F.array_distinct(shorter))
+        own_marks = F.concat(own_marks, F.array_distinct(_whole_marks(F.col("words"), n)))
     marked = store(parsed.select("doc_id", "digest", F.size("words").alias("n_words"), own_marks.alias("marks")), "marks")
     suspects = store(
         marked.select("doc_id", "digest", F.explode("marks").alias("mark"))
