@@ -33,7 +33,7 @@ def token_features(words: Words) -> np.ndarray:
     return found
 
 
-def label_tokens(words: Words, features: np.ndarray, toxic: np.ndarray, min_documents: int = 2) -> np.ndarray:
+def label_tokens(words: _Tokens, features: np.ndarray, toxic: np.ndarray, min_documents: int = 2) -> np.ndarray:
     """Which tokens make the toxic texts toxic.
 
     Features are taken one by one, each time the one that occurs in most toxic
@@ -97,7 +97,7 @@ class ToxicityModel:
     start: float = 0.0
     moves: np.ndarray = None
 
-    def odds(self, words: Words, features: np.ndarray) -> tuple[np.ndarray, ...]:
+    def odds(self, words: Words | _Tokens, features: np.ndarray) -> tuple[np.ndarray, ...]:
         """Odds of toxic over clean for every token: by the token, by what precedes it, and by what follows."""
         own = np.exp(np.clip(self.bias + self.weights[features].sum(axis=0, dtype=np.float64), -30, 30))
         (cc, ct), (tc, tt) = np.exp(self.moves)
@@ -122,15 +122,41 @@ class ToxicityModel:
         return 1 / (1 + 1 / np.maximum(before * following, 1e-300))
 
 
+@dataclass
+class _Tokens:
+    """Which text each token is in, as Words has it, without the texts."""
+
+    row: np.ndarray
+    counts: np.ndarray
+
+    @property
+    def rows(self) -> int:
+        return len(self.counts)
+
+    @property
+    def firsts(self) -> np.ndarray:
+        return np.cumsum(self.counts) - self.counts
+
+
+def _training_tokens(table: pa.Table) -> tuple[_Tokens, np.ndarray]:
+    """Tokens and features of all texts, read slice by slice so that hashing them takes little memory."""
+    batch = pa.record_batch({"text": table.column("text").combine_chunks()})
+    read = []
+    for part in slices(batch, "text"):
+        words = Words(part.column("text"), inside=IS_ALPHANUMERIC)
+        read.append((words.counts, token_features(words)))
+    counts = np.concatenate([c for c, _ in read])
+    return _Tokens(np.repeat(np.arange(len(counts)), counts), counts), np.concatenate([f for _, f in read], axis=1)
+
+
 def fit(table: pa.Table, rounds: int = 40, rate: float = 0.5, penalty: float = 1e-6) -> ToxicityModel:
     """A model from the columns ``text`` and ``label`` (1: toxic), by gradient ascent on the token labels' likelihood."""
     model = ToxicityModel(np.zeros(FEATURES, dtype=np.float32), moves=np.zeros((2, 2)))
     if not table.num_rows:
         return model
-    words = Words(table.column("text").combine_chunks(), inside=IS_ALPHANUMERIC)
-    if not len(words.starts):
+    words, features = _training_tokens(table)
+    if not len(words.row):
         return model
-    features = token_features(words)
     labels = label_tokens(words, features, table.column("label").to_numpy() == 1)
     follows = np.flatnonzero(words.row[1:] == words.row[:-1]) + 1
     state = labels.astype(np.int64)
