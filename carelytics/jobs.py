@@ -3,13 +3,16 @@
 Every job reads the tables it needs from ``data_dir`` (one Parquet table per
 name, see ``sources.tables``), applies the session settings of
 ``carelytics.session`` and returns the analysis as a lazy DataFrame, with the
-saved dashboard's default parameters. The reporting instant is the
+saved dashboard's parameters as defaults. The reporting instant is the
 ``carelytics.as_of`` session setting when present, else
 ``functions.time.DEFAULT_AS_OF``.
 """
 
 from __future__ import annotations
 
+import functools
+import inspect
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +21,7 @@ from carelytics.operators import integrity
 from carelytics.operators import loading as loading_ops
 from carelytics.plans import activity, administrator, bulk, caregiver, charts, clinician, document_alerts
 from carelytics.plans import document_audit, document_devices, document_vitals, loading, models, resident, sketches
-from carelytics.plans import trends
+from carelytics.plans import punctuality, trends, wearers
 from carelytics.schemas import COLLECTIONS
 from carelytics.session import configure, scratch_path
 from carelytics.sources import copy_dump, export, sinks
@@ -45,84 +48,84 @@ def _docs(d: CareData, name: str, *fields: str) -> DataFrame:
 # --- resident -------------------------------------------------------------
 
 
-def patient_recent_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resident 1's newest twenty readings over all their devices."""
+def patient_recent_vitals(spark: SparkSession, data_dir: str, patient_id: int = 1) -> DataFrame:
+    """A resident's newest twenty readings over all their devices."""
     d = _data(spark, data_dir)
-    return resident.patient_recent_vitals(d.healthrecord, d.wearabledevice, patient_id=1, n=20)
+    return resident.patient_recent_vitals(d.healthrecord, d.wearabledevice, patient_id=patient_id, n=20)
 
 
-def patient_alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All alerts on resident 1's readings, newest first, with the recipient's name."""
+def patient_alert_history(spark: SparkSession, data_dir: str, patient_id: int = 1) -> DataFrame:
+    """All alerts on a resident's readings, newest first, with the recipient's name."""
     d = _data(spark, data_dir)
     return resident.patient_alert_history(
         d.alert,
         d.healthrecord,
         d.wearabledevice,
         d.caregiver,
-        patient_id=1,
+        patient_id=patient_id,
     )
 
 
-def patient_battery_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resident 1's active devices per battery band."""
+def patient_battery_bands(spark: SparkSession, data_dir: str, patient_id: int = 1) -> DataFrame:
+    """A resident's active devices per battery band."""
     d = _data(spark, data_dir)
-    return resident.patient_battery_bands(d.wearabledevice, patient_id=1)
+    return resident.patient_battery_bands(d.wearabledevice, patient_id=patient_id)
 
 
 # --- caregiver ------------------------------------------------------------
 
 
-def caregiver_unread_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unread alerts sent to caregiver 1 that trace to a resident, newest first."""
+def caregiver_unread_alerts(spark: SparkSession, data_dir: str, caregiver_id: int = 1) -> DataFrame:
+    """Unread alerts sent to a caregiver that trace to a resident, newest first."""
     d = _data(spark, data_dir)
     return caregiver.caregiver_unread_alerts(
         d.alert,
         d.healthrecord,
         d.wearabledevice,
         d.patient,
-        caregiver_id=1,
+        caregiver_id=caregiver_id,
     )
 
 
-def caregiver_patient_avg_steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly mean steps per reading of caregiver 1's residents, by name."""
+def caregiver_patient_avg_steps(spark: SparkSession, data_dir: str, caregiver_id: int = 1, days: int = 7) -> DataFrame:
+    """Mean steps over the last ``days`` days per reading of a caregiver's residents, by name."""
     d = _data(spark, data_dir)
     return caregiver.caregiver_patient_avg_steps(
         d.healthrecord,
         d.wearabledevice,
         d.patient,
         d.patientcaregiverjunction,
-        caregiver_id=1,
+        caregiver_id=caregiver_id,
         as_of=reporting_instant(spark),
-        days=7,
+        days=days,
     )
 
 
-def caregiver_today_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Caregiver 1's alerts on the reporting date: total, responded, unread."""
+def caregiver_today_alert_summary(spark: SparkSession, data_dir: str, caregiver_id: int = 1) -> DataFrame:
+    """A caregiver's alerts on the reporting date: total, responded, unread."""
     d = _data(spark, data_dir)
-    return caregiver.caregiver_today_alert_summary(d.alert, caregiver_id=1, as_of=reporting_instant(spark))
+    return caregiver.caregiver_today_alert_summary(d.alert, caregiver_id=caregiver_id, as_of=reporting_instant(spark))
 
 
 # --- clinician ------------------------------------------------------------
 
 
-def staff_threshold_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings that break clinician 1's thresholds, over all history."""
+def staff_threshold_breaches(spark: SparkSession, data_dir: str, staff_id: int = 1) -> DataFrame:
+    """Readings that break a clinician's thresholds, over all history."""
     d = _data(spark, data_dir)
     return clinician.staff_threshold_breaches(
-        d.healththreshold, d.patient, d.healthrecord, d.wearabledevice, staff_id=1
+        d.healththreshold, d.patient, d.healthrecord, d.wearabledevice, staff_id=staff_id
     )
 
 
-def staff_threshold_settings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clinician 1's thresholds with resident names."""
+def staff_threshold_settings(spark: SparkSession, data_dir: str, staff_id: int = 1) -> DataFrame:
+    """A clinician's thresholds with resident names."""
     d = _data(spark, data_dir)
-    return clinician.staff_threshold_settings(d.healththreshold, d.patient, staff_id=1)
+    return clinician.staff_threshold_settings(d.healththreshold, d.patient, staff_id=staff_id)
 
 
-def high_risk_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resident names with more than five alerts in the last thirty days."""
+def high_risk_patients(spark: SparkSession, data_dir: str, alert_threshold: int = 5, days: int = 30) -> DataFrame:
+    """Resident names with more than ``alert_threshold`` alerts in the last ``days`` days."""
     d = _data(spark, data_dir)
     return clinician.high_risk_patients(
         d.alert,
@@ -130,8 +133,8 @@ def high_risk_patients(spark: SparkSession, data_dir: str) -> DataFrame:
         d.wearabledevice,
         d.patient,
         as_of=reporting_instant(spark),
-        alert_threshold=5,
-        days=30,
+        alert_threshold=alert_threshold,
+        days=days,
     )
 
 
@@ -150,10 +153,10 @@ def fleet_battery_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return administrator.fleet_battery_bands(d.wearabledevice)
 
 
-def alert_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts per type over the last seven days."""
+def alert_type_counts(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Alerts per type over the last ``days`` days."""
     d = _data(spark, data_dir)
-    return administrator.alert_type_counts(d.alert, as_of=reporting_instant(spark), days=7)
+    return administrator.alert_type_counts(d.alert, as_of=reporting_instant(spark), days=days)
 
 
 def patient_age_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,34 +174,34 @@ def caregiver_workload(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- document collections ---------------------------------------------------
 
 
-def hourly_heart_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resident 1's hourly mean heart rate and reading count over the last day."""
+def hourly_heart_rate(spark: SparkSession, data_dir: str, patient_id: int = 1) -> DataFrame:
+    """A resident's hourly mean heart rate and reading count over the last day."""
     d = _data(spark, data_dir)
     return document_vitals.hourly_heart_rate(
         _docs(d, "sensor_readings", "patient_id", "timestamp", "heart_rate"),
-        patient_id=1,
+        patient_id=patient_id,
         as_of=reporting_instant(spark),
         hours=24,
     )
 
 
-def low_spo2_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings with SpO2 under 92 per resident over the last week."""
+def low_spo2_counts(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Readings with SpO2 under 92 per resident over the last ``days`` days."""
     d = _data(spark, data_dir)
     return document_vitals.low_spo2_counts(
         _docs(d, "sensor_readings", "patient_id", "timestamp", "spo2"),
         as_of=reporting_instant(spark),
-        days=7,
+        days=days,
     )
 
 
-def systolic_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings per systolic bucket over the last thirty days."""
+def systolic_histogram(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Readings per systolic bucket over the last ``days`` days."""
     d = _data(spark, data_dir)
     return document_vitals.systolic_histogram(
         _docs(d, "sensor_readings", "timestamp", "blood_pressure"),
         as_of=reporting_instant(spark),
-        days=30,
+        days=days,
     )
 
 
@@ -216,42 +219,42 @@ def status_battery_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return document_devices.status_battery_bands(_docs(d, "device_status", "battery_level"))
 
 
-def low_battery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def low_battery_counts(spark: SparkSession, data_dir: str, battery_threshold: int = 20) -> DataFrame:
     """Active low-battery status reports per sensor over all history."""
     d = _data(spark, data_dir)
     return document_devices.low_battery_counts(
         _docs(d, "device_status", "sensor_id", "battery_level", "is_active"),
-        battery_threshold=20,
+        battery_threshold=battery_threshold,
     )
 
 
-def recent_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and latest time per alert type over the last week."""
+def recent_alert_summary(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Count and latest time per alert type over the last ``days`` days."""
     d = _data(spark, data_dir)
     return document_alerts.recent_alert_summary(
         _docs(d, "alerts", "alert_type", "timestamp"),
         as_of=reporting_instant(spark),
-        days=7,
+        days=days,
     )
 
 
-def alert_severity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert documents per severity over the last thirty days."""
+def alert_severity_counts(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Alert documents per severity over the last ``days`` days."""
     d = _data(spark, data_dir)
     return document_alerts.alert_severity_counts(
         _docs(d, "alerts", "severity", "timestamp"),
         as_of=reporting_instant(spark),
-        days=30,
+        days=days,
     )
 
 
-def top_alerted_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten residents with the most alert documents in the last thirty days."""
+def top_alerted_patients(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """The ten residents with the most alert documents in the last ``days`` days."""
     d = _data(spark, data_dir)
     return document_alerts.top_alerted_patients(
         _docs(d, "alerts", "patient_id", "timestamp"),
         as_of=reporting_instant(spark),
-        days=30,
+        days=days,
         n=10,
     )
 
@@ -266,23 +269,23 @@ def audit_action_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def audit_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events per audited action over the last week."""
+def audit_action_counts(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Events per audited action over the last ``days`` days."""
     d = _data(spark, data_dir)
     return document_audit.audit_action_counts(
         _docs(d, "audit_logs", "action", "timestamp", "user_id"),
         as_of=reporting_instant(spark),
-        days=7,
+        days=days,
     )
 
 
-def daily_audit_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events and distinct users per UTC day over the last week."""
+def daily_audit_activity(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Events and distinct users per UTC day over the last ``days`` days."""
     d = _data(spark, data_dir)
     return document_audit.daily_audit_activity(
         _docs(d, "audit_logs", "action", "timestamp", "user_id"),
         as_of=reporting_instant(spark),
-        days=7,
+        days=days,
     )
 
 
@@ -575,6 +578,40 @@ def refresh_saved_query_results(spark: SparkSession, data_dir: str, out_dir: str
     return loading.refresh_saved_results(spark, analyses, out_dir or scratch_path(spark, "saved-results"))
 
 
+def saved_queries_with_parameters(
+    spark: SparkSession,
+    data_dir: str,
+    patient_id: int = 2,
+    caregiver_id: int = 2,
+    staff_id: int = 2,
+    alert_threshold: int = 2,
+    battery_threshold: int = 40,
+    days: int = 14,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Run the saved analyses that take parameters with the caller's values, and store each result.
+
+    Every analysis gets those of the values that it takes; those without
+    parameters are left out. Returns ``query_name, row_count``.
+    """
+    configure(spark)
+    values = {
+        "patient_id": patient_id,
+        "caregiver_id": caregiver_id,
+        "staff_id": staff_id,
+        "alert_threshold": alert_threshold,
+        "battery_threshold": battery_threshold,
+        "days": days,
+    }
+    analyses = {}
+    for name in SAVED_ANALYSES:
+        job = globals()[name]
+        chosen = {k: v for k, v in values.items() if k in inspect.signature(job).parameters}
+        if chosen:
+            analyses[name] = functools.partial(job, spark, data_dir, **chosen)
+    return loading.refresh_saved_results(spark, analyses, out_dir or scratch_path(spark, "chosen-results"))
+
+
 def load_copy_dump(spark: SparkSession, dump_path: str, out_dir: str) -> dict[str, DataFrame]:
     """Parse every COPY block of a dump, write each typed table under ``out_dir`` and return them read back."""
     configure(spark)
@@ -720,3 +757,31 @@ def vital_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each resident's daily heart rate and SpO2 against the trailing week."""
     d = _data(spark, data_dir)
     return trends.vital_trends(d.healthrecord, d.wearabledevice)
+
+
+# --- care logs and late uploads --------------------------------------------------------
+
+
+def device_assignment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which resident wore each device from when until when."""
+    return wearers.device_assignment_history(_data(spark, data_dir).deviceassignment)
+
+
+def attribute_readings_to_wearers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading with the resident who wore the device at the time."""
+    d = _data(spark, data_dir)
+    return wearers.attribute_readings_to_wearers(d.healthrecord, d.deviceassignment)
+
+
+def alert_response_sla(spark: SparkSession, data_dir: str, target_minutes: int = 15) -> DataFrame:
+    """Share of alerts answered within ``target_minutes`` per caregiver."""
+    d = _data(spark, data_dir)
+    return punctuality.alert_response_sla(d.alert, d.alertresponse, d.caregiver, target_minutes)
+
+
+def restated_daily_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily figures that late uploads changed after they were first reported."""
+    d = _data(spark, data_dir)
+    return punctuality.restated_daily_vitals(
+        _docs(d, "sensor_readings", "patient_id", "timestamp", "heart_rate", "spo2")
+    )

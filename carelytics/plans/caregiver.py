@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from carelytics.functions.expressions import STATUS_RESPONDED, STATUS_UNREAD, mean_one_decimal
 from carelytics.functions.time import midnight_cutoff, on_or_after, reporting_date
-from carelytics.operators.joins import join_bounded
 from carelytics.plans.common import device_owner, resident_names
 
 
@@ -37,9 +36,7 @@ def caregiver_unread_alerts(
     mine = alert.where(
         (F.col("recipientcaregiverid") == F.lit(caregiver_id)) & (F.col("alertstatus") == F.lit(STATUS_UNREAD))
     ).select("alertid", "recordid", "alerttype", "timestamp", "location", "alertstatus")
-    readings = join_bounded(
-        healthrecord.select("recordid", "deviceid"), mine.select("recordid"), "recordid", "left_semi"
-    )
+    readings = healthrecord.select("recordid", "deviceid").join(mine.select("recordid"), "recordid", "left_semi")
     traced = mine.join(readings, "recordid", "inner").join(
         device_owner(wearabledevice).select("deviceid", "patient_id"), "deviceid", "inner"
     )
@@ -95,8 +92,8 @@ def steps_by_name(
     """Shared body of the step averages: recent readings x resident x link rows.
 
     The devices of linked residents are found first, so for one caregiver
-    only their residents' readings are read past the join (broadcast when the
-    device list is small); the link rows multiply the readings last.
+    only their residents' readings are read past the join; the link rows
+    multiply the readings last.
     """
     recent = healthrecord.where(on_or_after(healthrecord, midnight_cutoff(as_of, days))).select(
         "recordid", "deviceid", "stepcount"
@@ -104,7 +101,7 @@ def steps_by_name(
     devices = device_owner(wearabledevice).select("deviceid", "patient_id").join(
         links.select("patient_id").where(F.col("patient_id").isNotNull()), "patient_id", "left_semi"
     )
-    recent = join_bounded(recent, devices, "deviceid").distinct()
+    recent = recent.join(devices, "deviceid").distinct()
     named = recent.join(resident_names(patient), "patient_id", "inner")
     linked = named.join(links, "patient_id", "inner")
     return linked.groupBy(*group, "patient_name").agg(mean_one_decimal(F.col("stepcount")).alias("avg_steps"))

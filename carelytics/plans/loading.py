@@ -11,6 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carelytics.operators.joins import join_spread
 from carelytics.schemas import FOREIGN_KEYS, LENGTH_LIMITS, PRIMARY_KEYS, REQUIRED_COLUMNS
 from carelytics.sources.sinks import write_table
 
@@ -47,7 +48,7 @@ def flag_rows(tables: dict[str, DataFrame], table: str) -> DataFrame:
         parents = (
             tables[fk.parent].select(F.col(fk.parent_key).alias(fk.column)).distinct().withColumn(flag, F.lit(True))
         )
-        distinct = distinct.join(parents, fk.column, "left")
+        distinct = join_spread(distinct, parents, fk.column, "left")
         checks.append(F.when(F.col(fk.column).isNotNull() & F.col(flag).isNull(), F.lit(f"orphan:{fk.column}")))
     flagged = distinct.withColumn("rules", F.array_compact(F.array(*checks)))
     return flagged.select(*columns, "copies", "rules")

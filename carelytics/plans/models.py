@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from carelytics.functions.expressions import systolic
 from carelytics.plans.bulk import daily_vitals_summary
+from carelytics.session import store
 
 VITAL_FEATURES = ("readings", "min_heartrate", "avg_heartrate", "max_heartrate", "min_spo2", "max_systolic")
 
@@ -126,15 +127,17 @@ def area_under_roc(scored: DataFrame, label: str = "label", score: str = "risk_s
 VITAL_SIGNS = ("heart_rate", "spo2", "systolic")
 
 
-def vital_anomaly_scores(sensor_readings: DataFrame, min_history: int = 5) -> DataFrame:
+def vital_anomaly_scores(sensor_readings: DataFrame, prior_readings: float = 5.0) -> DataFrame:
     """How unusual each reading is for its resident.
 
     The model of a resident is the mean and standard deviation of heart
-    rate, SpO2 and systolic pressure over the resident's own documents. A
-    reading's score is the root mean square of its z-scores over the signs it
-    carries (signs with no spread or fewer than ``min_history`` values are
-    skipped); null when none applies. Columns: ``_id, patient_id, timestamp,
-    heart_rate, spo2, systolic, anomaly_score``.
+    rate, SpO2 and systolic pressure over the resident's own documents and
+    ``prior_readings`` imagined ones that are spread as those of all
+    residents, so a short history counts for little. A reading's score is the
+    root mean square of its z-scores over the signs it carries; a sign that is
+    the same in all readings scores 0. Only a reading without any of them has
+    a null score. Columns: ``_id, patient_id, timestamp, heart_rate, spo2,
+    systolic, anomaly_score``.
     """
     docs = (
         sensor_readings.where(F.col("patient_id").isNotNull())
@@ -143,15 +146,25 @@ def vital_anomaly_scores(sensor_readings: DataFrame, min_history: int = 5) -> Da
         )
         .distinct()
     )
-    stats = []
+    sums = []
     for v in VITAL_SIGNS:
-        stats += [F.avg(v).alias(f"{v}_mean"), F.stddev_samp(v).alias(f"{v}_sd"), F.count(v).alias(f"{v}_n")]
-    model = docs.groupBy("patient_id").agg(*stats)
+        value = F.col(v).cast("double")
+        sums += [F.count(v).alias(f"{v}_n"), F.sum(value).alias(f"{v}_sum"), F.sum(value * value).alias(f"{v}_squares")]
+    # Stored, so that the join can split the readings of a resident with very many.
+    model = store(docs.groupBy("patient_id").agg(*sums), "vital-baselines")
+    everyone = model.agg(*[F.sum(c).alias(c) for c in model.columns if c != "patient_id"]).first()
     scored = docs.join(model, "patient_id", "inner")
     zs = []
     for v in VITAL_SIGNS:
-        usable = F.col(v).isNotNull() & (F.col(f"{v}_n") >= F.lit(min_history)) & (F.col(f"{v}_sd") > F.lit(0))
-        zs.append(F.when(usable, (F.col(v) - F.col(f"{v}_mean")) / F.col(f"{v}_sd")))
+        total = max(everyone[f"{v}_n"] or 0, 1)
+        weight = F.col(f"{v}_n") + F.lit(prior_readings)
+        mean, squares = (
+            (F.coalesce(f"{v}_{s}", F.lit(0.0)) + F.lit(prior_readings * (everyone[f"{v}_{s}"] or 0.0) / total)) / weight
+            for s in ("sum", "squares")
+        )
+        spread = F.sqrt(F.greatest(squares - mean * mean, F.lit(0.0)))
+        z = F.when(spread > 1e-6, (F.col(v) - mean) / spread).otherwise(F.lit(0.0))
+        zs.append(F.when(F.col(v).isNotNull(), z))
     squares = sum((F.coalesce(z * z, F.lit(0.0)) for z in zs), F.lit(0.0))
     used = sum((F.when(z.isNotNull(), F.lit(1)).otherwise(F.lit(0)) for z in zs), F.lit(0))
     score = F.when(used > 0, F.sqrt(squares / used))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelytics.functions.expressions import battery_band
-from carelytics.operators.joins import join_bounded
 from carelytics.operators.topk import top_n_distinct
 from carelytics.plans.common import text_order
 
@@ -25,11 +24,9 @@ def patient_recent_vitals(
     devices = wearabledevice.where(F.col("assignedpatientid") == F.lit(patient_id)).select(
         "deviceid", F.col("assignedpatientid").alias("patient_id"), "devicetype"
     )
-    rows = join_bounded(
-        healthrecord.select("recordid", "deviceid", "timestamp", "heartrate", "bloodpressure", "spo2", "stepcount"),
-        devices,
-        "deviceid",
-    )
+    rows = healthrecord.select(
+        "recordid", "deviceid", "timestamp", "heartrate", "bloodpressure", "spo2", "stepcount"
+    ).join(devices, "deviceid")
     top = top_n_distinct(
         rows,
         ["patient_id"],
@@ -63,7 +60,7 @@ def patient_alert_history(
     alert with no matching reading drops out.
     """
     devices = wearabledevice.where(F.col("assignedpatientid") == F.lit(patient_id)).select("deviceid")
-    reading_ids = join_bounded(healthrecord.select("recordid", "deviceid"), devices, "deviceid", "left_semi")
+    reading_ids = healthrecord.select("recordid", "deviceid").join(devices, "deviceid", "left_semi")
     mine = alert.join(reading_ids.select("recordid"), "recordid", "left_semi")
     names = caregiver.select(
         F.col("caregiverid").alias("recipientcaregiverid"), F.col("name").alias("caregiver_name")

@@ -112,6 +112,23 @@ RELATIONAL_SCHEMAS: dict[str, StructType] = {
 
 RELATIONAL_TABLES = tuple(RELATIONAL_SCHEMAS)
 
+# Logs kept beside the database: who was handed which device, and who answered which alert.
+CARE_LOG_SCHEMAS: dict[str, StructType] = {
+    "deviceassignment": _struct(
+        ("assignmentid", LongType()),
+        ("deviceid", LongType()),
+        ("patientid", LongType()),
+        ("assigned_at", TimestampNTZType()),
+    ),
+    "alertresponse": _struct(
+        ("responseid", LongType()),
+        ("alertid", LongType()),
+        ("caregiverid", LongType()),
+        ("responded_at", TimestampNTZType()),
+        ("channel", StringType()),
+    ),
+}
+
 # Primary key of each relational table: always its first column.
 PRIMARY_KEYS = {name: schema.fields[0].name for name, schema in RELATIONAL_SCHEMAS.items()}
 

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelytics.schemas import COLLECTIONS, RELATIONAL_SCHEMAS, RELATIONAL_TABLES, RAW_DOCUMENT_SCHEMA
+from carelytics.schemas import CARE_LOG_SCHEMAS, COLLECTIONS, RAW_DOCUMENT_SCHEMA, RELATIONAL_SCHEMAS, RELATIONAL_TABLES
+
+TYPED_SCHEMAS = RELATIONAL_SCHEMAS | CARE_LOG_SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -19,20 +21,18 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a relational table with its declared schema.
+    """Read a relational table or care log with its declared schema.
 
     Columns are selected and cast to the declared types, so a file written
-    with narrower integer types still yields the declared ``bigint`` keys.
+    with narrower integer types still yields the declared ``bigint`` keys. A
+    missing column is an error: read as null, it would give empty results.
     """
-    schema = RELATIONAL_SCHEMAS[name]
+    schema = TYPED_SCHEMAS[name]
     df = spark.read.parquet(table_path(data_dir, name))
-    present = set(df.columns)
-    return df.select(
-        *[
-            (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in schema.fields
-        ]
-    )
+    missing = [c for c in schema.fieldNames() if c not in df.columns]
+    if missing:
+        raise ValueError(f"table {name} lacks the declared columns {missing}")
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_raw_collection(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,7 +43,7 @@ def read_raw_collection(spark: SparkSession, data_dir: str, name: str) -> DataFr
 
 
 class CareData:
-    """Lazy access to the twelve care tables below one data folder."""
+    """Lazy access to the care tables, document collections and care logs below one data folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -51,12 +51,12 @@ class CareData:
 
     def table(self, name: str) -> DataFrame:
         """One table by name: relational tables typed, collections as ``(oid, doc)``."""
-        if name in RELATIONAL_SCHEMAS:
+        if name in TYPED_SCHEMAS:
             return read_table(self.spark, self.data_dir, name)
         return read_raw_collection(self.spark, self.data_dir, name)
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in RELATIONAL_SCHEMAS or name in COLLECTIONS:
+        if name in TYPED_SCHEMAS or name in COLLECTIONS:
             return self.table(name)
         raise AttributeError(name)
 

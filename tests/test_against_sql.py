@@ -15,7 +15,8 @@ import pytest
 from carelytics import jobs
 from carelytics.operators import integrity
 from carelytics.plans import activity, administrator, bulk, caregiver, charts, clinician, document_alerts
-from carelytics.plans import document_audit, document_devices, document_vitals, resident, sketches, trends
+from carelytics.plans import document_audit, document_devices, document_vitals, punctuality, resident, sketches, trends
+from carelytics.plans import wearers
 from carelytics.sources import documents, sinks
 from tests.conftest import duck_over
 from tests.helpers import same_rows
@@ -81,6 +82,10 @@ CASES = {
     "battery_drain_rates": (jobs.battery_drain_rates, trends.BATTERY_DRAIN_RATES_SQL),
     "caregiver_shift_coverage": (jobs.caregiver_shift_coverage, trends.CAREGIVER_SHIFT_COVERAGE_SQL),
     "vital_trends": (jobs.vital_trends, trends.VITAL_TRENDS_SQL),
+    "device_assignment_history": (jobs.device_assignment_history, wearers.DEVICE_ASSIGNMENT_HISTORY_SQL),
+    "attribute_readings_to_wearers": (jobs.attribute_readings_to_wearers, wearers.ATTRIBUTE_READINGS_TO_WEARERS_SQL),
+    "alert_response_sla": (jobs.alert_response_sla, punctuality.ALERT_RESPONSE_SLA_SQL),
+    "restated_daily_vitals": (jobs.restated_daily_vitals, punctuality.RESTATED_DAILY_VITALS_SQL),
 }
 
 # Larger jobs checked on the small scale only.

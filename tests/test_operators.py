@@ -282,25 +282,28 @@ def test_anomaly_scores_match_pandas(spark):
         doc(oid(i), patient_id=i % 3, heart_rate=rng.randint(50, 120), spo2=rng.randint(88, 100), blood_pressure=f"{rng.randint(90, 180)}/80")
         for i in range(90)
     ]
-    items += [doc(oid(100), patient_id=1, heart_rate=None), doc(oid(101), patient_id=None, heart_rate=60)]
+    items += [doc(oid(100), patient_id=1, heart_rate=None), doc(oid(101), patient_id=None, heart_rate=60), doc(oid(102), patient_id=9, heart_rate=60)]
     from carelytics.sources.documents import documents
 
     got = {r["_id"]: r["anomaly_score"] for r in vital_anomaly_scores(documents(collection(spark, items), "sensor_readings")).collect()}
     frame = documents(collection(spark, items), "sensor_readings").toPandas()
     frame = frame[frame.patient_id.notna()]
     frame["systolic"] = frame.blood_pressure.str.split("/").str[0].astype(float)
+    signs = ["heart_rate", "spo2", "systolic"]
     for _, row in frame.iterrows():
         mine = frame[frame.patient_id == row.patient_id]
         zs = []
-        for col, src in [("heart_rate", "heart_rate"), ("spo2", "spo2"), ("systolic", "systolic")]:
-            values = mine[src].dropna().astype(float)
-            if pd.notna(row[src]) and len(values) >= 5 and values.std() > 0:
-                zs.append((row[src] - values.mean()) / values.std())
-        expected = math.sqrt(sum(z * z for z in zs) / len(zs)) if zs else None
-        if expected is None:
-            assert got[row._id] is None
+        for sign in signs:
+            if pd.notna(row[sign]):
+                own, every = mine[sign].dropna().astype(float), frame[sign].dropna().astype(float)
+                mean = (own.sum() + 5 * every.mean()) / (len(own) + 5)
+                squares = ((own**2).sum() + 5 * (every**2).mean()) / (len(own) + 5)
+                zs.append((row[sign] - mean) / math.sqrt(squares - mean**2))
+        if zs:
+            assert math.isclose(got[row._id], math.sqrt(sum(z * z for z in zs) / len(zs)), rel_tol=1e-7)
         else:
-            assert math.isclose(got[row._id], expected, rel_tol=1e-9)
+            assert got[row._id] is None
+    assert got[oid(102)] is not None
 
 
 def test_alert_risk_beats_constant_on_held_out_days(spark, data_root):

@@ -76,24 +76,48 @@ def test_sessions_sort_buckets_not_events(spark, small):
     assert "partial_min" in plan
 
 
-def test_bounded_join_broadcasts_only_within_the_limit(spark):
+def test_spread_join_deals_out_a_heavy_key(spark):
     from pyspark.sql import functions as F
 
-    from carelytics.operators.joins import join_bounded
+    from carelytics.operators.joins import join_spread
 
+    # Made-up rows: half of them share one key, and some have none.
+    big = spark.range(1000).withColumn("k", F.when(F.col("id") % 2 == 0, 0).when(F.col("id") % 5 != 0, F.col("id")))
+    small = spark.range(300).select(F.col("id").alias("k"), (F.col("id") * 2).alias("twice")).repartition("k")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        big = spark.range(1000).withColumn("k", F.col("id") % 10)
-        small = spark.range(10).withColumnRenamed("id", "k")
-        within = join_bounded(big, small, "k", max_rows=10)
-        beyond = join_bounded(big, small, "k", max_rows=5)
-        assert "BroadcastHashJoin" in optimized_plan(within)
-        assert "BroadcastHashJoin" not in optimized_plan(beyond)
-        assert within.count() == beyond.count() == 1000
+        for how in ("inner", "left"):
+            spread = join_spread(big, small, "k", how)
+            assert sorted(map(str, spread.select("id", "k", "twice").collect())) == sorted(
+                map(str, big.join(small, "k", how).select("id", "k", "twice").collect())
+            )
+            assert "_part" in optimized_plan(spread)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_missing_declared_column_is_an_error(spark, tmp_path):
+    from carelytics.sources.tables import read_table
+
+    spark.range(3).withColumnRenamed("id", "patientid").write.parquet(str(tmp_path / "patient.parquet"))
+    with pytest.raises(ValueError, match="room_number"):
+        read_table(spark, str(tmp_path), "patient")
+
+
+def test_analyses_take_the_callers_parameters(spark, small):
+    from tests.conftest import duck_over
+
+    devices = duck_over(small).execute(
+        "SELECT count(*) FROM wearabledevice WHERE assignedpatientid = 2 AND isactive"
+    ).fetchone()[0]
+    bands = jobs.patient_battery_bands(spark, small, patient_id=2)
+    assert sum(r[1] for r in bands.collect()) == devices
+    counts = {r["query_name"]: r["row_count"] for r in jobs.saved_queries_with_parameters(spark, small).collect()}
+    assert len(counts) == 19
+    assert counts["hourly_heart_rate"] == jobs.hourly_heart_rate(spark, small, patient_id=2).count()
+    assert counts["low_battery_counts"] == jobs.low_battery_counts(spark, small, battery_threshold=40).count()
+
+
 def test_command_line_lists_and_runs_jobs(spark, data_root, capsys):
     import tempfile
 
@@ -104,5 +128,12 @@ def test_command_line_lists_and_runs_jobs(spark, data_root, capsys):
     out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "bands")
     assert main(["fleet_battery_bands", os.path.join(data_root, "sf0.001"), "--output", out]) == 0
     assert spark.read.parquet(out).count() == 5
+    chosen = os.path.join(tempfile.mkdtemp(prefix="cli-"), "vitals")
+    arguments = ["patient_recent_vitals", os.path.join(data_root, "sf0.001"), "--patient-id", "2", "--output", chosen]
+    assert main(arguments) == 0
+    expected = jobs.patient_recent_vitals(spark, os.path.join(data_root, "sf0.001"), patient_id=2)
+    assert sorted(map(str, spark.read.parquet(chosen).collect())) == sorted(map(str, expected.collect()))
+    with pytest.raises(SystemExit):
+        main(["device_inventory", os.path.join(data_root, "sf0.001"), "--patient-id", "2"])
     assert main(["--list"]) == 0
     assert "fleet_battery_bands" in capsys.readouterr().out
