@@ -1,4 +1,4 @@
-"""Fast exact tokenization of long texts by remembering the tokens of their space-separated pieces."""
+"""Fast exact tokenization of long texts by remembering the tokens of their pieces between spaces."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from functools import lru_cache
 from tokenizers import Tokenizer
 
 # Letters that lower-case one to one and have no other composed form.
-_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?|]*)").fullmatch
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?|#$%&*]*)").fullmatch
 
 # Byte-level vocabularies write printable Latin-1 bytes as themselves and the others as characters from 256 on.
 _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -37,8 +37,9 @@ class PieceEncoder:
     Both supported kinds of tokenizer (byte-level, where a space starts the
     next token, and word-level, which drops white space) never join
     characters across a single space, so a text's ids are those of its pieces
-    in turn. Where a byte-level text has other white space next to a space,
-    the whole text goes to the tokenizer instead. No begin, end or padding
+    in turn; for a word-level tokenizer, line feeds separate pieces as well.
+    Where a byte-level text has other white space next to a space, the whole
+    text goes to the tokenizer instead. No begin, end or padding
     tokens are added; special strings inside a text count as the tokenizer
     has them by default.
     """
@@ -76,6 +77,9 @@ class PieceEncoder:
         ids = [t.id for t in self.model.tokenize(letters)]
         return ids + [t.id for t in self.model.tokenize(marks)] if marks else ids
 
+    def _pieces(self, text: str) -> list[str]:
+        return (text if self.spaced else text.replace("\n", " ")).split(" ")
+
     def _joins_spaces(self, piece: str) -> bool:
         return self.spaced and (not piece or piece[0].isspace() or piece[-1].isspace())
 
@@ -89,7 +93,7 @@ class PieceEncoder:
         """Number of tokens of ``text``."""
         if not text:
             return 0
-        first, *rest = text.split(" ")
+        first, *rest = self._pieces(text)
         if self._joins_spaces(first):
             return len(self._whole(text))
         total = sum(map(self.counts.__getitem__, rest))
@@ -99,7 +103,7 @@ class PieceEncoder:
         """Ids of ``text`` as unsigned 32-bit integers in the machine's byte order."""
         if not text:
             return b""
-        first, *rest = text.split(" ")
+        first, *rest = self._pieces(text)
         parts = [] if self._joins_spaces(first) else list(map(self.ids.__getitem__, rest))
         if None in parts or self._joins_spaces(first):
             return array("I", self._whole(text)).tobytes()
