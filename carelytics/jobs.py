@@ -21,11 +21,11 @@ from carelytics.operators import integrity
 from carelytics.operators import loading as loading_ops
 from carelytics.plans import activity, administrator, bulk, caregiver, charts, clinician, document_alerts
 from carelytics.plans import document_audit, document_devices, document_vitals, loading, models, resident, sketches
-from carelytics.plans import punctuality, trends, wearers
+from carelytics.plans import punctuality, timestamps, trends, wearers
 from carelytics.schemas import COLLECTIONS
 from carelytics.session import configure, scratch_path
 from carelytics.sources import copy_dump, export, sinks
-from carelytics.sources.documents import READ_SENSOR_READINGS_SQL, documents, read_collection
+from carelytics.sources.documents import READ_SENSOR_READINGS_SQL, documents, nested_documents, read_collection
 from carelytics.sources.tables import CareData
 
 
@@ -489,6 +489,13 @@ def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.document_store_overview({name: d.table(name) for name in COLLECTIONS})
 
 
+def infer_timestamps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the document collections flattened, with timestamp texts converted, and tell which columns those are."""
+    d = _data(spark, data_dir)
+    nested = {name: nested_documents(d.table(name), name) for name in COLLECTIONS}
+    return timestamps.write_with_timestamps(nested, out_dir or scratch_path(spark, "typed-collections"))
+
+
 def approx_daily_unique_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct users per UTC day over all audit history."""
     d = _data(spark, data_dir)

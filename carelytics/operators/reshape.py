@@ -31,31 +31,42 @@ def flatten_documents(df: DataFrame, sep: str = ".") -> DataFrame:
     return df.select(*walk(df.schema, []))
 
 
-ISO_DATE_PATTERN = r"^\s*\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?\s*(Z|[+-]\d{2}:?\d{2})?\s*$"
+# A date, alone or with a time of day, which may have a fraction and an offset.
+TIMESTAMP_PATTERN = r"\A\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}([.]\d+)?(Z|[+-]\d{2}:\d{2})?)?\z"
 
 
-def infer_timestamps(df: DataFrame) -> DataFrame:
-    """Convert text columns to timestamps where every non-null value is a full ISO date.
+def timestamp_columns(df: DataFrame) -> DataFrame:
+    """Which text columns hold nothing but timestamps, counted in one pass.
 
-    One aggregate pass counts, per text column, the values that are not
-    full ISO dates or do not parse; columns with none (and at least one
-    value) are cast. All-null columns are left alone.
+    One row per text column: ``column_name, value_count`` (values that are not
+    null), ``timestamp_count`` and ``converted``, true if there are values and
+    all are timestamps that exist. ``df`` needs at least one text column.
     """
-    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
-    if not texts:
-        return df
-    checks = []
-    for c in texts:
-        value = F.col(f"`{c}`")
-        bad = value.isNotNull() & (~value.rlike(ISO_DATE_PATTERN) | value.try_cast("timestamp").isNull())
-        checks += [F.count_if(bad).alias(f"b_{c}"), F.count(value).alias(f"n_{c}")]
-    stats = df.agg(*checks).first()
-    convert = {c for c in texts if stats[f"b_{c}"] == 0 and stats[f"n_{c}"] > 0}
+    counts = []
+    for name in (f.name for f in df.schema.fields if isinstance(f.dataType, StringType)):
+        value = F.col(f"`{name}`")
+        good = F.count_if(value.rlike(TIMESTAMP_PATTERN) & value.try_cast("timestamp").isNotNull())
+        counts.append(
+            F.struct(F.lit(name).alias("column_name"), F.count(value).alias("value_count"), good.alias("timestamp_count"))
+        )
+    converted = (F.col("value_count") > 0) & (F.col("value_count") == F.col("timestamp_count"))
+    return df.agg(F.array(*counts).alias("_columns")).select(F.inline("_columns")).withColumn("converted", converted)
+
+
+def convert_timestamps(df: DataFrame, names: set[str]) -> DataFrame:
+    """``df`` with the named text columns as timestamps; texts without an offset are in the session's time zone."""
     return df.select(
-        *[F.col(f"`{c}`").try_cast("timestamp").alias(c) if c in convert else F.col(f"`{c}`") for c in df.columns]
+        *[F.col(f"`{c}`").try_cast("timestamp").alias(c) if c in names else F.col(f"`{c}`") for c in df.columns]
     )
 
 
+def infer_timestamps(df: DataFrame) -> DataFrame:
+    """``df`` with each text column as timestamps if timestamp_columns finds nothing else in it."""
+    if not any(isinstance(f.dataType, StringType) for f in df.schema.fields):
+        return df
+    return convert_timestamps(df, {r["column_name"] for r in timestamp_columns(df).where("converted").collect()})
+
+
 def pivot_mean(
     df: DataFrame,
     rows: str,

@@ -42,6 +42,13 @@ def _json_schema(collection: str, only: list[str] | None = None) -> StructType:
 _NOT_QUOTED = r"^(-?[0-9]+([.][0-9]+)?([eE][-+]?[0-9]+)?|true|false|[{\[].*)$"
 
 
+def _text(value: Column, path: str) -> Column:
+    """``value`` where the document holds a text at ``path``, else null."""
+    # from_json turns any value into text; only texts that could be another type need a closer look.
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json("doc"), path, "variant"))
+    return F.when(value.rlike(f"(?s){_NOT_QUOTED}"), F.when(kind == "STRING", value)).otherwise(value)
+
+
 def _field(parsed: Column, name: str, dtype) -> Column:
     value = parsed.getField(name)
     if isinstance(dtype, TimestampType):
@@ -49,9 +56,7 @@ def _field(parsed: Column, name: str, dtype) -> Column:
         instant = value.getField("$date")
         return F.when(instant.contains("-"), instant.try_cast("timestamp"))
     if isinstance(dtype, StringType):
-        # from_json turns any value into text; only texts that could be another type need a closer look.
-        kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json("doc"), f"$.{name}", "variant"))
-        return F.when(value.rlike(f"(?s){_NOT_QUOTED}"), F.when(kind == "STRING", value)).otherwise(value)
+        return _text(value, f"$.{name}")
     return value
 
 
@@ -100,6 +105,20 @@ def documents(raw: DataFrame, collection: str, only: list[str] | None = None) ->
     return parse_documents(raw, collection, only=only).where(F.col("_valid")).drop("_valid")
 
 
+def nested_documents(raw: DataFrame, collection: str) -> DataFrame:
+    """One row per distinct document, nested as stored: ids as ``_id.$oid`` and instants as ``$date`` texts."""
+    parsed = F.from_json("doc", _json_schema(collection), {"allowNonNumericNumbers": "false"})
+    columns = [F.struct(F.col("oid").alias("$oid")).alias("_id")]
+    for name, dtype in DOCUMENT_FIELDS[collection]:
+        if isinstance(dtype, TimestampType):
+            instant = _text(F.col("_p").getField(name).getField("$date"), f"$.{name}['$date']")
+            columns.append(F.struct(instant.alias("$date")).alias(name))
+        else:
+            columns.append(_field(F.col("_p"), name, dtype).alias(name))
+    valid = raw.where(F.json_object_keys("doc").isNotNull())
+    return valid.select("oid", "doc", parsed.alias("_p")).select(*columns).distinct()
+
+
 def read_collection(raw: DataFrame, collection: str) -> tuple[DataFrame, DataFrame]:
     """One typed row per distinct oid, plus the side output of unparseable documents.
 

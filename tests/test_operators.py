@@ -224,6 +224,35 @@ def test_flatten_and_infer_timestamps(spark):
     assert kinds["label"] == "string" and kinds["empty"] == "string" and kinds["s.x"] == "string"
 
 
+def test_one_other_value_keeps_a_column_as_text(spark):
+    values = {
+        "2026-05-01": True, "2026-05-01T08:00:00.25+02:00": True, "2026-05-01 08:00:00Z": True, "": False, " 2026-05-01": False,
+        "2026-02-30": False, "2026-05-01T25:00:00": False, "2026-05-01T08:00": False, "2026-05-01\n": False, "20260501": False,
+    }
+    df = spark.createDataFrame([tuple(values)], ", ".join(f"c{i} string" for i in range(len(values))))
+    found = {r["column_name"]: r["converted"] for r in reshape.timestamp_columns(df).collect()}
+    assert found == {f"c{i}": good for i, good in enumerate(values.values())}
+
+
+def test_documents_are_written_with_converted_timestamps(spark, tmp_path):
+    from carelytics.plans.timestamps import write_with_timestamps
+    from carelytics.sources.documents import nested_documents
+
+    docs = [
+        ("1", '{"alert_id": "a", "timestamp": {"$date": "2026-05-01T08:00:00Z"}, "resolved_at": {"$date": 2026}}'),
+        ("1", '{"alert_id": "a", "timestamp": {"$date": "2026-05-01T08:00:00Z"}, "resolved_at": {"$date": 2026}}'),
+        ("2", '{"alert_id": 7, "timestamp": null}'),
+        ("3", "no document"),
+    ]
+    nested = nested_documents(spark.createDataFrame(docs, "oid string, doc string"), "alerts")
+    report = {r["column_name"]: tuple(r)[2:] for r in write_with_timestamps({"alerts": nested}, str(tmp_path)).collect()}
+    assert report["timestamp.$date"] == (1, 1, True)
+    assert report["resolved_at.$date"] == (0, 0, False)
+    assert report["alert_id"] == (1, 0, False) and report["_id.$oid"] == (2, 0, False)
+    written = spark.read.parquet(f"{tmp_path}/alerts")
+    assert dict(written.dtypes)["timestamp.$date"] == "timestamp" and written.count() == 2
+
+
 def test_pivot_hierarchy_and_shares(spark):
     rows = [("w", 1, 70.0), ("w", 1, 80.0), ("b", 2, 60.0), ("b", 3, None), (None, 1, 50.0), ("e", 3, None)]
     df = spark.createDataFrame(rows, "t string, h int, v double")
