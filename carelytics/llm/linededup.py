@@ -5,6 +5,8 @@ whole segment with any line within the threshold. Each distinct line is
 indexed by its segments and looks for the segments that lines of its length,
 or a little shorter, would have, at the few places where edits can have moved
 them. The pairs that meet are compared by a banded bit-parallel edit distance.
+Short lines, of which a few edits would make another statement, repeat only
+what they equal, so they are found by their digest alone.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelytics.llm.text import Words, mix64, slices
+from carelytics.llm.text import IS_WORD_BYTE, Words, mix64, slices
 from carelytics.session import store
 
 _ROW = ["doc_id", "digest"]
@@ -80,13 +82,16 @@ def _line_reader(limit: int, min_bytes: int):
                 ends = np.sort(np.concatenate([texts.text_starts + texts.text_lengths, breaks]))
                 row = np.searchsorted(texts.text_starts, starts, side="right") - 1
                 number = np.arange(len(starts)) - np.searchsorted(row, row)
-                used = np.flatnonzero(ends - starts >= min_bytes)
+                filled = np.concatenate(([0], np.cumsum(IS_WORD_BYTE[texts.data])))
+                used = np.flatnonzero((ends - starts >= min_bytes) | (filled[ends] > filled[starts]))
                 starts, ends, row, number = starts[used], ends[used], row[used], number[used]
+                long = ends - starts >= min_bytes
                 odd = np.concatenate(([np.uint64(0)], np.bitwise_xor.accumulate(_PARITY_BIT[texts.data])))
-                own, probes = segment_keys(texts, starts, ends, limit)
+                own, probes = segment_keys(texts, starts[long], ends[long], limit)
 
                 def lists(keys: np.ndarray) -> pa.Array:
-                    offsets = np.arange(len(keys) + 1, dtype=np.int32) * keys.shape[1]
+                    """The keys of the long lines, and empty lists for the others."""
+                    offsets = np.concatenate(([0], np.cumsum(long))).astype(np.int32) * np.int32(keys.shape[1])
                     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.ascontiguousarray(keys).ravel()))
 
                 yield pa.record_batch(
@@ -122,8 +127,9 @@ def repeated_lines(
     Lines are what stands between line feeds, numbered from 0, and are ordered
     by document id and number. A line repeats an earlier one if they are equal
     or at most ``limit`` edits of UTF-8 bytes apart. Lines under ``min_bytes``
-    are left alone. ``digest`` is xxhash64 of the text: rows with equal id and
-    text count as one document. Null texts have no lines.
+    repeat only equal ones, and blank ones among them, which separate
+    paragraphs, are left alone. ``digest`` is xxhash64 of the text: rows with
+    equal id and text count as one document. Null texts have no lines.
     """
     texts = docs.select(
         F.col(id_column).alias("doc_id"), F.xxhash64(text_column).alias("digest"), F.col(text_column).alias("text")
@@ -134,7 +140,8 @@ def repeated_lines(
     place = F.struct("doc_id", "digest", "number")
     firsts = store(lines.groupBy("line").agg(F.min(place).alias("first")), "first-lines")
     distinct = store(
-        lines.join(firsts.withColumnRenamed("line", "of"), (F.col("line") == F.col("of")) & place.eqNullSafe(F.col("first")))
+        lines.where(F.size("own") > 0)
+        .join(firsts.withColumnRenamed("line", "of"), (F.col("line") == F.col("of")) & place.eqNullSafe(F.col("first")))
         .select("line", "parity", "own", "probes")
         .dropDuplicates(["line"]),
         "distinct-lines",
@@ -219,8 +226,14 @@ def drop_repeated_lines(
     )
     same = docs[id_column].eqNullSafe(by_document["_id"]) & (F.xxhash64(docs[text_column]) == by_document["_digest"])
     joined = docs.join(by_document, same, "left")
-    kept = F.filter(F.split(text_column, "\n"), lambda line, i: ~F.array_contains("_dropped", i))
-    text = F.when(F.col("_dropped").isNull(), F.col(text_column)).otherwise(F.array_join(kept, "\n"))
+
+    def without_dropped(lines: F.Column) -> F.Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_dropped"))
+        return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
+
+    # The array of one element has the text split once, not again for each line.
+    left = F.transform(F.array(F.split(text_column, "\n")), without_dropped)[0]
+    text = F.when(F.col("_dropped").isNull(), F.col(text_column)).otherwise(left)
     return joined.select(
         *[text.alias(c) if c == text_column else docs[c] for c in docs.columns],
         F.coalesce(F.size("_dropped"), F.lit(0)).alias("lines_dropped"),

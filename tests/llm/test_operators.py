@@ -139,6 +139,13 @@ def test_repeated_lines_match_exact_comparison(spark):
     assert {(r["doc_id"], r["number"]) for r in linededup.repeated_lines(frame(spark, docs)).collect()} == expected
 
 
+def test_short_lines_repeat_only_equal_ones(spark):
+    long = prose(70, 12)
+    docs = [(1, f"Share this\n\n{long}\nPage 1"), (2, f"Share this\n\n{long}x\nPage 2\n \nPage 2\n "), (3, "Share this")]
+    found = {r["doc_id"]: (r["text"], r["lines_dropped"]) for r in linededup.drop_repeated_lines(frame(spark, docs)).collect()}
+    assert found == {1: (docs[0][1], 0), 2: ("\nPage 2\n \n ", 3), 3: ("", 1)}
+
+
 def _edits(a: bytes, b: bytes) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
