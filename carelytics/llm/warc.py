@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from carelytics.session import store
 
 RECORD_ID = "urn:page:"
-_RECORD_START = re.compile(rb"\x1f\x8b\x08|(?:(?<=\n)|\A)WARC/1\.[01]\r\n")
+_VERSION_LINE = re.compile(rb"(?:(?<=\n)|\A)WARC/1\.[01]\r\n")
+_RECORD_START = re.compile(rb"\x1f\x8b\x08|" + _VERSION_LINE.pattern)
+_UNPACK_BYTES = 1 << 16
 _CRLF = "\r\n"
 
 READ_SCHEMA = (
@@ -132,56 +134,99 @@ def _parse(data: bytes, at: int) -> tuple[Record, int]:
     return Record(at, end + 4 - at, None, headers, payload, count, digest or None), end + 4
 
 
-def _parse_member(data: bytes, at: int) -> tuple[list[Record], int]:
-    """The records of the gzip member at ``at``, and where the member ends."""
-    unpacker = zlib.decompressobj(31)
-    try:
-        content = unpacker.decompress(memoryview(data)[at:])
-    except zlib.error as error:
-        raise _Damaged(f"gzip member: {error}") from error
-    if not unpacker.eof:
-        raise _Damaged("gzip member is cut off")
-    end, inner, records = len(data) - len(unpacker.unused_data), 0, []
-    while inner < len(content):
-        record, inner = _parse(content, inner)
-        records.append(record)
-    for record in records:
+def _unpack(data: bytes, at: int) -> tuple[bytes, int, str | None]:
+    """All that the gzip member at ``at`` still unpacks to, where that ends, and what is wrong there, if anything."""
+    unpacker, parts, step = zlib.decompressobj(31), [], _UNPACK_BYTES
+    while not unpacker.eof:
+        if at >= len(data):
+            return b"".join(parts), at, "gzip member is cut off"
+        before, packed = unpacker.copy(), data[at : at + step]
+        try:
+            parts.append(unpacker.decompress(packed))
+        except zlib.error as error:
+            if step == 1:
+                return b"".join(parts), at, f"gzip member: {error}"
+            # An error takes the whole step's output with it, so go on from before it in single bytes.
+            unpacker, step = before, 1
+            continue
+        at += len(packed)
+    return b"".join(parts), at - len(unpacker.unused_data), None
+
+
+def _parse_member(data: bytes, at: int) -> tuple[list[Record], int, str | None]:
+    """The records of the gzip member at ``at`` with the gaps between them, where they end, and what broke the member off."""
+    content, end, broken = _unpack(data, at)
+    found = list(_salvage(content, _VERSION_LINE))
+    if broken and found and not found[-1].headers.get("warc-payload-digest", "").startswith("sha256:"):
+        # Neither a checksum nor a next record confirms one that reaches to the break.
+        found[-1].problem = broken
+    if all(r.problem for r in found) and (found or broken):
+        raise _Damaged(broken or found[0].problem)
+    if broken:
+        while found[-1].problem:
+            found.pop()
+        # The damage may lie far before the byte that shows it, and another member between them: go back to the
+        # last intact record. Its last byte is left out, as unpacking it could read on into what follows.
+        unpacker = zlib.decompressobj(31)
+        unpacker.decompress(memoryview(data)[at:], found[-1].offset + found[-1].length - 1)
+        end = len(data) - len(unpacker.unconsumed_tail)
+    for record in found:
+        if record.problem:
+            record.problem += f", in bytes {record.offset} to {record.offset + record.length} of the unpacked gzip member"
         record.offset, record.length = at, end - at
-    return records, end
-
+    return found, end, broken
 
-def read_records(data: bytes) -> Iterator[Record]:
-    """Every intact record of an archive file, plain or with gzip members, and the gaps between them.
 
-    A record counts as intact if its length leads to its end and its payload
-    has the stated digest. Where that fails, the search goes on byte by byte
-    for the next gzip member or version line that starts an intact record;
-    the bytes passed over come out as one record with ``problem`` set. An
-    archive embedded in the payload of a damaged record is therefore
-    recovered as records of its own.
-    """
+def _salvage(data: bytes, starts: re.Pattern[bytes]) -> Iterator[Record]:
+    """Intact records, which begin where ``starts`` matches, and the gaps between them."""
     at, gap, problem = 0, None, None
     while at < len(data):
-        start = _RECORD_START.match(data, at)
+        start, broken = starts.match(data, at), None
         try:
             if start is None:
                 raise _Damaged("no record starts here")
-            found, end = _parse_member(data, at) if data[at] == 0x1F else _parse(data, at)
+            if data[at] == 0x1F:
+                found, end, broken = _parse_member(data, at)
+            else:
+                record, end = _parse(data, at)
+                found = [record]
         except _Damaged as error:
             if gap is None:
                 gap, problem = at, str(error)
-            later = _RECORD_START.search(data, at + 1)
+            later = starts.search(data, at + 1)
             at = later.start() if later else len(data)
             continue
         if gap is not None:
             yield Record(gap, at - gap, problem)
             gap = None
-        yield from found if isinstance(found, list) else [found]
+        yield from found
         at = end
+        if broken:
+            gap, problem = end, broken
     if gap is not None:
         yield Record(gap, len(data) - gap, problem)
 
 
+def read_records(data: bytes) -> Iterator[Record]:
+    """Every intact record of an archive file, plain or with gzip members, and the gaps between them.
+
+    A record counts as intact if its length leads to its end and its payload
+    has the stated digest, if any. Where that fails, the search goes on byte
+    by byte for the next gzip member or version line that starts an intact
+    record; the bytes passed over come out as one record with ``problem`` set.
+    An archive embedded in the payload of a damaged record is therefore
+    recovered as records of its own.
+
+    A gzip member may hold any number of records. They are searched in the
+    same way, in as much as can be unpacked, and have the member's offset and
+    length. A gap between them has these too, and ``problem`` tells its place
+    in the unpacked bytes. Where a member breaks off, the gap begins after its
+    last intact record. A record that reaches to the break counts as intact only
+    with a SHA-256 digest.
+    """
+    return _salvage(data, _RECORD_START)
+
+
 def _reader(with_payload: bool):
     names = [c.split()[0] for c in READ_SCHEMA.split(", ")]
     kinds = [pa.string(), pa.int64(), pa.int64(), *[pa.string()] * 6, pa.int64(), pa.binary()]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import hashlib
 import os
 import random
 
@@ -69,11 +70,16 @@ def test_pieces_encode_like_whole_texts():
             assert own.count(text) == len(expected.ids)
 
 
-def test_damaged_archives_lose_only_the_damaged_records():
-    def record(i: int, payload: bytes) -> bytes:
-        head = f"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <{i}>\r\nContent-Length: {len(payload)}\r\n\r\n"
-        return head.encode() + payload + b"\r\n\r\n"
+def record(i: int, payload: bytes) -> bytes:
+    head = f"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <{i}>\r\nContent-Length: {len(payload)}\r\n\r\n"
+    return head.encode() + payload + b"\r\n\r\n"
+
+
+def intact(data: bytes) -> list[int]:
+    return [int(r.headers["warc-record-id"][1:-1]) for r in warc.read_records(data) if not r.problem]
+
 
+def test_damaged_archives_lose_only_the_damaged_records():
     # Deliberately corrupted bytes: a wrong length, a cut gzip member and noise.
     wrong = record(1, b"x" * 50).replace(b"Length: 50", b"Length: 51")
     cut = gzip.compress(record(3, b"y" * 500))[:-9]
@@ -84,6 +90,29 @@ def test_damaged_archives_lose_only_the_damaged_records():
     assert [length for _, length in gaps] == [len(wrong), len(cut), 5]
 
 
+def test_damaged_gzip_members_keep_their_intact_records():
+    def signed(i: int, payload: bytes) -> bytes:
+        digest = f"WARC-Payload-Digest: sha256:{hashlib.sha256(payload).hexdigest()}\r\nContent-Length"
+        return record(i, payload).replace(b"Content-Length", digest.encode(), 1)
+
+    # Deliberately corrupted archives of random bytes, each packed as a single member.
+    records = [signed(i, random.Random(i).randbytes(30_000)) for i in range(9)]
+    wrong = records[4].replace(b"Length: 30000", b"Length: 30001")
+    start, inner = sum(map(len, records[:4])), gzip.compress(b"".join([*records[:4], wrong, *records[5:]]))
+    assert intact(inner) == [0, 1, 2, 3, 5, 6, 7, 8]
+    gap = next(r for r in warc.read_records(inner) if r.problem)
+    assert f"bytes {start} to {start + len(wrong)} of" in gap.problem and (gap.offset, gap.length) == (0, len(inner))
+    for level in (0, 6):
+        whole = gzip.compress(b"".join(records), level)
+        middle = len(whole) // 2
+        assert intact(whole[:middle] + bytes([whole[middle] ^ 1]) + whole[middle + 1 :]) == [0, 1, 2, 3, 5, 6, 7, 8]
+        for cut, n in ((len(whole) - 4, 9), (200_000, 6), (100_000, 3)):
+            assert intact(whole[:cut]) == list(range(n))
+            assert intact(whole[:cut] + gzip.compress(record(20, b"z")) + gzip.compress(record(21, b""))) == [*range(n), 20, 21]
+            last = list(warc.read_records(whole[:cut]))[-1]
+            assert last.problem == "gzip member is cut off" and last.offset + last.length == cut and last.length < 30_200
+
+
 def test_archives_round_trip(spark, tmp_path):
     page = "<html>" + "x" * 200 + "WARC/1.1\r\n</html>"
     rows = [(1, "http://a\n", page), (2, None, page), (3, "http://c", None), (4, "u", "short"), (5, "u", "short")]
