@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from carelytics.session import store
 
 RECORD_ID = "urn:page:"
-_VERSION_LINE = re.compile(rb"(?:(?<=\n)|\A)WARC/1\.[01]\r\n")
+_VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _RECORD_START = re.compile(rb"\x1f\x8b\x08|" + _VERSION_LINE.pattern)
 _UNPACK_BYTES = 1 << 16
 _CRLF = "\r\n"
@@ -110,6 +110,10 @@ def _parse(data: bytes, at: int) -> tuple[Record, int]:
     if head_end < 0:
         raise _Damaged("no end of header")
     headers = _headers(data[at:head_end])
+    # A value may end like a version line, but only a new record has its type and length after that.
+    inner = _VERSION_LINE.search(data, at + 1, head_end)
+    if inner and {"warc-type", "content-length"} <= _headers(data[inner.start() : head_end]).keys():
+        raise _Damaged("another record starts within the header")
     size = headers.get("content-length", "")
     if not size.isascii() or not size.isdigit():
         raise _Damaged("no content length")

@@ -90,6 +90,15 @@ def test_damaged_archives_lose_only_the_damaged_records():
     assert [length for _, length in gaps] == [len(wrong), len(cut), 5]
 
 
+def test_a_record_cut_in_mid_line_does_not_take_the_next_one_along():
+    # Deliberately cut: once within the payload, once within the header.
+    for cut in (-20, 30):
+        torn = record(1, b"x" * 50)[:cut]
+        found = list(warc.read_records(record(0, b"") + torn + record(2, b"y") + record(3, b"")))
+        assert [r.headers.get("warc-record-id") for r in found] == ["<0>", None, "<2>", "<3>"]
+        assert found[1].length == len(torn)
+
+
 def test_damaged_gzip_members_keep_their_intact_records():
     def signed(i: int, payload: bytes) -> bytes:
         digest = f"WARC-Payload-Digest: sha256:{hashlib.sha256(payload).hexdigest()}\r\nContent-Length"
