@@ -26,7 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Without repeated lines; a document of which no text remains is dropped, one that had none stays."""
-    left = linededup.drop_repeated_lines(docs).where((F.col("lines_dropped") == 0) | (F.trim("text") != ""))
+    left = linededup.drop_repeated_lines(docs).where((F.col("lines_dropped") == 0) | F.col("text").rlike(r"\S"))
     changed = F.when(F.col("lines_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return left.withColumn("n_chars", changed.cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
