@@ -13,15 +13,21 @@ from carelytics.llm import decontamination, jobs, linededup, neardup, packing, t
 from carelytics.session import store
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is not in ``ids``; those without an id stay."""
-    return docs.join(store(ids.distinct(), "rejected"), "doc_id", "left_anti")
+def _with_content(docs: DataFrame) -> DataFrame:
+    """``docs`` with the digest of each text as ``content``: what is decided by text alone holds for all its copies."""
+    return docs.withColumn("content", F.sha2("text", 256))
+
+
+def _without(docs: DataFrame, contents: DataFrame) -> DataFrame:
+    """The documents, copies and those without an id included, whose text's digest is not in ``contents``."""
+    rejected = store(contents.toDF("content").distinct(), "rejected")
+    return _with_content(docs).join(rejected, "content", "left_anti").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Without the documents that have a toxic span."""
-    scores = toxicity.score_toxicity(docs, jobs.toxicity_model(spark, docs, folder))
-    return _only(docs, scores.where("score >= 0.5").select("doc_id"))
+    scores = toxicity.score_toxicity(_with_content(docs), jobs.toxicity_model(spark, docs, folder), id_column="content")
+    return _without(docs, scores.where("score >= 0.5").select("doc_id"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,15 +38,21 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of similar ones."""
-    groups = neardup.near_duplicates(docs)
-    return _only(docs, groups.where(~F.col("kept")).select("doc_id"))
+    """One row of each group of similar documents, that with the smallest id, and one of equal rows without words."""
+    rows = store(docs.withColumn("row", F.monotonically_increasing_id()), "rows")
+    groups = neardup.near_duplicates(rows, id_column="row").withColumnRenamed("doc_id", "row")
+    wordless = F.col("n_shingles") == 0
+    group = F.when(wordless, F.col("content")).otherwise(F.col("component_id"))
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
+    members = rows.select("row", "doc_id", F.xxhash64("doc_id", "text").alias("content")).join(groups, "row")
+    firsts = members.groupBy(wordless.alias("wordless"), group.alias("group")).agg(F.min(place).alias("first"))
+    return rows.join(store(firsts.select("first.row"), "kept-rows"), "row", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Without the documents that hold benchmark passages."""
-    found = decontamination.find_contamination(docs, jobs.read_table(spark, folder, "benchmark"))
-    return _only(docs, found.where("contaminated").select("doc_id"))
+    found = decontamination.find_contamination(_with_content(docs), jobs.read_table(spark, folder, "benchmark"), id_column="content")
+    return _without(docs, found.where("contaminated").select("doc_id"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

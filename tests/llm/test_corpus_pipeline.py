@@ -14,3 +14,15 @@ def test_documents_left_with_blank_lines_only_are_dropped(spark):
     text = f"{prose(1, 20)}\n\n\n{prose(2, 20)}"
     docs = frame(spark, [(1, text), (2, text), (3, None), (4, "\n\n")])
     assert sorted(r["doc_id"] for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()) == [1, 3, 4]
+
+
+def test_rows_are_judged_by_themselves_whatever_their_ids(spark, tmp_path):
+    passage, clean, other = prose(3, 30), prose(4, 30), prose(5, 30)
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = frame(spark, [(1, passage), (1, clean), (None, passage), (None, other)])
+    left = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))
+    assert {(r["doc_id"], r["text"]) for r in left.collect()} == {(1, clean), (None, other)}
+
+    docs = frame(spark, [(None, clean), (3, clean), (2, clean), (2, clean), (2, other), (5, ""), (5, ""), (6, "")])
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted((r["doc_id"], r["text"]) for r in left.collect()) == sorted([(2, clean), (2, other), (5, ""), (6, "")])
