@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from carelytics.llm import decontamination, linededup, neardup, packing, quality_model, quality_rules, samples
 from carelytics.llm import sharding, token_counts, toxicity, warc
-from carelytics.session import scratch_path
+from carelytics.session import checkpoint_root, scratch_path
 
 
 def tokenizer_path(name: str) -> str:
@@ -45,10 +45,15 @@ def filter_by_rules(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules.judge_documents(read_table(spark, folder, "documents"))
 
 
-def count_document_tokens(spark: SparkSession, folder: str, limit: int = 1024) -> DataFrame:
-    """Token count of every document, and whether it exceeds ``limit``."""
+def count_document_tokens(spark: SparkSession, folder: str, limit: int = 1024, cache: str | None = None) -> DataFrame:
+    """Token count of every document, and whether it exceeds ``limit``.
+
+    Counts are kept for later runs in the folder ``cache``, by default
+    ``token-counts`` below the checkpoint root.
+    """
+    cache = cache or os.path.join(checkpoint_root(spark), "token-counts")
     counts = token_counts.count_tokens(
-        read_table(spark, folder, "documents"), scratch_path(spark, "token-counts"), tokenizer_path("byte_bpe_50k.json")
+        read_table(spark, folder, "documents"), cache, tokenizer_path("byte_bpe_50k.json")
     )
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 

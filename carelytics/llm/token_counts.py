@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import os
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelytics.llm.text import slices
@@ -22,6 +24,11 @@ def tokenizer_version(tokenizer_file: str) -> str:
         return hashlib.file_digest(f, "sha256").hexdigest()
 
 
+def _stored(spark: SparkSession, cache: str, version: str) -> DataFrame:
+    every = spark.read.schema(CACHE_SCHEMA).option("recursiveFileLookup", "true").parquet(cache)
+    return every.where(F.col("tokenizer") == version)
+
+
 def _counter(tokenizer_file: str):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = encoder(tokenizer_file)
@@ -38,9 +45,9 @@ def count_tokens(
 ) -> DataFrame:
     """``doc_id, n_bytes, n_tokens`` of every document, encoding only texts whose count is not stored yet.
 
-    ``cache`` is the folder of a Parquet table keyed by tokenizer version and
+    ``cache`` is a folder of Parquet tables keyed by tokenizer version and
     content digest; it is made on first use, and this call's new counts are
-    appended to it. Of each text that is new, one copy is encoded. A null text
+    added in a folder of their own, so that several jobs can share it. Of each text that is new, one copy is encoded. A null text
     counts as empty. Rows with a null or repeated id get their own counts.
     """
     spark = docs.sparkSession
@@ -53,7 +60,7 @@ def count_tokens(
     )
     keys = texts.select("doc_id", "digest", F.octet_length("text").cast("bigint").alias("n_bytes")).checkpoint()
     try:
-        known = spark.read.schema(CACHE_SCHEMA).parquet(cache).where(F.col("tokenizer") == version)
+        known = _stored(spark, cache, version)
     except AnalysisException:
         known = spark.createDataFrame([], CACHE_SCHEMA)
     # The copy to encode: the smallest id of each digest, null ids only where there is no other.
@@ -64,7 +71,7 @@ def count_tokens(
         "left_semi",
     )
     counted = misses.select("digest", "text").mapInArrow(_counter(tokenizer_file), "digest binary, n_tokens bigint")
-    counted.select(F.lit(version).alias("tokenizer"), "digest", "n_tokens").write.mode("append").parquet(cache)
-    stored = spark.read.schema(CACHE_SCHEMA).parquet(cache).where(F.col("tokenizer") == version)
-    counts = stored.groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
+    added = os.path.join(cache, uuid.uuid4().hex)
+    counted.select(F.lit(version).alias("tokenizer"), "digest", "n_tokens").write.parquet(added)
+    counts = _stored(spark, cache, version).groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
     return keys.join(counts, "digest").select("doc_id", "n_bytes", "n_tokens")

@@ -12,9 +12,10 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from carelytics.llm import decontamination, linededup, neardup, packing, quality_model, quality_rules, sharding
+from carelytics.llm import decontamination, jobs, linededup, neardup, packing, quality_model, quality_rules, sharding
 from carelytics.llm import token_counts, toxicity, warc
 from carelytics.llm.tokens import PieceEncoder
+from carelytics.session import checkpoint_root
 
 WORDS = [a + b for a in ("ba", "ce", "di", "fo", "gu", "hé") for b in ("lan", "mer", "nis", "pot", "rus", "tak", "vel")]
 SCHEMA = "doc_id long, text string, source string, score int, id int, shard int, a int, line int, host int"
@@ -70,6 +71,16 @@ def test_pieces_encode_like_whole_texts():
             assert own.count(text) == len(expected.ids)
 
 
+def test_later_runs_count_only_new_texts(spark, tmp_path):
+    cache, stored = os.path.join(checkpoint_root(spark), "token-counts"), []
+    for n in (3, 3, 5):
+        folder = str(tmp_path / str(len(stored)))
+        frame(spark, [(i, prose(200 + i, 9)) for i in range(n)]).write.parquet(f"{folder}/documents.parquet")
+        assert jobs.count_document_tokens(spark, folder).where("n_tokens > 0").count() == n
+        stored.append(spark.read.option("recursiveFileLookup", "true").parquet(cache).count())
+    assert [s - stored[0] for s in stored] == [0, 0, 2]
+
+
 def record(i: int, payload: bytes) -> bytes:
     head = f"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <{i}>\r\nContent-Length: {len(payload)}\r\n\r\n"
     return head.encode() + payload + b"\r\n\r\n"
