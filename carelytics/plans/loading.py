@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from carelytics.operators.joins import join_spread
 from carelytics.schemas import FOREIGN_KEYS, LENGTH_LIMITS, PRIMARY_KEYS, REQUIRED_COLUMNS
+from carelytics.session import remove_folder
 from carelytics.sources.sinks import write_table
 
 SUMMARY_SCHEMA = "table_name string, rows_in bigint, rows_clean bigint, rows_quarantined bigint"
@@ -126,13 +127,6 @@ def refresh_saved_results(
     return result
 
 
-def remove_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this job created, through the Hadoop file system of its path."""
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
-
-
 def latest_saved_result(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """The stored result of an analysis from the newest completed run."""
     runs = spark.read.parquet(os.path.join(out_dir, RUN_LOG))

@@ -64,6 +64,21 @@ def scratch_path(spark: SparkSession, name: str, fallback: str | None = None) ->
     return os.path.join(checkpoint_root(spark, fallback), f"{name}-{uuid.uuid4().hex}")
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def _write(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df``, delete the shuffle files that this took, and read the table back."""
+    spark = df.sparkSession
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def store(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once below the checkpoint root and read it back.
 
@@ -71,9 +86,40 @@ def store(df: DataFrame, name: str) -> DataFrame:
     Spark knows the table's true size when it chooses between broadcasting it
     and splitting a hot key's rows.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _write(df, scratch_path(df.sparkSession, name))
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created, through the Hadoop file system of its path."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+class Intermediates:
+    """Tables stored on the way to a result, each deleted once nothing reads it any more.
+
+    Only tables that this object stored are ever deleted.
+    """
+
+    def __init__(self):
+        self._stored: list[tuple[DataFrame, str]] = []
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        path = scratch_path(df.sparkSession, name)
+        table = _write(df, path)
+        self._stored.append((table, path))
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Delete these tables; nothing may read them afterwards."""
+        for table, path in self._stored:
+            if any(table is t for t in tables):
+                remove_folder(table.sparkSession, path)
+        self._stored = [s for s in self._stored if not any(s[0] is t for t in tables)]
+
+    def keep_only(self, *tables: DataFrame) -> None:
+        """Delete every stored table but these."""
+        self.drop(*[t for t, _ in self._stored if not any(t is k for k in tables)])
 
 
 # Shuffle partition size adaptive execution aims for when it merges partitions.
