@@ -12,6 +12,7 @@ what they equal, so they are found by their digest alone.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from os.path import commonprefix
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelytics.llm.text import IS_WORD_BYTE, Words, mix64, slices
-from carelytics.session import store
+from carelytics.session import Intermediates
 
 _ROW = ["doc_id", "digest"]
 _PARITY_BIT = (np.uint64(1) << (mix64(np.arange(1, 257, dtype=np.uint64)) % np.uint64(64))).astype(np.uint64)
@@ -72,43 +73,86 @@ def segment_keys(texts: Words, starts: np.ndarray, ends: np.ndarray, limit: int)
     return np.stack(own, axis=1).view(np.int64), np.stack(probes, axis=1).view(np.int64)
 
 
-def _line_reader(limit: int, min_bytes: int):
+def _lines_of(part: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts of ``part``, and each line's first and past-the-end byte, row and number within its text."""
+    texts = Words(part.column("text"), fold_case=False)
+    breaks = np.flatnonzero(texts.data == 0x0A)
+    starts = np.sort(np.concatenate([texts.text_starts, breaks + 1]))
+    ends = np.sort(np.concatenate([texts.text_starts + texts.text_lengths, breaks]))
+    row = np.searchsorted(texts.text_starts, starts, side="right") - 1
+    return texts, starts, ends, row, np.arange(len(starts)) - np.searchsorted(row, row)
+
+
+def _line_reader(min_bytes: int):
+    """Digest and place of every line that is not blank, or at least ``min_bytes`` long."""
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                texts = Words(part.column("text"), fold_case=False)
-                breaks = np.flatnonzero(texts.data == 0x0A)
-                starts = np.sort(np.concatenate([texts.text_starts, breaks + 1]))
-                ends = np.sort(np.concatenate([texts.text_starts + texts.text_lengths, breaks]))
-                row = np.searchsorted(texts.text_starts, starts, side="right") - 1
-                number = np.arange(len(starts)) - np.searchsorted(row, row)
+                texts, starts, ends, row, number = _lines_of(part)
                 filled = np.concatenate(([0], np.cumsum(IS_WORD_BYTE[texts.data])))
                 used = np.flatnonzero((ends - starts >= min_bytes) | (filled[ends] > filled[starts]))
-                starts, ends, row, number = starts[used], ends[used], row[used], number[used]
-                long = ends - starts >= min_bytes
-                odd = np.concatenate(([np.uint64(0)], np.bitwise_xor.accumulate(_PARITY_BIT[texts.data])))
-                own, probes = segment_keys(texts, starts[long], ends[long], limit)
-
-                def lists(keys: np.ndarray) -> pa.Array:
-                    """The keys of the long lines, and empty lists for the others."""
-                    offsets = np.concatenate(([0], np.cumsum(long))).astype(np.int32) * np.int32(keys.shape[1])
-                    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.ascontiguousarray(keys).ravel()))
-
+                rows = pa.array(row[used])
                 yield pa.record_batch(
                     {
-                        "doc_id": part.column("doc_id").take(pa.array(row)),
-                        "digest": part.column("digest").take(pa.array(row)),
-                        "number": pa.array(number, pa.int32()),
-                        "line": pa.array(texts.span_hashes(starts, ends).view(np.int64)),
-                        "parity": pa.array((odd[ends] ^ odd[starts]).view(np.int64)),
-                        "own": lists(own),
-                        "probes": lists(probes),
+                        "doc_id": part.column("doc_id").take(rows),
+                        "digest": part.column("digest").take(rows),
+                        "number": pa.array(number[used], pa.int32()),
+                        "line": pa.array(texts.span_hashes(starts[used], ends[used]).view(np.int64)),
                     }
                 )
 
     return read
 
 
+def _segment_reader(limit: int, min_bytes: int):
+    """Digest, byte parities and segment keys of every long line, once for each slice of the texts."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                texts, starts, ends, _, _ = _lines_of(part)
+                long = np.flatnonzero(ends - starts >= min_bytes)
+                line, first = np.unique(texts.span_hashes(starts[long], ends[long]), return_index=True)
+                starts, ends = starts[long[first]], ends[long[first]]
+                odd = np.concatenate(([np.uint64(0)], np.bitwise_xor.accumulate(_PARITY_BIT[texts.data])))
+                lists = []
+                for keys in segment_keys(texts, starts, ends, limit):
+                    offsets = np.arange(len(line) + 1, dtype=np.int32) * np.int32(keys.shape[1])
+                    lists.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.ascontiguousarray(keys).ravel())))
+                columns = [pa.array(line.view(np.int64)), pa.array((odd[ends] ^ odd[starts]).view(np.int64)), *lists]
+                yield pa.record_batch(columns, ["line", "parity", "own", "probes"])
+
+    return read
+
+
+def _line_pairs(texts: DataFrame, limit: int, min_bytes: int, tables: Intermediates, passes: int = 4) -> DataFrame:
+    """``a, b``: distinct long lines that share a segment where ``limit`` edits would leave one.
+
+    The segments are matched in ``passes`` parts by their hash, so that the
+    disk holds the shuffled keys of one part at a time.
+    """
+    schema = "line bigint, parity bigint, own array<bigint>, probes array<bigint>"
+    distinct = tables.store(
+        texts.select("text").mapInArrow(_segment_reader(limit, min_bytes), schema).dropDuplicates(["line"]), "distinct-lines"
+    )
+    # An edit changes the parity of at most two byte values' counts.
+    close = F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b"))) <= 2 * limit
+    found = []
+    for part in range(passes):
+        here = F.pmod("key", F.lit(passes)) == part
+        index = distinct.select(F.col("line").alias("a"), F.col("parity").alias("parity_a"), F.explode("own").alias("key"))
+        probe = distinct.select(
+            F.col("line").alias("b"), F.col("parity").alias("parity_b"), F.explode(F.concat("own", "probes")).alias("key")
+        )
+        pairs = index.where(here).join(probe.where(here), "key").where(close & (F.col("a") != F.col("b")))
+        found.append(tables.store(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs"))
+    tables.drop(distinct)
+    every = tables.store(reduce(DataFrame.unionByName, found).distinct(), "line-pairs")
+    tables.drop(*found)
+    return every
+
+
 def _distances(limit: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,7 +164,12 @@ def _distances(limit: int):
 
 
 def repeated_lines(
-    docs: DataFrame, limit: int = 2, min_bytes: int = 32, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    limit: int = 2,
+    min_bytes: int = 32,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    tables: Intermediates | None = None,
 ) -> DataFrame:
     """Every line that an earlier one repeats: ``doc_id, digest, number, first_doc_id, first_number, distance``.
 
@@ -130,32 +179,19 @@ def repeated_lines(
     repeat only equal ones, and blank ones among them, which separate
     paragraphs, are left alone. ``digest`` is xxhash64 of the text: rows with
     equal id and text count as one document. Null texts have no lines.
+    The result reads stored tables, which ``tables`` can delete later on.
     """
+    tables = tables or Intermediates()
     texts = docs.select(
         F.col(id_column).alias("doc_id"), F.xxhash64(text_column).alias("digest"), F.col(text_column).alias("text")
     )
     kind = texts.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, digest bigint, number int, line bigint, parity bigint, own array<bigint>, probes array<bigint>"
-    lines = store(texts.mapInArrow(_line_reader(limit, min_bytes), schema), "lines")
+    schema = f"doc_id {kind}, digest bigint, number int, line bigint"
+    lines = tables.store(texts.mapInArrow(_line_reader(min_bytes), schema), "lines")
     place = F.struct("doc_id", "digest", "number")
-    firsts = store(lines.groupBy("line").agg(F.min(place).alias("first")), "first-lines")
-    distinct = store(
-        lines.where(F.size("own") > 0)
-        .join(firsts.withColumnRenamed("line", "of"), (F.col("line") == F.col("of")) & place.eqNullSafe(F.col("first")))
-        .select("line", "parity", "own", "probes")
-        .dropDuplicates(["line"]),
-        "distinct-lines",
-    )
-    index = distinct.select(F.col("line").alias("a"), F.col("parity").alias("parity_a"), F.explode("own").alias("key"))
-    probe = distinct.select(
-        F.col("line").alias("b"), F.col("parity").alias("parity_b"), F.explode(F.concat("own", "probes")).alias("key")
-    )
-    # An edit changes the parity of at most two byte values' counts.
-    close = F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b"))) <= 2 * limit
-    pairs = store(index.join(probe, "key").where(close & (F.col("a") != F.col("b"))).select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    ).distinct(), "line-pairs")
-    wanted = store(
+    firsts = tables.store(lines.groupBy("line").agg(F.min(place).alias("first")), "first-lines")
+    pairs = _line_pairs(texts, limit, min_bytes, tables)
+    wanted = tables.store(
         pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(firsts, "line").select("line", "first.*"), "lines-to-compare"
     )
     holders = wanted.select(*_ROW).distinct()
@@ -170,7 +206,7 @@ def repeated_lines(
         & (contents["digest"] == wanted["digest"])
         & (contents["number"] == wanted["number"])
     )
-    contents = store(contents.join(wanted, here).select("line", "content"), "line-texts")
+    contents = tables.store(contents.join(wanted, here).select("line", "content"), "line-texts")
     compared = (
         pairs.join(contents.select(F.col("line").alias("a"), F.col("content").alias("text_a")), "a")
         .join(contents.select(F.col("line").alias("b"), F.col("content").alias("text_b")), "b")
@@ -178,14 +214,14 @@ def repeated_lines(
         .mapInArrow(_distances(limit), "a bigint, b bigint, distance int")
         .where("distance is not null")
     )
-    near = store(compared, "near-lines")
+    near = tables.store(compared, "near-lines")
     both = near.unionByName(near.select(F.col("b").alias("a"), F.col("a").alias("b"), "distance"))
     earliest = (
         both.join(firsts.withColumnRenamed("line", "b"), "b")
         .groupBy(F.col("a").alias("line"))
         .agg(F.min(F.struct("first", "distance")).alias("near"))
     )
-    targets = store(
+    targets = tables.store(
         firsts.join(earliest, "line", "left").select(
             "line",
             F.when(F.col("near.first") < F.col("first"), F.col("near")).otherwise(
@@ -194,6 +230,7 @@ def repeated_lines(
         ),
         "line-targets",
     )
+    tables.keep_only(lines, targets)
     return (
         lines.select("doc_id", "digest", "number", "line")
         .join(targets, "line")
@@ -215,15 +252,18 @@ def drop_repeated_lines(
     """``docs`` without the lines that repeated_lines finds, plus ``lines_dropped`` and ``copied_from``.
 
     ``copied_from`` lists the ids of the documents that hold the lines' first
-    occurrences. All other columns and texts stay as they are.
+    occurrences. Columns of these two names that ``docs`` has already are
+    replaced. All other columns and texts stay as they are.
     """
-    repeats = repeated_lines(docs, limit, min_bytes, id_column, text_column)
-    by_document = store(
+    docs, tables = docs.drop("lines_dropped", "copied_from"), Intermediates()
+    repeats = repeated_lines(docs, limit, min_bytes, id_column, text_column, tables)
+    by_document = tables.store(
         repeats.groupBy(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest")).agg(
             F.collect_set("number").alias("_dropped"), F.sort_array(F.collect_set("first_doc_id")).alias("copied_from")
         ),
         "dropped-lines",
     )
+    tables.keep_only(by_document)
     same = docs[id_column].eqNullSafe(by_document["_id"]) & (F.xxhash64(docs[text_column]) == by_document["_digest"])
     joined = docs.join(by_document, same, "left")
 

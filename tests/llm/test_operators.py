@@ -228,3 +228,13 @@ def test_toxic_words_are_located():
     words = toxicity.Words(pa.array(["Such a troll, " + prose(99, 20), prose(98, 20)]), inside=toxicity.IS_ALPHANUMERIC)
     chance = model.marginals(words, toxicity.token_features(words))
     assert chance.argmax() == 2 and chance[2] > 0.5 and chance[words.row == 1].max() < 0.5
+
+
+def test_line_removal_runs_on_its_own_result_and_leaves_one_table(spark):
+    docs = frame(spark, [(i, f"{prose(300, 9)}\n{prose(301 + i, 9)}") for i in range(4)])
+    before = set(os.listdir(checkpoint_root(spark)))
+    once = linededup.drop_repeated_lines(docs)
+    assert [n.rsplit("-", 1)[0] for n in set(os.listdir(checkpoint_root(spark))) - before] == ["dropped-lines"]
+    assert once.agg({"lines_dropped": "sum"}).first()[0] == 3
+    again = linededup.drop_repeated_lines(once)
+    assert again.columns == once.columns and again.agg({"lines_dropped": "sum"}).first()[0] == 0
