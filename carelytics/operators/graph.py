@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelytics.session import checkpoint_root, store
+from carelytics.session import Intermediates, store
 
 
 def _signature(links: DataFrame) -> tuple:
@@ -26,28 +26,30 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     ``left`` and ``right`` are columns of one orderable type. Links with a
     null side, links of a node to itself and repeated links do not matter.
     """
-    checkpoint_root(links.sparkSession)
+    tables = Intermediates()
     high, low = F.greatest(left, right), F.least(left, right)
-    known = links.where(F.col(left) != F.col(right)).select(high.alias("high"), low.alias("low")).distinct().checkpoint()
+    links = links.where(F.col(left) != F.col(right)).select(high.alias("high"), low.alias("low"))
+    known = tables.store(links.distinct(), "known-links")
     before, now = None, _signature(known)
     while now != before:
         both = known.unionByName(known.select(F.col("low").alias("high"), F.col("high").alias("low")))
         # Written as a table, so that the join can split the rows of a node with very many links.
-        nearest = store(both.groupBy("high").agg(F.min("low").alias("low")), "nearest").select(
+        nearest = tables.store(both.groupBy("high").agg(F.min("low").alias("low")), "nearest").select(
             F.col("high").alias("centre"), F.least("high", "low").alias("nearest")
         )
         larger = both.join(nearest, F.col("high") == F.col("centre")).where("low > centre")
-        known = larger.select(F.col("low").alias("high"), F.col("nearest").alias("low")).distinct().checkpoint()
-        nearest = store(known.groupBy("high").agg(F.min("low").alias("nearest")), "nearest").withColumnRenamed(
-            "high", "centre"
-        )
+        known = tables.store(larger.select(F.col("low").alias("high"), F.col("nearest").alias("low")).distinct(), "known-links")
+        tables.keep_only(known)
+        smallest = tables.store(known.groupBy("high").agg(F.min("low").alias("nearest")), "nearest")
+        nearest = smallest.withColumnRenamed("high", "centre")
         smaller = known.join(nearest, F.col("high") == F.col("centre")).where("low <> nearest")
-        known = (
+        known = tables.store(
             smaller.select(F.col("low").alias("high"), F.col("nearest").alias("low"))
             .unionByName(nearest.select(F.col("centre").alias("high"), F.col("nearest").alias("low")))
-            .distinct()
-            .checkpoint()
+            .distinct(),
+            "known-links",
         )
+        tables.keep_only(known)
         before, now = now, _signature(known)
     roots = known.select("low").distinct()
     return known.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(
