@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from carelytics.llm.text import Words, gram_hashes, mix64, slices
 from carelytics.operators.graph import connected_components
-from carelytics.session import store
+from carelytics.session import Intermediates
 
 SHINGLE = 5
 BAND_REGISTERS = 5
@@ -273,12 +273,12 @@ def _shingler(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"id": part.column("doc_id"), "shingles": sets})
 
 
-def _shingles_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
+def _shingles_of(ids: DataFrame, texts: DataFrame, tables: Intermediates) -> DataFrame:
     """``id, shingles`` of the documents in ``ids``."""
-    wanted = store(ids.select(F.col("id").alias("doc_id")).distinct(), "candidate-ids")
+    wanted = tables.store(ids.select(F.col("id").alias("doc_id")).distinct(), "candidate-ids")
     kind = texts.schema["doc_id"].dataType.simpleString()
     chosen = texts.join(wanted, "doc_id", "left_semi")
-    return store(chosen.mapInArrow(_shingler, f"id {kind}, shingles array<bigint>"), "shingle-sets")
+    return tables.store(chosen.mapInArrow(_shingler, f"id {kind}, shingles array<bigint>"), "shingle-sets")
 
 
 def near_duplicates(
@@ -292,9 +292,10 @@ def near_duplicates(
     are linked with nothing. Rows that share an id count as one document. A
     row without an id gets no component and is kept.
     """
+    tables = Intermediates()
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     kind = texts.schema["doc_id"].dataType.simpleString()
-    sketched = store(
+    sketched = tables.store(
         texts.mapInArrow(
             _sketcher,
             f"doc_id {kind}, n_shingles bigint, set_a bigint, set_b bigint, sketch binary, bands array<bigint>",
@@ -302,7 +303,7 @@ def near_duplicates(
         "sketches",
     )
     filled = sketched.where("n_shingles > 0 and doc_id is not null")
-    classes = store(filled.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first")), "set-classes")
+    classes = tables.store(filled.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first")), "set-classes")
     copies = filled.select("doc_id", "set_a", "set_b").join(classes, ["set_a", "set_b"]).where("doc_id <> first")
     chosen = filled.join(
         classes.select(F.col("set_a").alias("a"), F.col("set_b").alias("b"), "first"),
@@ -319,29 +320,30 @@ def near_duplicates(
         .agg(F.min(F.struct("band", "bucket")).alias("first"))
         .select("n", "first.*")
     )
-    grouped = store(banded.join(store(buckets, "buckets"), ["bucket", "band"]), "band-members")
+    grouped = tables.store(banded.join(tables.store(buckets, "buckets"), ["bucket", "band"]), "band-members")
     sketches = chosen.select(F.col("doc_id").alias("id"), "n_shingles", "sketch")
     percent = round(100 * threshold)
 
     blocks = F.ceil(F.col("n") / F.lit(BLOCK)).cast("int")
     dealt = F.pmod(F.xxhash64("id", "bucket"), blocks).cast("int")
     dealt_out = grouped.join(sketches, "id").select("*", dealt.alias("block"), F.lit(0).alias("other"))
-    candidates = store(_map_groups(dealt_out, _spanning_links(threshold), f"a {kind}, b {kind}").distinct(), "candidates")
-    sets = _shingles_of(candidates.select(F.explode(F.array("a", "b")).alias("id")), texts)
+    candidates = tables.store(_map_groups(dealt_out, _spanning_links(threshold), f"a {kind}, b {kind}").distinct(), "candidates")
+    sets = _shingles_of(candidates.select(F.explode(F.array("a", "b")).alias("id")), texts, tables)
     pairs = candidates.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b"
     )
     shared = F.size(F.array_intersect("of_a", "of_b"))
     similar = F.lit(100) * shared >= F.lit(percent) * (F.size("of_a") + F.size("of_b") - shared)
-    links = store(pairs.where(similar).select("a", "b"), "links")
-    components = store(connected_components(links, "a", "b"), "components")
+    links = tables.store(pairs.where(similar).select("a", "b"), "links")
+    components = tables.store(connected_components(links, "a", "b"), "components")
+    tables.drop(candidates, sets)
 
     # Second pass: bands whose members are still apart. Members of a band's largest component meet only the others.
     placed = grouped.join(components.withColumnRenamed("node", "id"), "id", "left").withColumn(
         "component", F.coalesce("component", "id")
     )
     parts = placed.groupBy("bucket", "band", "component").agg(F.count(F.lit(1)).alias("size"))
-    apart = store(
+    apart = tables.store(
         parts.groupBy("bucket", "band")
         .agg(F.max(F.struct("size", "component")).alias("main"), F.sum("size").alias("n"))
         .where("n > main.size")
@@ -359,13 +361,15 @@ def near_duplicates(
         "*", F.explode(F.sequence(F.lit(0), minor_blocks - 1)).alias("block"), dealt.alias("other"), F.lit(1).alias("side")
     )
     partner_schema = f"bucket bigint, block int, other int, id {kind}, partners array<{kind}>"
-    partners = store(_map_groups(left.unionByName(right), _likely_partners(threshold), partner_schema), "partners")
-    compared = partners.join(_shingles_of(partners, texts), "id")
-    more = store(_map_groups(compared, _similar_partners(percent), f"a {kind}, b {kind}").distinct(), "more-links")
+    partners = tables.store(_map_groups(left.unionByName(right), _likely_partners(threshold), partner_schema), "partners")
+    compared = partners.join(_shingles_of(partners, texts, tables), "id")
+    more = tables.store(_map_groups(compared, _similar_partners(percent), f"a {kind}, b {kind}").distinct(), "more-links")
     every = links.unionByName(more).unionByName(copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
-    final = store(connected_components(every, "a", "b"), "final-components")
+    final = tables.store(connected_components(every, "a", "b"), "final-components")
+    sizes = tables.store(sketched.select("doc_id", "n_shingles"), "set-sizes")
+    tables.keep_only(final, sizes)
     return (
-        sketched.select("doc_id", "n_shingles")
+        sizes
         .join(final.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .select(
             "doc_id",
