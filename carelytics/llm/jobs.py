@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelytics.llm import decontamination, linededup, neardup, packing, quality_model, quality_rules, samples
-from carelytics.llm import sharding, token_counts, toxicity, warc
+from carelytics.llm import sharding, simhash, token_counts, toxicity, warc
 from carelytics.session import checkpoint_root, scratch_path
 
 
@@ -111,3 +111,8 @@ def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.octet_length(F.coalesce("text", F.lit(""))).cast("bigint").alias("bytes_left"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
     )
+
+
+def find_similar_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of every document and the group of documents with nearly the same one."""
+    return simhash.simhash_duplicates(read_table(spark, folder, "documents"))
