@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelytics.llm import decontamination, linededup, neardup, packing, quality_model, quality_rules, samples
+from carelytics.llm import alignment, decontamination, linededup, neardup, packing, quality_model, quality_rules, samples
 from carelytics.llm import sharding, simhash, token_counts, toxicity, warc
 from carelytics.session import checkpoint_root, scratch_path
 
@@ -116,3 +116,9 @@ def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def find_similar_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint of every document and the group of documents with nearly the same one."""
     return simhash.simhash_duplicates(read_table(spark, folder, "documents"))
+
+
+def align_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer cut every document, and how usual their id pairs are."""
+    files = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
+    return alignment.align_tokenizers(read_table(spark, folder, "documents"), *files)

@@ -17,6 +17,14 @@ _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 
+_BYTE_OF_CHARACTER = {chr(c): b for b, c in _BYTE_CHARACTERS.items()} | {chr(b): b for b in _PRINTABLE}
+
+
+def byte_level_bytes(entry: str) -> bytes:
+    """The bytes that an entry of a byte-level vocabulary stands for."""
+    return bytes(map(_BYTE_OF_CHARACTER.__getitem__, entry))
+
+
 class _Remembered(dict):
     """Values by piece, made on first use; once full, new pieces are still made but no longer kept."""
 
