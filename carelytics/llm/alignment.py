@@ -17,7 +17,8 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Callable, Iterator, Sequence
+from array import array
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -38,38 +39,36 @@ _A_IDS = 1 << 32
 
 
 class WordMemory:
-    """Token ids of a space and a text, of words between single spaces encoded one by one and remembered.
+    """Token ids of a space and a text, of words between single spaces encoded by themselves and remembered.
 
-    ``whole`` encodes a space and a text; ``token_bytes`` has the bytes of each
-    id. A text that its tokens don't give back byte for byte has no ids.
+    ``encode_all`` encodes a space and each of some texts; ``token_bytes`` has
+    the bytes of each id. A text that its tokens don't give back byte for byte
+    has no ids.
     """
 
-    def __init__(self, whole: Callable[[str], Sequence[int]], token_bytes: list[bytes], max_words: int = 400_000):
-        self.whole, self.bytes, self.max_words = whole, token_bytes, max_words
+    def __init__(self, encode_all: Callable[[list[str]], Iterable[Sequence[int]]], token_bytes: list[bytes], most_words: int = 400_000):
+        self.encode_all, self.bytes, self.most_words = encode_all, token_bytes, most_words
         self.lengths = np.array([len(x) for x in token_bytes])
         self.known: dict[str, bytes | None] = {}
+        self.passing: list[str] = []
 
-    def _checked(self, text: str) -> bytes | None:
-        ids = self.whole(text)
-        same = b"".join(map(self.bytes.__getitem__, ids)) == b" " + text.encode()
-        return np.array(ids, np.uint32).tobytes() if same else None
+    def _checked(self, texts: list[str]) -> Iterator[bytes | None]:
+        for text, ids in zip(texts, self.encode_all(texts)):
+            same = b"".join(map(self.bytes.__getitem__, ids)) == b" " + text.encode()
+            yield array("I", ids).tobytes() if same else None
 
-    def _new(self, word: str) -> bytes | None:
-        found = self._checked(word)
-        if len(self.known) < self.max_words:
-            self.known[word] = found
-        return found
+    def learn(self, words: set[str]) -> None:
+        """Remember the ids of these words; once there are many, new ones only until the next call."""
+        for word in self.passing:
+            del self.known[word]
+        new = [w for w in words if w not in self.known]
+        self.known.update(zip(new, self._checked(new)))
+        self.passing = new if len(self.known) > self.most_words else []
 
     def encode(self, text: str, words: list[str]) -> np.ndarray | None:
-        """Ids of the text, which consists of these words; where spaces meet other white space, it is encoded as a whole."""
-        if words:
-            found = list(map(self.known.get, words))
-            if None in found:
-                found = [self._new(w) if ids is None else ids for w, ids in zip(words, found)]
-            joined = None if None in found else b"".join(found)
-        else:
-            joined = self._checked(text)
-        return None if joined is None else np.frombuffer(joined, np.uint32)
+        """Ids of a text that consists of these learnt words or, without any, is to be encoded as a whole."""
+        found = list(map(self.known.__getitem__, words)) or list(self._checked([text]))
+        return None if None in found else np.frombuffer(b"".join(found), np.uint32)
 
 
 def byte_tokens(tokenizer_file: str) -> WordMemory:
@@ -80,7 +79,8 @@ def byte_tokens(tokenizer_file: str) -> WordMemory:
     model.no_truncation()
     entries = sorted(model.get_vocab(with_added_tokens=True).items(), key=lambda entry: entry[1])
     return WordMemory(
-        lambda text: model.encode(" " + text, add_special_tokens=False).ids, [byte_level_bytes(entry) for entry, _ in entries]
+        lambda texts: (e.ids for e in model.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)),
+        [byte_level_bytes(entry) for entry, _ in entries],
     )
 
 
@@ -91,7 +91,7 @@ def piece_tokens(model_file: str) -> WordMemory:
     if any("▁" in p.lstrip("▁") for p in pieces):
         raise ValueError(f"{model_file}: has pieces that span words")
     return WordMemory(
-        model.encode,
+        lambda texts: model.encode(texts, num_threads=1),
         [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)],
     )
 
@@ -155,9 +155,12 @@ def _align(texts: list[str | None], file_a: str, file_b: str, with_groups: bool)
     side_a, side_b, marked = _tokenizers(file_a, file_b)
     encoded: list[tuple[np.ndarray, np.ndarray]] = []
     used = []
-    for row, text in enumerate(texts):
+    words_of_rows = [words_of(t) if t else [] for t in texts]
+    words = set().union(*words_of_rows)
+    side_a.learn(words)
+    side_b.learn(words)
+    for row, (text, words) in enumerate(zip(texts, words_of_rows)):
         if text:
-            words = words_of(text)
             a, b = side_a.encode(text, words), side_b.encode(text, words)
             if a is not None and b is not None:
                 encoded.append((a, b))
