@@ -21,9 +21,9 @@ from carelytics.operators import integrity
 from carelytics.operators import loading as loading_ops
 from carelytics.plans import activity, administrator, bulk, caregiver, charts, clinician, document_alerts
 from carelytics.plans import document_audit, document_devices, document_vitals, loading, models, resident, sketches
-from carelytics.plans import punctuality, timestamps, trends, wearers
+from carelytics.plans import episodes, punctuality, timestamps, trends, wearers
 from carelytics.schemas import COLLECTIONS
-from carelytics.session import configure, scratch_path
+from carelytics.session import configure, scratch_path, store
 from carelytics.sources import copy_dump, export, sinks
 from carelytics.sources.documents import READ_SENSOR_READINGS_SQL, documents, nested_documents, read_collection
 from carelytics.sources.tables import CareData
@@ -792,3 +792,11 @@ def restated_daily_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
     return punctuality.restated_daily_vitals(
         _docs(d, "sensor_readings", "patient_id", "timestamp", "heart_rate", "spo2")
     )
+
+
+def raise_threshold_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One new alert for each episode of readings outside a resident's thresholds; the alerts are written to ``out_dir``."""
+    d = _data(spark, data_dir)
+    found = store(episodes.threshold_episodes(d.healththreshold, d.patient, d.healthrecord, d.wearabledevice), "episodes")
+    episodes.raise_alerts(spark, found, d.alert, out_dir or scratch_path(spark, "new-alerts"))
+    return found
