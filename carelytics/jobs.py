@@ -21,7 +21,7 @@ from carelytics.operators import integrity
 from carelytics.operators import loading as loading_ops
 from carelytics.plans import activity, administrator, bulk, caregiver, charts, clinician, document_alerts
 from carelytics.plans import document_audit, document_devices, document_vitals, loading, models, resident, sketches
-from carelytics.plans import episodes, punctuality, timestamps, trends, wearers
+from carelytics.plans import episodes, labels, punctuality, timestamps, trends, wearers
 from carelytics.schemas import COLLECTIONS
 from carelytics.session import configure, scratch_path, store
 from carelytics.sources import copy_dump, export, sinks
@@ -800,3 +800,12 @@ def raise_threshold_alerts(spark: SparkSession, data_dir: str, out_dir: str | No
     found = store(episodes.threshold_episodes(d.healththreshold, d.patient, d.healthrecord, d.wearabledevice), "episodes")
     episodes.raise_alerts(spark, found, d.alert, out_dir or scratch_path(spark, "new-alerts"))
     return found
+
+
+def standardise_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every spelling of the status, severity, metric and signal labels; the tables are written with the standard ones."""
+    d = _data(spark, data_dir)
+    tables = {"alert": d.alert, "healththreshold": d.healththreshold}
+    for name in ("alerts", "device_status"):
+        tables[name] = store(read_collection(d.table(name), name)[0], name)
+    return labels.standardise_labels(tables, out_dir or scratch_path(spark, "standard-labels"))

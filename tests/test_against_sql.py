@@ -16,7 +16,7 @@ from carelytics import jobs
 from carelytics.operators import integrity
 from carelytics.plans import activity, administrator, bulk, caregiver, charts, clinician, document_alerts
 from carelytics.plans import document_audit, document_devices, document_vitals, punctuality, resident, sketches, trends
-from carelytics.plans import episodes, timestamps, wearers
+from carelytics.plans import episodes, labels, timestamps, wearers
 from carelytics.sources import documents, sinks
 from tests.conftest import duck_over
 from tests.helpers import same_rows
@@ -73,6 +73,7 @@ CASES = {
     "patient_access_by_user": (jobs.patient_access_by_user, activity.PATIENT_ACCESS_BY_USER_SQL),
     "infer_timestamps": (jobs.infer_timestamps, timestamps.INFER_TIMESTAMPS_SQL),
     "raise_threshold_alerts": (jobs.raise_threshold_alerts, episodes.RAISE_THRESHOLD_ALERTS_SQL),
+    "standardise_labels": (jobs.standardise_labels, labels.STANDARDISE_LABELS_SQL),
     "late_upload_report": (jobs.late_upload_report, activity.LATE_UPLOAD_REPORT_SQL),
     "pivot_mean": (jobs.pivot_mean, charts.HEART_RATE_HEATMAP_SQL),
     "hierarchy_totals": (jobs.hierarchy_totals, charts.ALERT_TREEMAP_SQL),
