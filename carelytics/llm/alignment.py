@@ -16,6 +16,7 @@ pairs only, so no table of all pairs is sent to the executors.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -46,7 +47,7 @@ class WordMemory:
     has no ids.
     """
 
-    def __init__(self, encode_all: Callable[[list[str]], Iterable[Sequence[int]]], token_bytes: list[bytes], most_words: int = 400_000):
+    def __init__(self, encode_all: Callable[[list[str]], Iterable[Sequence[int]]], token_bytes: list[bytes], most_words: int = 150_000):
         self.encode_all, self.bytes, self.most_words = encode_all, token_bytes, most_words
         self.lengths = np.array([len(x) for x in token_bytes])
         self.known: dict[str, bytes | None] = {}
@@ -140,14 +141,18 @@ def shared_cuts(ends_a: np.ndarray, ends_b: np.ndarray, firsts_a: np.ndarray, fi
 @lru_cache(maxsize=1)
 def _tokenizers(file_a: str, file_b: str) -> tuple[WordMemory, WordMemory, list[str]]:
     """Both sides, and each id behind the marks that can precede it in the text of groups."""
+    # Spark runs a worker for each core; threads of their own would only take memory.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     a, b = byte_tokens(file_a), piece_tokens(file_b)
     # The next token of a side, the first of side B, the first of a group.
     return a, b, [f"{mark}{i}" for mark in ",|;" for i in range(max(len(a.bytes), len(b.bytes)))]
 
 
-def _before(flags: np.ndarray) -> np.ndarray:
-    """How many flags stand before each place."""
-    return np.cumsum(flags) - flags
+def _before(counts: np.ndarray, kind: type = np.int64) -> np.ndarray:
+    """Sum of the counts before each place."""
+    sums = np.cumsum(counts, dtype=kind)
+    sums -= counts
+    return sums
 
 
 def _align(texts: list[str | None], file_a: str, file_b: str, with_groups: bool) -> dict[str, list]:
@@ -175,13 +180,15 @@ def _align(texts: list[str | None], file_a: str, file_b: str, with_groups: bool)
         firsts_a, firsts_b = _before(counts_a), _before(counts_b)
         cuts = shared_cuts(ends_a, ends_b, firsts_a, firsts_b)
 
-        in_a, in_b, in_both = np.zeros((3, ends_a[-1] + 1), dtype=np.int64)
+        # One flag for each byte of the texts, which may be long.
+        in_a, in_b, in_both = np.zeros((3, ends_a[-1] + 1), dtype=np.int8)
         in_a[ends_a], in_b[ends_b], in_both[ends_a[cuts]] = 1, 1, 1
-        group = _before(in_both)
+        group = _before(in_both, np.int32)
         group_a, group_b = group[ends_a], group[ends_b]
         # Between two neighbouring ends of either side lies exactly one pair of overlapping tokens.
         ends = np.flatnonzero(in_a | in_b)
-        at_a, at_b = _before(in_a)[ends], _before(in_b)[ends]
+        at_a = _before(in_a, np.int32)[ends]
+        at_b = _before(in_b, np.int32)[ends]
         document = np.repeat(np.arange(len(used)), counts_a)[at_a]
         codes, pairs = pd.factorize(ids_a[at_a] * _A_IDS + ids_b[at_b])
         documents = np.bincount(pd.unique(document * len(pairs) + codes) % len(pairs), minlength=len(pairs))
