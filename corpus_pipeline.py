@@ -10,48 +10,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelytics.llm import decontamination, jobs, linededup, neardup, packing, toxicity
-from carelytics.session import store
+from carelytics.session import Intermediates, store
 
 
 def _with_content(docs: DataFrame) -> DataFrame:
-    """``docs`` with the digest of each text as ``content``: what is decided by text alone holds for all its copies."""
-    return docs.withColumn("content", F.sha2("text", 256))
+    """``docs`` with the digest of each text as ``_content``: what is decided by text alone holds for all its copies."""
+    return docs.withColumn("_content", F.sha2("text", 256))
 
 
 def _without(docs: DataFrame, contents: DataFrame) -> DataFrame:
     """The documents, copies and those without an id included, whose text's digest is not in ``contents``."""
-    rejected = store(contents.toDF("content").distinct(), "rejected")
-    return _with_content(docs).join(rejected, "content", "left_anti").select(*docs.columns)
+    rejected = store(contents.toDF("_content").distinct(), "rejected")
+    return _with_content(docs).join(rejected, "_content", "left_anti").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Without the documents that have a toxic span."""
-    scores = toxicity.score_toxicity(_with_content(docs), jobs.toxicity_model(spark, docs, folder), id_column="content")
+    scores = toxicity.score_toxicity(_with_content(docs), jobs.toxicity_model(spark, docs, folder), id_column="_content")
     return _without(docs, scores.where("score >= 0.5").select("doc_id"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Without repeated lines; a document of which no text remains is dropped, one that had none stays."""
-    left = linededup.drop_repeated_lines(docs).where((F.col("lines_dropped") == 0) | F.col("text").rlike(r"\S"))
-    changed = F.when(F.col("lines_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return left.withColumn("n_chars", changed.cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    # Under other names, so that no column of the documents meets one that tells what was dropped.
+    own = docs.select(*[F.col(f"`{c}`").alias(f"own_{c}") for c in docs.columns])
+    left = linededup.drop_repeated_lines(own, id_column="own_doc_id", text_column="own_text")
+    left = left.where((F.col("lines_dropped") == 0) | F.col("own_text").rlike(r"\S"))
+    if "n_chars" in docs.columns:
+        changed = F.when(F.col("lines_dropped") > 0, F.length("own_text")).otherwise(F.col("own_n_chars"))
+        left = left.withColumn("own_n_chars", changed.cast(docs.schema["n_chars"].dataType))
+    return left.select(*[F.col(f"`own_{c}`").alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One row of each group of similar documents, that with the smallest id, and one of equal rows without words."""
-    rows = store(docs.withColumn("row", F.monotonically_increasing_id()), "rows")
-    groups = neardup.near_duplicates(rows, id_column="row").withColumnRenamed("doc_id", "row")
+    rows = store(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = neardup.near_duplicates(rows, id_column="_row").withColumnRenamed("doc_id", "_row")
     wordless = F.col("n_shingles") == 0
-    group = F.when(wordless, F.col("content")).otherwise(F.col("component_id"))
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
-    members = rows.select("row", "doc_id", F.xxhash64("doc_id", "text").alias("content")).join(groups, "row")
+    group = F.when(wordless, F.col("_content")).otherwise(F.col("component_id"))
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    members = rows.select("_row", "doc_id", F.xxhash64("doc_id", "text").alias("_content")).join(groups, "_row")
     firsts = members.groupBy(wordless.alias("wordless"), group.alias("group")).agg(F.min(place).alias("first"))
-    return rows.join(store(firsts.select("first.row"), "kept-rows"), "row", "left_semi").select(*docs.columns)
+    return rows.join(store(firsts.select("first._row"), "kept-rows"), "_row", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Without the documents that hold benchmark passages."""
-    found = decontamination.find_contamination(_with_content(docs), jobs.read_table(spark, folder, "benchmark"), id_column="content")
+    found = decontamination.find_contamination(_with_content(docs), jobs.read_table(spark, folder, "benchmark"), id_column="_content")
     return _without(docs, found.where("contaminated").select("doc_id"))
 
 
@@ -70,8 +75,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents of ``folder``; each stage's result is stored in the shared checkpoint folder."""
-    docs = jobs.read_table(spark, folder, "documents")
+    """Apply all stages to the documents of ``folder``.
+
+    Each stage's result is stored in the shared checkpoint folder and deleted
+    once the next one is; what a failed run has stored stays.
+    """
+    docs, tables = jobs.read_table(spark, folder, "documents"), Intermediates()
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, folder), name)
+        docs = tables.store(stage(spark, docs, folder), name)
+        tables.keep_only(docs)
     return docs
