@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelytics.session import store
+from carelytics.session import Intermediates
 
 # Words per matched window, and words per fingerprinted run.
 WINDOW = 13
@@ -78,10 +78,11 @@ def find_contamination(
     texts = docs.select(
         F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("digest")
     )
-    items = store(benchmark.select("item_id", words_of(F.col("text")).alias("words")), "benchmark-words")
+    tables = Intermediates()
+    items = tables.store(benchmark.select("item_id", words_of(F.col("text")).alias("words")), "benchmark-words")
     items = items.withColumn("n", F.size("words")).where("n > 0")
     size = F.least(F.col("n"), F.lit(WINDOW))
-    spans = store(
+    spans = tables.store(
         items.select("item_id", size.alias("size"), F.explode(_spans(F.col("words"), size)).alias("s"))
         .select("item_id", "size", "s.span")
         .distinct(),
@@ -89,20 +90,20 @@ def find_contamination(
     )
     lengths = [r["size"] for r in spans.select("size").distinct().collect()]
     # Stored before it is exploded: the optimizer would else compute the hashes anew for every element.
-    marks = store(with_fingerprints(items.where(F.col("n") >= WINDOW), "marks").select("marks"), "benchmark-fingerprints")
+    marks = tables.store(with_fingerprints(items.where(F.col("n") >= WINDOW), "marks").select("marks"), "benchmark-fingerprints")
     marks = marks.select(F.explode("marks").alias("mark"))
     # Items shorter than a window have one mark for the whole of them.
     short = [n for n in lengths if n < WINDOW]
     whole = items.where(F.col("n") < WINDOW).select(F.xxhash64("n", F.array_join("words", " ")).alias("mark"))
-    marks = store(marks.unionByName(whole).distinct(), "benchmark-marks")
+    marks = tables.store(marks.unionByName(whole).distinct(), "benchmark-marks")
 
     parsed = texts.select("doc_id", "digest", words_of(F.col("text")).alias("words"))
     parsed = with_fingerprints(parsed, "own")
     own_marks = F.col("own")
     for n in short:
         own_marks = F.concat(own_marks, F.array_distinct(_whole_marks(F.col("words"), n)))
-    marked = store(parsed.select("doc_id", "digest", F.size("words").alias("n_words"), own_marks.alias("marks")), "marks")
-    suspects = store(
+    marked = tables.store(parsed.select("doc_id", "digest", F.size("words").alias("n_words"), own_marks.alias("marks")), "marks")
+    suspects = tables.store(
         marked.select("doc_id", "digest", F.explode("marks").alias("mark"))
         .join(marks, "mark", "left_semi")
         .select("doc_id", "digest")
@@ -114,7 +115,7 @@ def find_contamination(
         return left["doc_id"].eqNullSafe(right["doc_id"]) & (left["digest"] == right["digest"])
 
     read_again = texts.join(suspects, same_row(texts, suspects), "left_semi").dropDuplicates(["doc_id", "digest"])
-    words = store(read_again.select("doc_id", "digest", words_of(F.col("text")).alias("words")), "suspect-words")
+    words = tables.store(read_again.select("doc_id", "digest", words_of(F.col("text")).alias("words")), "suspect-words")
     found = [
         words.select("doc_id", "digest", F.lit(n).alias("size"), F.explode(_spans(F.col("words"), n)).alias("s")).select(
             "doc_id", "digest", "size", "s.start", "s.span"
@@ -127,7 +128,7 @@ def find_contamination(
         for more in found[1:]:
             places = places.unionByName(more)
         shared = spans.select("size", "span").distinct()
-        matches = store(places.join(shared, ["size", "span"]), "matches")
+        matches = tables.store(places.join(shared, ["size", "span"]), "matches")
         row = ["doc_id", "digest"]
         before = Window.partitionBy(*row).orderBy("start", "size").rowsBetween(Window.unboundedPreceding, -1)
         end = F.col("start") + F.col("size")
@@ -137,7 +138,7 @@ def find_contamination(
             matches.select(*row, "size", "span").distinct().join(spans, ["size", "span"]).select(*row, F.col("item_id").cast("string").alias("item")).distinct()
         )
         listed = named.groupBy(*row).agg(F.sort_array(F.collect_list("item")).alias("items"))
-        verdicts = store(
+        verdicts = tables.store(
             hits.join(listed, hits["doc_id"].eqNullSafe(listed["doc_id"]) & (hits["digest"] == listed["digest"])).select(
                 hits["doc_id"], hits["digest"], "n_hit", "items"
             ),
@@ -145,10 +146,12 @@ def find_contamination(
         )
     else:
         verdicts = nothing.withColumn("items", F.array().cast("array<string>"))
+    counts = tables.store(marked.select("doc_id", "digest", "n_words"), "word-counts")
+    tables.keep_only(counts, verdicts)
     items_found = F.coalesce(F.col("items"), F.array().cast("array<string>"))
     n_hit = F.coalesce(F.col("n_hit"), F.lit(0)).cast("bigint")
-    return marked.join(verdicts, same_row(marked, verdicts), "left").select(
-        marked["doc_id"],
+    return counts.join(verdicts, same_row(counts, verdicts), "left").select(
+        counts["doc_id"],
         F.col("n_words").cast("bigint").alias("n_words"),
         n_hit.alias("n_hit"),
         F.size(items_found).cast("bigint").alias("n_items"),

@@ -26,3 +26,13 @@ def test_rows_are_judged_by_themselves_whatever_their_ids(spark, tmp_path):
     docs = frame(spark, [(None, clean), (3, clean), (2, clean), (2, clean), (2, other), (5, ""), (5, ""), (6, "")])
     left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     assert sorted((r["doc_id"], r["text"]) for r in left.collect()) == sorted([(2, clean), (2, other), (5, ""), (6, "")])
+
+
+def test_columns_with_clashing_names_keep_their_values(spark, tmp_path):
+    names = ["content", "row", "score", "lines_dropped", "copied_from", "digest", "component_id", "contaminated"]
+    spark.createDataFrame([(1, prose(3, 30))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = frame(spark, [(i, prose(20 + i, 30)) for i in range(3)]).selectExpr("*", *[f"'{n}' as {n}" for n in names])
+    for stage in (corpus_pipeline.drop_repeated_lines, corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_contaminated):
+        left = stage(spark, docs, str(tmp_path))
+        assert left.columns == docs.columns and sorted(left.collect()) == sorted(docs.collect())
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
