@@ -47,7 +47,7 @@ class WordMemory:
     has no ids.
     """
 
-    def __init__(self, encode_all: Callable[[list[str]], Iterable[Sequence[int]]], token_bytes: list[bytes], most_words: int = 150_000):
+    def __init__(self, encode_all: Callable[[list[str]], Iterable[Sequence[int]]], token_bytes: list[bytes], most_words: int = 100_000):
         self.encode_all, self.bytes, self.most_words = encode_all, token_bytes, most_words
         self.lengths = np.array([len(x) for x in token_bytes])
         self.known: dict[str, bytes | None] = {}
@@ -155,6 +155,11 @@ def _before(counts: np.ndarray, kind: type = np.int64) -> np.ndarray:
     return sums
 
 
+def _code_type(pairs: int) -> type:
+    """The smallest type that tells so many pairs apart."""
+    return np.uint16 if pairs <= 1 << 16 else np.uint32
+
+
 def _align(texts: list[str | None], file_a: str, file_b: str, with_groups: bool) -> dict[str, list]:
     """What one slice of texts holds; see _aligner for the columns."""
     side_a, side_b, marked = _tokenizers(file_a, file_b)
@@ -199,7 +204,6 @@ def _align(texts: list[str | None], file_a: str, file_b: str, with_groups: bool)
         marks = len(marked) // 3
         order[np.arange(len(ids_a)) + _before(sizes_b)[group_a]] = ids_a + 2 * marks * (np.diff(group_a, prepend=-1) > 0)
         order[np.arange(len(ids_b)) + np.cumsum(sizes_a)[group_b]] = ids_b + marks * (np.diff(group_b, prepend=-1) > 0)
-        written = list(map(marked.__getitem__, order.tolist()))
         n[:, used] = (
             counts_a,
             counts_b,
@@ -207,14 +211,14 @@ def _align(texts: list[str | None], file_a: str, file_b: str, with_groups: bool)
             np.bincount(document),
         )
         for row, start, size in zip(used, (firsts_a + firsts_b).tolist(), (counts_a + counts_b).tolist()):
-            text = "".join(written[start : start + size])[1:]
+            text = "".join(map(marked.__getitem__, order[start : start + size].tolist()))[1:]
             digests[row] = hashlib.sha256(text.encode()).hexdigest()
             groups[row] = text if with_groups else ""
     return {
         **dict(zip(("n_a", "n_b", "n_groups", "n_links"), n)),
         "groups_sha256": digests,
         "groups": groups,
-        "codes": codes.astype(np.uint32).tobytes(),
+        "codes": codes.astype(_code_type(len(pairs))).tobytes(),
         "pairs": pairs,
         "documents": documents,
     }
@@ -250,7 +254,7 @@ def _scorer(schema: pa.Schema):
                 if counted is not None:
                     place = counted.field("place").to_numpy()
                     documents[place], best[place] = counted.field("documents").to_numpy(), counted.field("best").to_numpy()
-                codes = np.frombuffer(row["codes"].as_py(), np.uint32)
+                codes = np.frombuffer(row["codes"].as_buffer() or b"", _code_type(row["n_pairs"].as_py()))
                 ends = np.cumsum(row["n_links"].values.to_numpy())
                 sums = {k: np.append(0, np.cumsum(v[codes]))[ends] for k, v in (("n_best", best), ("count_sum", documents))}
                 columns = {k: np.diff(v, prepend=0) for k, v in sums.items()}
