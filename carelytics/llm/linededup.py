@@ -2,9 +2,12 @@
 
 A line cut into one more segment than the edit threshold shares at least one
 whole segment with any line within the threshold. Each distinct line is
-indexed by its segments and looks for the segments that lines of its length,
-or a little shorter, would have, at the few places where edits can have moved
-them. The pairs that meet are compared by a banded bit-parallel edit distance.
+indexed by its segments and looks for the segments that lines of about its
+length would have, at the few places where edits can have moved them. It meets
+a few of the earliest lines of each segment first, and only if it repeats none
+of those, all others. So a large group of similar lines makes pairs in
+proportion to its size. The pairs are compared by a banded bit-parallel edit
+distance.
 Short lines, of which a few edits would make another statement, repeat only
 what they equal, so they are found by their digest alone.
 """
@@ -55,10 +58,10 @@ def edit_distance_within(a: bytes, b: bytes, limit: int) -> int | None:
 
 
 def segment_keys(texts: Words, starts: np.ndarray, ends: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of each line's own segments, and of the substrings where a line at most ``limit`` shorter may have its own."""
+    """Keys of each line's own segments, and of the substrings where a line ``limit`` edits away may have its own."""
     length, count = ends - starts, limit + 1
     own, probes = [], []
-    for shorter in range(limit + 1):
+    for shorter in range(-limit, limit + 1):
         other = length - shorter
         small, longer = other // count, other % count
         for i in range(count):
@@ -126,31 +129,49 @@ def _segment_reader(limit: int, min_bytes: int):
     return read
 
 
-def _line_pairs(texts: DataFrame, limit: int, min_bytes: int, tables: Intermediates, passes: int = 4) -> DataFrame:
-    """``a, b``: distinct long lines that share a segment where ``limit`` edits would leave one.
+def _close(limit: int) -> F.Column:
+    """Whether ``a`` and ``b`` can be ``limit`` edits apart: an edit changes the parity of at most two byte values' counts."""
+    return (F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b"))) <= 2 * limit) & (F.col("a") != F.col("b"))
 
-    The segments are matched in ``passes`` parts by their hash, so that the
-    disk holds the shuffled keys of one part at a time.
+
+def _keys(lines: DataFrame, name: str, *columns: str) -> DataFrame:
+    """One row for each key in ``columns`` of each line, the line's own columns being called after ``name``."""
+    own = [F.col("line").alias(name), F.col("parity").alias(f"parity_{name}"), F.col("first").alias(f"first_{name}")]
+    return lines.select(*own, F.explode(F.concat(*columns)).alias("key"))
+
+
+def _pairs_with_leaders(
+    distinct: DataFrame, limit: int, tables: Intermediates, leaders: int = 16, passes: int = 4
+) -> tuple[DataFrame, DataFrame]:
+    """``a, b``: each line b with the leaders a of its segments; and the keys of segments with more lines than leaders.
+
+    The lines of a segment are dealt into ``leaders`` shares by their hash, and
+    each share is led by its earliest line. The segments are matched in
+    ``passes`` parts, so that the disk holds the shuffled keys of one part at a time.
     """
-    schema = "line bigint, parity bigint, own array<bigint>, probes array<bigint>"
-    distinct = tables.store(
-        texts.select("text").mapInArrow(_segment_reader(limit, min_bytes), schema).dropDuplicates(["line"]), "distinct-lines"
-    )
-    # An edit changes the parity of at most two byte values' counts.
-    close = F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b"))) <= 2 * limit
-    found = []
+    pairs, crowded = [], []
     for part in range(passes):
         here = F.pmod("key", F.lit(passes)) == part
-        index = distinct.select(F.col("line").alias("a"), F.col("parity").alias("parity_a"), F.explode("own").alias("key"))
-        probe = distinct.select(
-            F.col("line").alias("b"), F.col("parity").alias("parity_b"), F.explode(F.concat("own", "probes")).alias("key")
+        shares = (
+            _keys(distinct, "a", "own")
+            .where(here)
+            .groupBy("key", F.pmod("a", F.lit(leaders)).alias("share"))
+            .agg(F.min(F.struct("first_a", "a", "parity_a")).alias("leader"), F.count("*").alias("lines"))
         )
-        pairs = index.where(here).join(probe.where(here), "key").where(close & (F.col("a") != F.col("b")))
-        found.append(tables.store(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs"))
-    tables.drop(distinct)
-    every = tables.store(reduce(DataFrame.unionByName, found).distinct(), "line-pairs")
-    tables.drop(*found)
-    return every
+        shares = tables.store(shares.select("key", "leader.a", "leader.parity_a", "lines"), "leaders")
+        probes = _keys(distinct, "b", "own", "probes").drop("first_b").where(here)
+        met = probes.join(shares, "key").where(_close(limit))
+        pairs.append(tables.store(met.select("a", "b").distinct(), "pairs"))
+        crowded.append(tables.store(shares.where("lines > 1").select("key").distinct(), "crowded"))
+        tables.drop(shares)
+    return reduce(DataFrame.unionByName, pairs).distinct(), reduce(DataFrame.unionByName, crowded)
+
+
+def _pairs_with_all(distinct: DataFrame, searching: DataFrame, crowded: DataFrame, limit: int) -> DataFrame:
+    """``a, b``: the lines b of ``searching`` with every earlier line a of their ``crowded`` segments."""
+    index = _keys(distinct, "a", "own").join(crowded, "key", "left_semi")
+    probes = _keys(searching, "b", "own", "probes").join(crowded, "key", "left_semi")
+    return index.join(probes, "key").where(_close(limit) & (F.col("first_a") < F.col("first_b"))).select("a", "b").distinct()
 
 
 def _distances(limit: int):
@@ -163,6 +184,43 @@ def _distances(limit: int):
     return compare
 
 
+def _nearest_earlier(pairs: DataFrame, texts: DataFrame, firsts: DataFrame, limit: int, tables: Intermediates) -> DataFrame:
+    """``line, near``: of the lines a paired with a line b, the earliest that b repeats, with its first place and distance."""
+    pairs = tables.store(pairs, "line-pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
+    wanted = tables.store(wanted.join(firsts, "line").select("line", "first", "first.*"), "lines-to-compare")
+    holders = wanted.select(*_ROW).distinct()
+    same = texts["doc_id"].eqNullSafe(holders["doc_id"]) & (texts["digest"] == holders["digest"])
+    contents = (
+        texts.join(holders, same, "left_semi")
+        .dropDuplicates(_ROW)
+        .select(*_ROW, F.posexplode(F.split("text", "\n")).alias("number", "content"))
+    )
+    here = (
+        contents["doc_id"].eqNullSafe(wanted["doc_id"])
+        & (contents["digest"] == wanted["digest"])
+        & (contents["number"] == wanted["number"])
+    )
+    contents = tables.store(contents.join(wanted, here).select("line", "first", "content"), "line-texts")
+    sides = [contents.select(*[F.col(c).alias(f"{c}_{side}") for c in contents.columns]) for side in "ab"]
+    compared = (
+        pairs.join(sides[0], F.col("a") == F.col("line_a"))
+        .join(sides[1], F.col("b") == F.col("line_b"))
+        .where("first_a < first_b")
+        .select("a", "b", F.col("content_a").alias("text_a"), F.col("content_b").alias("text_b"))
+        .mapInArrow(_distances(limit), "a bigint, b bigint, distance int")
+        .where("distance is not null")
+    )
+    near = (
+        compared.join(firsts.withColumnRenamed("line", "a"), "a")
+        .groupBy(F.col("b").alias("line"))
+        .agg(F.min(F.struct("first", "distance")).alias("near"))
+    )
+    near = tables.store(near, "near-lines")
+    tables.drop(pairs, wanted, contents)
+    return near
+
+
 def repeated_lines(
     docs: DataFrame,
     limit: int = 2,
@@ -179,7 +237,9 @@ def repeated_lines(
     repeat only equal ones, and blank ones among them, which separate
     paragraphs, are left alone. ``digest`` is xxhash64 of the text: rows with
     equal id and text count as one document. Null texts have no lines.
-    The result reads stored tables, which ``tables`` can delete later on.
+    If a line repeats several, the one named is the earliest of those it was
+    compared with. The result reads stored tables, which ``tables`` can delete
+    later on.
     """
     tables = tables or Intermediates()
     texts = docs.select(
@@ -190,43 +250,18 @@ def repeated_lines(
     lines = tables.store(texts.mapInArrow(_line_reader(min_bytes), schema), "lines")
     place = F.struct("doc_id", "digest", "number")
     firsts = tables.store(lines.groupBy("line").agg(F.min(place).alias("first")), "first-lines")
-    pairs = _line_pairs(texts, limit, min_bytes, tables)
-    wanted = tables.store(
-        pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(firsts, "line").select("line", "first.*"), "lines-to-compare"
-    )
-    holders = wanted.select(*_ROW).distinct()
-    same = texts["doc_id"].eqNullSafe(holders["doc_id"]) & (texts["digest"] == holders["digest"])
-    contents = (
-        texts.join(holders, same, "left_semi")
-        .dropDuplicates(_ROW)
-        .select(*_ROW, F.posexplode(F.split("text", "\n")).alias("number", "content"))
-    )
-    here = (
-        contents["doc_id"].eqNullSafe(wanted["doc_id"])
-        & (contents["digest"] == wanted["digest"])
-        & (contents["number"] == wanted["number"])
-    )
-    contents = tables.store(contents.join(wanted, here).select("line", "content"), "line-texts")
-    compared = (
-        pairs.join(contents.select(F.col("line").alias("a"), F.col("content").alias("text_a")), "a")
-        .join(contents.select(F.col("line").alias("b"), F.col("content").alias("text_b")), "b")
-        .select("a", "b", "text_a", "text_b")
-        .mapInArrow(_distances(limit), "a bigint, b bigint, distance int")
-        .where("distance is not null")
-    )
-    near = tables.store(compared, "near-lines")
-    both = near.unionByName(near.select(F.col("b").alias("a"), F.col("a").alias("b"), "distance"))
-    earliest = (
-        both.join(firsts.withColumnRenamed("line", "b"), "b")
-        .groupBy(F.col("a").alias("line"))
-        .agg(F.min(F.struct("first", "distance")).alias("near"))
+    keys = texts.select("text").mapInArrow(
+        _segment_reader(limit, min_bytes), "line bigint, parity bigint, own array<bigint>, probes array<bigint>"
     )
+    distinct = tables.store(keys.dropDuplicates(["line"]).join(firsts, "line"), "distinct-lines")
+    pairs, crowded = _pairs_with_leaders(distinct, limit, tables)
+    near = _nearest_earlier(pairs, texts, firsts, limit, tables)
+    searching = distinct.join(near, "line", "left_anti")
+    rest = _nearest_earlier(_pairs_with_all(distinct, searching, crowded, limit), texts, firsts, limit, tables)
+    near = near.unionByName(rest)
     targets = tables.store(
-        firsts.join(earliest, "line", "left").select(
-            "line",
-            F.when(F.col("near.first") < F.col("first"), F.col("near")).otherwise(
-                F.struct("first", F.lit(0).alias("distance"))
-            ).alias("target"),
+        firsts.join(near, "line", "left").select(
+            "line", F.coalesce("near", F.struct("first", F.lit(0).alias("distance"))).alias("target")
         ),
         "line-targets",
     )
@@ -251,8 +286,8 @@ def drop_repeated_lines(
 ) -> DataFrame:
     """``docs`` without the lines that repeated_lines finds, plus ``lines_dropped`` and ``copied_from``.
 
-    ``copied_from`` lists the ids of the documents that hold the lines' first
-    occurrences. Columns of these two names that ``docs`` has already are
+    ``copied_from`` lists the ids of the documents that hold the earlier
+    lines. Columns of these two names that ``docs`` has already are
     replaced. All other columns and texts stay as they are.
     """
     docs, tables = docs.drop("lines_dropped", "copied_from"), Intermediates()
