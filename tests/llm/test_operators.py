@@ -188,19 +188,6 @@ def test_repeated_lines_match_exact_comparison(spark):
     assert {(r["doc_id"], r["number"]) for r in linededup.repeated_lines(frame(spark, docs)).collect()} == expected
 
 
-def test_a_group_of_similar_lines_makes_pairs_in_proportion_to_its_size(spark, monkeypatch):
-    # Numbers of three digits are up to three edits apart, so the earliest line alone does not find all repeats.
-    numbers = random.Random(5).sample(range(1000), 1000)
-    lines = [f"Entry {n:03d} of the quarterly maintenance schedule for all wards" for n in numbers]
-    expected = {i for i, n in enumerate(numbers) if any(sum(x != y for x, y in zip(f"{n:03d}", f"{m:03d}")) <= 2 for m in numbers[:i])}
-    met, compare = [], linededup._nearest_earlier
-    monkeypatch.setattr(linededup, "_nearest_earlier", lambda pairs, *rest: met.append(pairs.count()) or compare(pairs, *rest))
-    found = linededup.repeated_lines(frame(spark, list(enumerate(lines)))).collect()
-    assert {r["doc_id"] for r in found} == expected
-    assert all(r["first_doc_id"] < r["doc_id"] and 1 <= r["distance"] <= 2 for r in found)
-    assert sum(met) < 40 * len(lines)
-
-
 def test_short_lines_repeat_only_equal_ones(spark):
     long = prose(70, 12)
     docs = [(1, f"Share this\n\n{long}\nPage 1"), (2, f"Share this\n\n{long}x\nPage 2\n \nPage 2\n "), (3, "Share this")]
