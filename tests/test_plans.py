@@ -96,6 +96,16 @@ def test_spread_join_deals_out_a_heavy_key(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_spread_join_never_broadcasts_repeated_rows(spark):
+    from carelytics.operators.joins import join_spread
+
+    # Small enough to be broadcast, as Spark takes a large table of keys to be by its compressed size.
+    keys = spark.range(300).withColumnRenamed("id", "k")
+    plan = join_spread(spark.range(1000).selectExpr("id", "id % 300 AS k"), keys, "k", "left")
+    assert "Broadcast" not in plan._jdf.queryExecution().executedPlan().toString()
+    assert plan.count() == 1000
+
+
 def test_missing_declared_column_is_an_error(spark, tmp_path):
     from carelytics.sources.tables import read_table
 
