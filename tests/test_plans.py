@@ -106,6 +106,11 @@ def test_spread_join_never_broadcasts_repeated_rows(spark):
     assert plan.count() == 1000
 
 
+def test_threshold_pairs_are_not_shuffled(spark, small):
+    plan = optimized_plan(jobs.threshold_breaches_all(spark, small))
+    assert "Aggregate" not in plan[: plan.index("Join")]
+
+
 def test_missing_declared_column_is_an_error(spark, tmp_path):
     from carelytics.sources.tables import read_table
 
