@@ -26,17 +26,23 @@ def threshold_breach_trends(
     """Per resident, metric and calendar date: breaches and distinct readings that breached.
 
     Built on the same pairing as the breach lists (every threshold of an
-    existing resident, any clinician); readings without a timestamp are left out.
+    existing resident, any clinician), of which only the number is kept for
+    each reading; readings without a timestamp are left out.
     """
     pairs = threshold_pairs(
-        healththreshold, patient, healthrecord, wearabledevice, ["timestamp", "heartrate", "bloodpressure", "spo2"]
+        healththreshold,
+        patient,
+        healthrecord,
+        wearabledevice,
+        ["timestamp", "heartrate", "bloodpressure", "spo2"],
+        counted=True,
     )
     return (
         pairs.where(F.col("timestamp").isNotNull())
         .groupBy(
             F.col("patient_id").alias("patientid"), "metrictype", F.col("timestamp").cast("date").alias("day")
         )
-        .agg(F.count(F.lit(1)).alias("breaches"), F.count_distinct("recordid").alias("readings_breaching"))
+        .agg(F.sum("breaches").alias("breaches"), F.count(F.lit(1)).alias("readings_breaching"))
     )
 
 

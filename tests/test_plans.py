@@ -111,6 +111,28 @@ def test_threshold_pairs_are_not_shuffled(spark, small):
     assert "Aggregate" not in plan[: plan.index("Join")]
 
 
+def test_breach_trends_count_thresholds_without_pairing_them(spark):
+    from carelytics.plans.clinician import threshold_pairs
+    from tests.builders import table
+
+    # Made-up resident with fifty thresholds and three readings, one of them delivered twice.
+    limits = [
+        {"thresholdid": i, "patientid": 1, "staffid": 1, "metrictype": "HeartRate", "minvalue": 50 + i / 4, "maxvalue": 100}
+        for i in range(50)
+    ]
+    readings = [{"recordid": i, "deviceid": 1, "heartrate": h} for i, h in ((1, 55), (1, 55), (2, 80), (3, 101))]
+    inputs = (
+        table(spark, "healththreshold", limits),
+        table(spark, "patient", [{"patientid": 1}]),
+        table(spark, "healthrecord", readings),
+        table(spark, "wearabledevice", [{"deviceid": 1, "assignedpatientid": 1}]),
+    )
+    columns = ["heartrate", "bloodpressure", "spo2"]
+    counted = threshold_pairs(*inputs, columns, counted=True).select("recordid", "breaches").collect()
+    assert sorted(map(tuple, counted)) == [(1, 29), (3, 50)]
+    assert threshold_pairs(*inputs, columns).count() == 79
+
+
 def test_missing_declared_column_is_an_error(spark, tmp_path):
     from carelytics.sources.tables import read_table
 
