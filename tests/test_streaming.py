@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from carelytics.plans.document_devices import latest_device_status
 from carelytics.sources.documents import documents, read_collection
 from carelytics.streaming import jobs as live
-from tests.builders import collection, doc, oid
+from tests.builders import collection, doc, oid, table
 from tests.helpers import same_rows
 
 T0 = dt.datetime(2026, 5, 1, 8)
@@ -95,3 +95,25 @@ def test_copies_far_apart_in_upload_time_count_once(spark):
     live.run_to_end([live.alert_type_counts(live.raw_document_stream(spark, landing, 1), out, ckpt)])
     counts = {r["alert_type"]: r["count"] for r in spark.read.parquet(out).collect()}
     assert counts == {"跌倒": 2, "心率": 1}
+
+
+def test_live_breaches_keep_one_state_row_for_each_reading(spark):
+    live.configure_streaming(spark)
+    landing, out, ckpt = (tempfile.mkdtemp(prefix=f"live-{n}-") for n in ("in", "out", "ckpt"))
+    limits = [
+        {"thresholdid": i, "patientid": 1, "staffid": i, "metrictype": "HeartRate", "minvalue": 60, "maxvalue": 100 + i}
+        for i in range(5)
+    ]
+    fixed = (
+        table(spark, "wearabledevice", [{"deviceid": 1, "assignedpatientid": 1}]),
+        table(spark, "healththreshold", limits),
+        table(spark, "patient", [{"patientid": 1}]),
+    )
+    for batch in ([(1, 50), (2, 70)], [(1, 50), (3, 103)]):
+        readings = [{"recordid": i, "deviceid": 1, "heartrate": rate} for i, rate in batch]
+        table(spark, "healthrecord", readings).coalesce(1).write.mode("append").parquet(landing)
+        query = live.threshold_breaches(live.reading_stream(spark, landing, 1), *fixed, out, ckpt)
+        live.run_to_end([query])
+    found = sorted(tuple(r) for r in spark.read.parquet(out).select("recordid", "thresholdid").collect())
+    assert found == [(1, i) for i in range(5)] + [(3, i) for i in range(3)]
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
