@@ -106,6 +106,11 @@ def test_spread_join_never_broadcasts_repeated_rows(spark):
     assert plan.count() == 1000
 
 
+def test_clinician_breaches_are_paired_after_the_sort(spark, small):
+    pairing, sort, readings = plan_of(jobs.staff_threshold_breaches(spark, small)).partition("Exchange rangepartitioning")
+    assert sort and "Generate inline" in pairing and "minvalue" not in readings.split("Exchange")[0]
+
+
 def test_threshold_pairs_are_not_shuffled(spark, small):
     plan = optimized_plan(jobs.threshold_breaches_all(spark, small))
     assert "Aggregate" not in plan[: plan.index("Join")]
