@@ -48,6 +48,20 @@ def test_ingest_dedups_across_batches_and_restart(spark):
     assert [r["oid"] for r in spark.read.parquet(quarantine).collect()] == [oid(21)]
 
 
+def test_ingest_writes_few_files_for_a_day(spark):
+    live.configure_streaming(spark)
+    landing, stored, bad, ckpt = (tempfile.mkdtemp(prefix=f"live-{n}-") for n in ("in", "table", "bad", "ckpt"))
+    _land(spark, landing, [[doc(oid(i), patient_id=1, timestamp=T0, heart_rate=70) for i in range(300)]])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "24")
+    try:
+        live.run_to_end(live.ingest_sensor_readings(live.raw_document_stream(spark, landing), stored, bad, ckpt))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    rows = spark.read.parquet(stored)
+    assert rows.count() == 300 and rows.select(F.input_file_name()).distinct().count() <= 8
+
+
 def test_live_hourly_heart_rate_equals_batch(spark):
     live.configure_streaming(spark)
     landing, out, ckpt = (tempfile.mkdtemp(prefix=f"live-{n}-") for n in ("in", "out", "ckpt"))
