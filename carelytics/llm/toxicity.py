@@ -40,10 +40,14 @@ def label_tokens(words: _Tokens, features: np.ndarray, toxic: np.ndarray, min_do
     texts without a chosen one, texts of the other class counting strongly
     against it, until none explains ``min_documents`` more.
     """
-    pairs = np.concatenate([np.unique(words.row * FEATURES + kind) for kind in features])
+    against, found = np.zeros(FEATURES, dtype=np.int64), []
+    for kind in features:
+        pairs = np.unique(words.row * FEATURES + kind)
+        mine = toxic[pairs // FEATURES]
+        against += 20 * np.bincount(pairs[~mine] % FEATURES, minlength=FEATURES)
+        found.append(pairs[mine])
+    pairs = np.concatenate(found)
     row, feature = pairs // FEATURES, pairs % FEATURES
-    against = 20 * np.bincount(feature[~toxic[row]], minlength=FEATURES)
-    row, feature = row[toxic[row]], feature[toxic[row]]
     chosen = np.zeros(FEATURES, dtype=bool)
     while len(row):
         gain = np.bincount(feature, minlength=FEATURES) - against
@@ -58,20 +62,21 @@ def label_tokens(words: _Tokens, features: np.ndarray, toxic: np.ndarray, min_do
     return chosen[features].any(axis=0) & toxic[words.row]
 
 
-def _chain(a, b, c, d) -> np.ndarray:
-    """r[t] = (a[t] r[t-1] + b[t]) / (c[t] r[t-1] + d[t]) for all t, in about 2 sqrt(n) vector steps.
+def _chain(n: int, factors: Iterator[np.ndarray]) -> np.ndarray:
+    """r[t] = (a[t] r[t-1] + b[t]) / (c[t] r[t-1] + d[t]) for all n t, in about 2 sqrt(n) vector steps.
+
+    ``factors`` yields a, b, c and d one by one, so that each is freed once it is laid out in blocks.
 
     The steps of each block are first composed into one, which tells the value
     every block starts from; then all blocks run side by side.
     """
-    n = len(a)
     width = max(1, int(n**0.5))
     blocks = -(-n // width)
 
-    def laid_out(x, fill):
-        return np.concatenate([x, np.full(blocks * width - n, fill)]).reshape(blocks, width).T.copy()
+    def laid_out(fill):
+        return np.concatenate([next(factors), np.full(blocks * width - n, fill)]).reshape(blocks, width).T.copy()
 
-    a, b, c, d = laid_out(a, 1.0), laid_out(b, 0.0), laid_out(c, 0.0), laid_out(d, 1.0)
+    a, b, c, d = laid_out(1.0), laid_out(0.0), laid_out(0.0), laid_out(1.0)
     p, q, r, s = np.ones(blocks), np.zeros(blocks), np.zeros(blocks), np.ones(blocks)
     for t in range(width):
         p, q, r, s = a[t] * p + b[t] * r, a[t] * q + b[t] * s, c[t] * p + d[t] * r, c[t] * q + d[t] * s
@@ -99,17 +104,28 @@ class ToxicityModel:
 
     def odds(self, words: Words | _Tokens, features: np.ndarray) -> tuple[np.ndarray, ...]:
         """Odds of toxic over clean for every token: by the token, by what precedes it, and by what follows."""
-        own = np.exp(np.clip(self.bias + self.weights[features].sum(axis=0, dtype=np.float64), -30, 30))
+        own = np.zeros(features.shape[1])
+        for kind in features:
+            own += self.weights[kind]
+        own = np.exp(np.clip(self.bias + own, -30, 30))
         (cc, ct), (tc, tt) = np.exp(self.moves)
         first = np.zeros(len(own), dtype=bool)
         first[words.firsts[words.counts > 0]] = True
-        before = _chain(
-            np.where(first, 0, own * tt), np.where(first, own * np.exp(self.start), own * ct), np.where(first, 0, tc), np.where(first, 1, cc)
-        )
-        last_first, last_own = first[::-1], own[::-1]
-        after = _chain(
-            np.where(last_first, 0, last_own * tt), np.where(last_first, 1, tc), np.where(last_first, 0, last_own * ct), np.where(last_first, 1, cc)
-        )[::-1]
+
+        def forwards():
+            yield np.where(first, 0, own * tt)
+            yield np.where(first, own * np.exp(self.start), own * ct)
+            yield np.where(first, 0, tc)
+            yield np.where(first, 1, cc)
+
+        def backwards():
+            last_first, last_own = first[::-1], own[::-1]
+            yield np.where(last_first, 0, last_own * tt)
+            yield np.where(last_first, 1, tc)
+            yield np.where(last_first, 0, last_own * ct)
+            yield np.where(last_first, 1, cc)
+
+        before, after = _chain(len(own), forwards()), _chain(len(own), backwards())[::-1]
         # after[t] is what tokens t, t+1, ... say about token t - 1.
         following = np.append(after[1:], 1.0)
         return own, before, following
@@ -149,6 +165,32 @@ def _training_tokens(table: pa.Table) -> tuple[_Tokens, np.ndarray]:
     return _Tokens(np.repeat(np.arange(len(counts)), counts), counts), np.concatenate([f for _, f in read], axis=1)
 
 
+def _slopes(
+    model: ToxicityModel, words: _Tokens, features: np.ndarray, labels: np.ndarray, follows: np.ndarray, toxic: int
+) -> tuple[np.ndarray, float, np.ndarray]:
+    """Slopes of the token labels' likelihood by feature and by bias, and how often each transition is expected.
+
+    All that is as long as the training texts is freed on return, so a round of
+    the fit holds it once.
+    """
+    own, before, following = model.odds(words, features)
+    error = before * following
+    error = (labels - 1 / (1 + 1 / np.maximum(error, 1e-300, out=error))) / toxic
+    slope = np.zeros(FEATURES)
+    for kind in features:
+        slope += np.bincount(kind, error, FEATURES)
+    bias_slope = error.sum()
+    del error
+    (cc, ct), (tc, tt) = np.exp(model.moves)
+    own *= following
+    del following
+    ahead, behind = own[follows], before[follows - 1]
+    del own, before
+    total = cc + ct * ahead + behind * (tc + tt * ahead)
+    expected = [[(cc / total).sum(), (ct * ahead / total).sum()], [(tc * behind / total).sum(), (tt * behind * ahead / total).sum()]]
+    return slope, bias_slope, np.array(expected)
+
+
 def fit(table: pa.Table, rounds: int = 40, rate: float = 0.5, penalty: float = 1e-6) -> ToxicityModel:
     """A model from the columns ``text`` and ``label`` (1: toxic), by gradient ascent on the token labels' likelihood."""
     model = ToxicityModel(np.zeros(FEATURES, dtype=np.float32), moves=np.zeros((2, 2)))
@@ -159,25 +201,17 @@ def fit(table: pa.Table, rounds: int = 40, rate: float = 0.5, penalty: float = 1
         return model
     labels = label_tokens(words, features, table.column("label").to_numpy() == 1)
     follows = np.flatnonzero(words.row[1:] == words.row[:-1]) + 1
-    state = labels.astype(np.int64)
-    seen_moves = np.bincount(2 * state[follows - 1] + state[follows], minlength=4).reshape(2, 2)
+    seen_moves = np.bincount(2 * labels[follows - 1] + labels[follows], minlength=4).reshape(2, 2)
     toxic = max(1, int(labels.sum()))
     weight_sum, bias_sum, move_sum = np.full(FEATURES, 1e-8), 1e-8, np.full((2, 2), 1e-8)
     for _ in range(rounds):
-        own, before, following = model.odds(words, features)
-        chance = 1 / (1 + 1 / np.maximum(before * following, 1e-300))
-        error = (labels - chance) / toxic
-        slope = sum(np.bincount(kind, error, FEATURES) for kind in features) - penalty * model.weights
+        slope, bias_slope, expected_moves = _slopes(model, words, features, labels, follows, toxic)
+        slope -= penalty * model.weights
         weight_sum += slope**2
         model.weights += (rate * slope / np.sqrt(weight_sum)).astype(np.float32)
-        bias_sum += error.sum() ** 2
-        model.bias += rate * error.sum() / np.sqrt(bias_sum)
-        ahead = own[follows] * following[follows]
-        (cc, ct), (tc, tt) = np.exp(model.moves)
-        behind = before[follows - 1]
-        total = cc + ct * ahead + behind * (tc + tt * ahead)
-        expected = [[(cc / total).sum(), (ct * ahead / total).sum()], [(tc * behind / total).sum(), (tt * behind * ahead / total).sum()]]
-        move_slope = (seen_moves - np.array(expected)) / toxic
+        bias_sum += bias_slope**2
+        model.bias += rate * bias_slope / np.sqrt(bias_sum)
+        move_slope = (seen_moves - expected_moves) / toxic
         move_sum += move_slope**2
         model.moves = model.moves + 0.2 * rate * move_slope / np.sqrt(move_sum)
     return model

@@ -6,6 +6,7 @@ import gzip
 import hashlib
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -221,6 +222,19 @@ def test_sequences_are_full_and_gapless(spark):
     assert (places.length == places.ids.map(len)).all()
 
 
+def test_toxicity_fit_holds_each_training_token_once():
+    # Made-up texts; only the number of their words matters.
+    texts = [" ".join(f"w{(i * 31 + j) % 5000}" for j in range(1000)) + " troll" * (i % 2) for i in range(600)]
+    table = pa.table({"text": texts, "label": [i % 2 for i in range(600)]})
+    tracemalloc.start()
+    try:
+        toxicity.fit(table, rounds=2)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 220 * 600_000
+
+
 def test_toxic_words_are_located():
     insults = {1: " Troll!", 3: " How vile."}
     texts = [prose(i, 30) + insults.get(i % 4, " How nice.") for i in range(60)]
