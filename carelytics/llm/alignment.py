@@ -47,7 +47,7 @@ class WordMemory:
     has no ids.
     """
 
-    def __init__(self, encode_all: Callable[[list[str]], Iterable[Sequence[int]]], token_bytes: list[bytes], most_words: int = 100_000):
+    def __init__(self, encode_all: Callable[[list[str]], Iterable[Sequence[int]]], token_bytes: list[bytes], most_words: int = 300_000):
         self.encode_all, self.bytes, self.most_words = encode_all, token_bytes, most_words
         self.lengths = np.array([len(x) for x in token_bytes])
         self.known: dict[str, bytes | None] = {}

@@ -71,3 +71,17 @@ def test_repeated_rows_and_missing_ids_keep_their_rows(spark):
     found = alignment.align_tokenizers(frame(spark, rows), *FILES).collect()
     assert sorted((r["doc_id"] or 0, r["n_a"], r["count_sum"]) for r in found) == [(0, 0, 0), (0, 2, 6), (1, 2, 6), (1, 2, 6)]
     assert alignment.align_tokenizers(frame(spark, []), *FILES).count() == 0
+
+
+def test_words_that_come_again_are_not_encoded_again():
+    encoded = []
+
+    def encode_all(texts):
+        encoded.extend(texts)
+        return ([0, *text.encode()] for text in texts)
+
+    memory = alignment.WordMemory(encode_all, [b" ", *(bytes([i]) for i in range(1, 128))])
+    words = {f"w{i}" for i in range(150_000)}
+    for learnt in (words, {"other"}, words):
+        memory.learn(learnt)
+    assert len(encoded) == len(words) + 1
