@@ -44,14 +44,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One row of each group of similar documents, that with the smallest id, and one of equal rows without words."""
-    rows = store(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    groups = neardup.near_duplicates(rows, id_column="_row").withColumnRenamed("doc_id", "_row")
+    # Named by its content, a row is found again without a stored copy of all texts.
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = neardup.near_duplicates(rows, id_column="_row").withColumnRenamed("doc_id", "_row").distinct()
     wordless = F.col("n_shingles") == 0
-    group = F.when(wordless, F.col("_content")).otherwise(F.col("component_id"))
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
-    members = rows.select("_row", "doc_id", F.xxhash64("doc_id", "text").alias("_content")).join(groups, "_row")
+    group = F.when(wordless, F.col("_row")).otherwise(F.col("component_id"))
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row", "copies")
+    members = rows.groupBy("_row", "doc_id").agg(F.count(F.lit(1)).alias("copies")).join(groups, "_row")
     firsts = members.groupBy(wordless.alias("wordless"), group.alias("group")).agg(F.min(place).alias("first"))
-    return rows.join(store(firsts.select("first._row"), "kept-rows"), "_row", "left_semi").select(*docs.columns)
+    kept = store(firsts.select("first._row", "first.copies"), "kept-rows")
+    left = rows.join(kept, "_row", "left_semi")
+    if not kept.where("copies > 1").isEmpty():
+        left = left.dropDuplicates(["_row"])
+    return left.select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

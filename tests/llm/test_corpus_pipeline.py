@@ -36,3 +36,13 @@ def test_columns_with_clashing_names_keep_their_values(spark, tmp_path):
         left = stage(spark, docs, str(tmp_path))
         assert left.columns == docs.columns and sorted(left.collect()) == sorted(docs.collect())
         assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
+
+
+def test_near_duplicates_are_dropped_without_storing_the_texts(spark, monkeypatch):
+    stored, store = [], corpus_pipeline.store
+    monkeypatch.setattr(corpus_pipeline, "store", lambda df, name: stored.append(df.columns) or store(df, name))
+    text = "one two three four five six seven"
+    docs = frame(spark, [(2, text), (1, text), (1, text), (3, "something else altogether"), (None, None), (None, None)])
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in left) == [(0, None), (1, text), (3, "something else altogether")]
+    assert stored and all("text" not in columns for columns in stored)
