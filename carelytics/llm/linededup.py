@@ -5,6 +5,8 @@ whole segment with any line within the threshold. Each distinct line is
 indexed by its segments and looks for the segments that lines of its length,
 or a little shorter, would have, at the few places where edits can have moved
 them. The pairs that meet are compared by a banded bit-parallel edit distance.
+Lines with a segment that many lines share, such as numbered templates, are not
+paired with all of these: each finds the earliest line it repeats by itself.
 Short lines, of which a few edits would make another statement, repeat only
 what they equal, so they are found by their digest alone.
 """
@@ -17,13 +19,16 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelytics.llm.nearlines import earliest_near_lines
 from carelytics.llm.text import IS_WORD_BYTE, Words, mix64, slices
 from carelytics.session import Intermediates
 
 _ROW = ["doc_id", "digest"]
+# Up to so many lines of one segment are compared in all their pairs.
+_CROWD = 32
 _PARITY_BIT = (np.uint64(1) << (mix64(np.arange(1, 257, dtype=np.uint64)) % np.uint64(64))).astype(np.uint64)
 
 
@@ -57,7 +62,7 @@ def edit_distance_within(a: bytes, b: bytes, limit: int) -> int | None:
 def segment_keys(texts: Words, starts: np.ndarray, ends: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys of each line's own segments, and of the substrings where a line at most ``limit`` shorter may have its own."""
     length, count = ends - starts, limit + 1
-    own, probes = [], []
+    spans, own = [], []
     for shorter in range(limit + 1):
         other = length - shorter
         small, longer = other // count, other % count
@@ -68,9 +73,12 @@ def segment_keys(texts: Words, starts: np.ndarray, ends: np.ndarray, limit: int)
             salt = mix64((other * count + i).astype(np.uint64))
             lowest, highest = max(-i, shorter - (limit - i)), min(i, shorter + (limit - i))
             for shift in range(lowest, highest + 1):
-                key = mix64(texts.span_hashes(starts + at + shift, starts + at + shift + size) ^ salt)
-                (own if shorter == shift == 0 else probes).append(key)
-    return np.stack(own, axis=1).view(np.int64), np.stack(probes, axis=1).view(np.int64)
+                spans.append((starts + at + shift, starts + at + shift + size, salt))
+                own.append(shorter == shift == 0)
+    # All spans are hashed at once, as each call goes through the whole texts.
+    begins, stops, salts = (np.stack(x, axis=1) for x in zip(*spans))
+    keys = mix64(texts.span_hashes(begins.ravel(), stops.ravel()) ^ salts.ravel()).view(np.int64).reshape(salts.shape)
+    return keys[:, own], keys[:, np.logical_not(own)]
 
 
 def _lines_of(part: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -129,7 +137,8 @@ def _segment_reader(limit: int, min_bytes: int):
 def _line_pairs(texts: DataFrame, limit: int, min_bytes: int, tables: Intermediates, passes: int = 4) -> DataFrame:
     """``a, b``: distinct long lines that share a segment where ``limit`` edits would leave one.
 
-    The segments are matched in ``passes`` parts by their hash, so that the
+    A line that meets a segment of more than ``_CROWD`` lines is paired with
+    itself instead, if ``limit`` is two. The segments are matched in ``passes`` parts by their hash, so that the
     disk holds the shuffled keys of one part at a time.
     """
     schema = "line bigint, parity bigint, own array<bigint>, probes array<bigint>"
@@ -142,10 +151,17 @@ def _line_pairs(texts: DataFrame, limit: int, min_bytes: int, tables: Intermedia
     for part in range(passes):
         here = F.pmod("key", F.lit(passes)) == part
         index = distinct.select(F.col("line").alias("a"), F.col("parity").alias("parity_a"), F.explode("own").alias("key"))
+        index = index.where(here).withColumn("crowded", F.lit(False))
+        if limit == 2:
+            # No more lines of a segment than tell whether it is crowded are shuffled.
+            few = index.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("a"))).where(F.col("place") <= _CROWD + 1)
+            few = few.withColumn("crowded", F.max("place").over(Window.partitionBy("key")) > _CROWD)
+            index = few.where("not crowded or place = 1").drop("place")
         probe = distinct.select(
             F.col("line").alias("b"), F.col("parity").alias("parity_b"), F.explode(F.concat("own", "probes")).alias("key")
         )
-        pairs = index.where(here).join(probe.where(here), "key").where(close & (F.col("a") != F.col("b")))
+        pairs = index.join(probe.where(here), "key").where(F.col("crowded") | (close & (F.col("a") != F.col("b"))))
+        pairs = pairs.select(F.when(F.col("crowded"), F.col("b")).otherwise(F.col("a")).alias("a"), "b")
         found.append(tables.store(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs"))
     tables.drop(distinct)
     every = tables.store(reduce(DataFrame.unionByName, found).distinct(), "line-pairs")
@@ -207,6 +223,11 @@ def repeated_lines(
         & (contents["number"] == wanted["number"])
     )
     contents = tables.store(contents.join(wanted, here).select("line", "content"), "line-texts")
+    crowd = pairs.where("a = b").select(F.col("a").alias("line"))
+    pairs = pairs.where("a <> b")
+    if not crowd.isEmpty():
+        crowd = contents.join(crowd, "line", "left_semi").join(firsts, "line")
+        pairs = pairs.unionByName(earliest_near_lines(crowd, tables))
     compared = (
         pairs.join(contents.select(F.col("line").alias("a"), F.col("content").alias("text_a")), "a")
         .join(contents.select(F.col("line").alias("b"), F.col("content").alias("text_b")), "b")

@@ -96,12 +96,26 @@ class Words:
 
     def span_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """64-bit hash of each byte span, equal for equal text wherever it stands."""
+        return mix64(self.span_sums(starts, ends) + (ends - starts).astype(np.uint64))
+
+    def span_sums(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Polynomial of each byte span's codes. ``x + shift(y, length of x)`` is that of two spans x and y joined."""
         if not len(starts):
             return np.zeros(0, dtype=np.uint64)
         _grow_powers(len(self.data) + 1)
         sums = np.zeros(len(self.data) + 1, dtype=np.uint64)
         np.cumsum(self._codes[self.data] * _powers[: len(self.data)], out=sums[1:])
-        return mix64((sums[ends] - sums[starts]) * _inverse_powers[starts] + (ends - starts).astype(np.uint64))
+        return (sums[ends] - sums[starts]) * _inverse_powers[starts]
+
+    def codes(self, values: np.ndarray) -> np.ndarray:
+        """The code of each byte value."""
+        return self._codes[values]
+
+
+def shift(sums: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Polynomials of spans as they count ``places`` bytes further on."""
+    _grow_powers(int(places.max(initial=0)) + 1)
+    return sums * _powers[places]
 
 
 def gram_hashes(hashes: np.ndarray, row: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -13,10 +13,10 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from carelytics.llm import decontamination, jobs, linededup, neardup, packing, quality_model, quality_rules, sharding
-from carelytics.llm import token_counts, toxicity, warc
+from carelytics.llm import decontamination, jobs, linededup, neardup, nearlines, packing, quality_model, quality_rules
+from carelytics.llm import sharding, token_counts, toxicity, warc
 from carelytics.llm.tokens import PieceEncoder
-from carelytics.session import checkpoint_root
+from carelytics.session import Intermediates, checkpoint_root
 
 WORDS = [a + b for a in ("ba", "ce", "di", "fo", "gu", "hé") for b in ("lan", "mer", "nis", "pot", "rus", "tak", "vel")]
 SCHEMA = "doc_id long, text string, source string, score int, id int, shard int, a int, line int, host int"
@@ -189,6 +189,37 @@ def test_repeated_lines_match_exact_comparison(spark):
     assert {(r["doc_id"], r["number"]) for r in linededup.repeated_lines(frame(spark, docs)).collect()} == expected
 
 
+def test_many_lines_of_one_template_are_not_compared_in_all_pairs(spark):
+    r = random.Random(8)
+    numbers = [f"{n:03d}" for n in r.sample(range(1000), 150)] + [f"{r.randrange(10**8):08d}" for _ in range(100)]
+    lines = [f"Reading {n} of the ward on the second floor" for n in numbers]
+    r.shuffle(lines)
+    docs, tables = frame(spark, enumerate(lines)), Intermediates()
+    assert linededup._line_pairs(docs.select("text"), 2, 32, tables).count() <= 2 * len(lines)
+    expected = {}
+    for i, line in enumerate(lines):
+        near = ((j, linededup.edit_distance_within(lines[j].encode(), line.encode(), 2)) for j in range(i))
+        expected |= {i: x for x in [next((x for x in near if x[1] is not None), None)] if x}
+    found = linededup.repeated_lines(docs, tables=tables).collect()
+    assert {r["doc_id"]: (r["first_doc_id"], r["distance"]) for r in found} == expected
+
+
+def test_earliest_near_lines_match_exact_comparison(spark):
+    r, lines = random.Random(5), {"", "a", "ab"}
+    while len(lines) < 300:
+        line = list(r.choice(["abababababab", "aaaaaaaaaa", "abbéabcabca"]))
+        for _ in range(r.randint(0, 4)):
+            at = r.randrange(len(line))
+            line[at : at + r.randint(0, 1)] = r.choice(["", "a", "b", "é"])
+        lines.add("".join(line))
+    lines = r.sample(sorted(lines), len(lines))
+    rows = [(i, line, (i, 0, 0)) for i, line in enumerate(lines)]
+    table = spark.createDataFrame(rows, "line long, content string, first struct<doc_id: long, digest: long, number: int>")
+    near = {i: [j for j in range(i) if _edits(lines[j].encode(), line.encode()) <= 2] for i, line in enumerate(lines)}
+    found = {r["b"]: r["a"] for r in nearlines.earliest_near_lines(table, Intermediates()).collect()}
+    assert found == {i: js[0] for i, js in near.items() if js}
+
+
 def test_short_lines_repeat_only_equal_ones(spark):
     long = prose(70, 12)
     docs = [(1, f"Share this\n\n{long}\nPage 1"), (2, f"Share this\n\n{long}x\nPage 2\n \nPage 2\n "), (3, "Share this")]
